@@ -77,16 +77,26 @@ def order_versions(parsed: DataFrame) -> DataFrame:
         event_time(F.col("tm_ms")).alias("_o_time"))
 
 
-def review_fact(comments: DataFrame, orders: DataFrame, window_ms: int = ORDER_WINDOW_MS) -> DataFrame:
-    """Each comment joined to every version of its order within ``window_ms``."""
+def review_fact(comments: DataFrame, orders: DataFrame, window_ms: int = ORDER_WINDOW_MS,
+                watermark: str | None = None) -> DataFrame:
+    """Each comment joined to every version of its order within ``window_ms``.
+
+    With ``watermark`` (a delay such as ``"3 seconds"``) both sides declare event
+    time, so a streaming join drops rows behind the watermark and evicts state
+    that can no longer match.
+    """
     c = comments.withColumn("_c_time", event_time(F.col("ts_ms")))
+    if watermark:
+        c = c.withWatermark("_c_time", watermark)
+        orders = orders.withWatermark("_o_time", watermark)
     joined = interval_join(c, orders, "order_id", "info_id", "_c_time", "_o_time",
                            -window_ms, window_ms)
     return joined.withColumn("ds", day_key(F.col("ts_ms"))).select(*FACT_COLUMNS)
 
 
-def build_comment_fact(parsed: DataFrame, dic_names: DataFrame | None) -> DataFrame:
-    return review_fact(comment_rows(parsed, dic_names), order_versions(parsed))
+def build_comment_fact(parsed: DataFrame, dic_names: DataFrame | None,
+                       watermark: str | None = None) -> DataFrame:
+    return review_fact(comment_rows(parsed, dic_names), order_versions(parsed), watermark=watermark)
 
 
 def comment_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,3 +180,36 @@ def comment_text_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     v = rows.select("id", text_verdict(F.col("commentTxt")).alias("verdict"))
     return v.groupBy("verdict").agg(F.count(F.lit(1)).alias("rows"),
                                     F.count_distinct("id").alias("comments"))
+
+
+# Share of review texts that receive a planted word, in millionths.
+PLANT_SHARE_PPM = 200_000
+DEFAULT_PLANT_SEED = 7
+
+
+def plant_words(rows: DataFrame, lexicon: DataFrame, seed: int = DEFAULT_PLANT_SEED,
+                share_ppm: int = PLANT_SHARE_PPM) -> DataFrame:
+    """Append ``"," + word`` to a seeded pseudo-random share of non-null texts.
+
+    Row choice and word index both come from ``xxhash64`` of the seed and the
+    message position, so the result is repeatable and independent of
+    partitioning.  Every lexicon row (as stored) is equally likely; an empty
+    lexicon plants nothing.  The lexicon is numbered once and broadcast when small.
+    """
+    lex = lexicon.select(F.col("word"), (F.row_number().over(Window.orderBy("word")) - 1).alias("_idx"))
+    n = lexicon.select(F.count(F.lit(1))).scalar()
+    pick = F.pmod(F.xxhash64(F.lit(seed), F.col("msg_id"), F.lit("row")), F.lit(1_000_000)) < share_ppm
+    idx = F.when((n > 0) & F.col("commentTxt").isNotNull() & pick,
+                 F.pmod(F.xxhash64(F.lit(seed), F.col("msg_id"), F.lit("word")), n))
+    r = rows.select("msg_id", "commentTxt", idx.alias("_want"))
+    j = r.join(broadcast_if_small(lex), r["_want"] == lex["_idx"], "left")
+    out = F.when(F.col("word").isNotNull(), F.concat(F.col("commentTxt"), F.lit(","), F.col("word"))
+                 ).otherwise(F.col("commentTxt"))
+    return j.select("msg_id", "commentTxt", F.col("word").alias("planted"), out.alias("commentTxt_out"))
+
+
+def comment_word_plant(spark: SparkSession, data_dir: str, seed: int = DEFAULT_PLANT_SEED) -> DataFrame:
+    """Seeded augmentation: about a fifth of review texts get a lexicon word appended."""
+    use_job_settings(spark)
+    rows = comment_rows(read_changes(spark, data_dir), None)
+    return plant_words(rows, read_table(spark, data_dir, "lexicon_words"), seed)

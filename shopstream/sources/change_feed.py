@@ -40,6 +40,12 @@ ENVELOPE_SCHEMA = T.StructType([
     T.StructField("databaseName", T.StringType()),
 ])
 
+# Type of ``seq``, the total order of changes.
+SEQ_TYPE = T.StructType([
+    T.StructField("ts_ms", T.LongType()), T.StructField("file", T.StringType()),
+    T.StructField("pos", T.LongType()), T.StructField("row", T.IntegerType()),
+])
+
 REASON_NOT_OBJECT = "not_object"
 REASON_BAD_OP = "bad_op"
 REASON_NO_TABLE = "no_table"
@@ -54,16 +60,17 @@ def change_order(ts_ms: Column, file: Column, pos: Column, row: Column) -> Colum
     return F.struct(ts_ms.alias("ts_ms"), file.alias("file"), pos.alias("pos"), row.alias("row"))
 
 
-def parse_changes(raw: DataFrame) -> DataFrame:
+def parse_changes(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse ``(msg_id, arrival_ts, value)`` messages into envelope columns.
 
     ``reason`` is null for a valid change, else the first failing test:
     ``not_object``, ``bad_op`` (op missing or not c/u/d/r, as for schema-change
-    messages) or ``no_table`` (source.table missing or empty).
+    messages) or ``no_table`` (source.table missing or empty).  Columns named in
+    ``keep`` are carried through unchanged.
     """
     obj = is_json_object(F.col("value"))
     env = F.when(obj, F.from_json(F.col("value"), ENVELOPE_SCHEMA))
-    df = raw.select("msg_id", "arrival_ts", "value", obj.alias("_obj"), env.alias("_env"))
+    df = raw.select("msg_id", "arrival_ts", "value", *keep, obj.alias("_obj"), env.alias("_env"))
     e = F.col("_env")
     op_ok = F.coalesce(e["op"].isin(*VALID_OPS), F.lit(False))
     table = e["source"]["table"]
@@ -79,7 +86,7 @@ def parse_changes(raw: DataFrame) -> DataFrame:
         src["file"].alias("file"), src["pos"].alias("pos"), src["row"].alias("row"),
         src["ts_ms"].alias("src_ts_ms"), e["ts_ms"].alias("ts_ms"),
         change_order(e["ts_ms"], src["file"], src["pos"], src["row"]).alias("seq"),
-        e["ddl"].alias("ddl"), e["databaseName"].alias("database_name"),
+        e["ddl"].alias("ddl"), e["databaseName"].alias("database_name"), *keep,
     )
 
 
