@@ -105,3 +105,33 @@ def pool_event_times(pools: DataFrame) -> DataFrame:
 
 def pool_window_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return pool_event_times(read_table(spark, data_dir, "pool_windows"))
+
+
+# Reference SQL (DuckDB): alert lines with typed fields.
+ALERT_ROWS_SQL = """
+WITH m AS (
+  SELECT line_id, value,
+         CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END AS is_obj
+  FROM alert_lines)
+SELECT line_id, NOT is_obj AS corrupt,
+       CASE WHEN is_obj AND json_type(value, '$.alert_id') IN ('BIGINT', 'UBIGINT')
+            THEN CAST(json_extract_string(value, '$.alert_id') AS BIGINT) END AS alert_id,
+       CASE WHEN is_obj THEN json_extract_string(value, '$.chain') END AS chain,
+       CASE WHEN is_obj THEN json_extract_string(value, '$.level') END AS level,
+       CASE WHEN is_obj THEN json_extract_string(value, '$.pool') END AS pool,
+       CASE WHEN is_obj THEN json_extract_string(value, '$.msg') END AS msg,
+       CASE WHEN is_obj AND json_type(value, '$.block_number') IN ('BIGINT', 'UBIGINT')
+            THEN CAST(json_extract_string(value, '$.block_number') AS BIGINT) END AS block_number,
+       CASE WHEN is_obj AND json_type(value, '$.block_timestamp') IN ('BIGINT', 'UBIGINT')
+            THEN CAST(json_extract_string(value, '$.block_timestamp') AS BIGINT) END AS block_timestamp,
+       CASE WHEN is_obj AND json_type(value, '$.timestamp') IN ('BIGINT', 'UBIGINT')
+            THEN CAST(json_extract_string(value, '$.timestamp') AS BIGINT) END AS ts_field
+FROM m
+"""
+
+# Reference SQL (DuckDB): event time of each liquidity batch from its first window.
+POOL_EVENT_TIMES_SQL = """
+SELECT batch_id, pool, make_timestamp(windows[1].window_start_time * 1000) AS event_time,
+       CAST(len(windows) AS INTEGER) AS n_windows
+FROM pool_windows
+"""

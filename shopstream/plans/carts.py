@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from shopstream.functions.json_text import text_to_int, text_to_long
 from shopstream.functions.times import day_key
 from shopstream.operators.latest import column_sequences, partial_update_merge
+from shopstream.plans.sql_fragments import CHANGE_ENVELOPE_CTE, int_field, text_field
 from shopstream.session import new_run_dir, use_job_settings
 from shopstream.sinks.files import write_partitioned
 from shopstream.sources.change_feed import SEQ_TYPE, read_changes
@@ -164,3 +165,31 @@ def merge_changelog(changes: DataFrame, cutoff) -> DataFrame:
 def cart_changelog(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CHANGELOG_CUTOFF) -> DataFrame:
     use_job_settings(spark)
     return merge_changelog(cart_changes(read_changes(spark, data_dir)), cutoff)
+
+
+_CART_CHANGES_CTE = CHANGE_ENVELOPE_CTE + f""",
+cart_msgs AS (
+  SELECT msg_id, ts_ms, ds, file, pos, rw, json_extract(value, '$.after') AS a
+  FROM valid WHERE tbl = 'cart_info' AND op IN ('c', 'u')
+), changes AS (
+  SELECT msg_id, ts_ms, coalesce({int_field('a', 'is_ordered')}, 0)::INTEGER AS is_ordered,
+         coalesce({int_field('a', 'sku_num')}, 0)::INTEGER AS sku_num,
+         {int_field('a', 'create_time')} AS create_time, {text_field('a', 'user_id')} AS user_id,
+         coalesce({int_field('a', 'sku_id')}, 0) AS sku_id, {text_field('a', 'sku_name')} AS sku_name,
+         coalesce({int_field('a', 'id')}, 0) AS id, {int_field('a', 'operate_time')} AS operate_time, ds,
+         row_number() OVER (ORDER BY ts_ms NULLS FIRST, file NULLS FIRST, pos NULLS FIRST, rw NULLS FIRST) AS seq
+  FROM cart_msgs
+)"""
+
+# Reference SQL (DuckDB): typed cart changes.
+CART_CHANGES_SQL = f"""
+WITH {_CART_CHANGES_CTE}
+SELECT msg_id, {', '.join(CART_COLUMNS)} FROM changes
+"""
+
+# Reference SQL (DuckDB): latest non-null value per column for each (id, ds).
+CART_TABLE_SQL = f"""
+WITH {_CART_CHANGES_CTE}
+SELECT {', '.join(f'arg_max({c}, seq) FILTER (WHERE {c} IS NOT NULL) AS {c}' for c in MERGED_COLUMNS)}, id, ds
+FROM changes GROUP BY id, ds
+"""

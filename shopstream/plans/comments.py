@@ -14,6 +14,7 @@ from shopstream.operators.interval_join import interval_join
 from shopstream.operators.lookup import broadcast_if_small
 from shopstream.plans.feed import dedup_messages
 from shopstream.plans.orders import order_rows
+from shopstream.plans.sql_fragments import CHANGE_ENVELOPE_CTE, int_field, text_field
 from shopstream.session import use_job_settings
 from shopstream.sources.change_feed import parse_changes, read_changes, read_raw_changes, table_changes
 from shopstream.sources.tables import read_table
@@ -213,3 +214,58 @@ def comment_word_plant(spark: SparkSession, data_dir: str, seed: int = DEFAULT_P
     use_job_settings(spark)
     rows = comment_rows(read_changes(spark, data_dir), None)
     return plant_words(rows, read_table(spark, data_dir, "lexicon_words"), seed)
+
+
+_COMMENT_CTE = CHANGE_ENVELOPE_CTE + f""",
+comments AS (
+  SELECT msg_id, ts_ms, db, tbl, server_id, op, ds, json_extract(value, '$.after') AS a
+  FROM valid WHERE tbl = 'comment_info' AND json_type(value, '$.after') = 'OBJECT'
+), flat AS (
+  SELECT c.msg_id, c.ts_ms, c.db, c.tbl AS "table", c.server_id, c.op,
+         {', '.join(int_field('c.a', f) + ' AS ' + f for f in COMMENT_INT_FIELDS)},
+         {text_field('c.a', 'appraise')} AS appraise, {text_field('c.a', 'comment_txt')} AS "commentTxt",
+         {text_field('c.a', 'nick_name')} AS nick_name, d.info.dic_name AS dic_name, c.ds
+  FROM comments c LEFT JOIN dim_base_dic d ON d.rk = md5({text_field('c.a', 'appraise')})
+)"""
+
+# Reference SQL (DuckDB): flat comment rows with rating names.
+COMMENT_ROWS_SQL = f"""
+WITH {_COMMENT_CTE}
+SELECT msg_id, {', '.join('"commentTxt"' if c == 'commentTxt' else ('"table"' if c == 'table' else c) for c in FLAT_COMMENT_COLUMNS)}
+FROM flat
+"""
+
+# Reference SQL (DuckDB): comments x order versions within one minute.
+REVIEW_FACT_SQL = f"""
+WITH {_COMMENT_CTE},
+orders AS (
+  SELECT op, ts_ms,
+         CASE WHEN json_type(value, '$.after') = 'OBJECT' AND json_extract_string(value, '$.after') <> '{{}}'
+              THEN json_extract(value, '$.after') ELSE json_extract(value, '$.before') END AS im
+  FROM valid WHERE tbl = 'order_info'
+), o AS (
+  SELECT {int_field('im', 'id')} AS info_id, {int_field('im', 'user_id')} AS info_user_id,
+         {int_field('im', 'province_id')} AS info_province_id,
+         {text_field('im', 'order_status')} AS info_order_status,
+         {text_field('im', 'total_amount')} AS info_total_amount,
+         {int_field('im', 'create_time')} AS info_create_time,
+         {int_field('im', 'operate_time')} AS info_operate_time, op AS info_op, ts_ms AS info_tm_ms
+  FROM orders)
+SELECT f.ts_ms, f.db, f."table", f.server_id, f.op, f.id, f.user_id, f.sku_id, f.spu_id, f.order_id,
+       f.create_time, f.appraise, f."commentTxt", f.nick_name, f.dic_name, o.info_id, o.info_user_id,
+       o.info_province_id, o.info_order_status, o.info_total_amount, o.info_create_time,
+       o.info_operate_time, o.info_op, o.info_tm_ms, f.ds
+FROM flat f JOIN o ON o.info_id = f.order_id
+ AND o.info_tm_ms BETWEEN f.ts_ms - 60000 AND f.ts_ms + 60000
+"""
+
+# Reference SQL (DuckDB): review text verdicts.
+TEXT_VERDICTS_SQL = f"""
+WITH {_COMMENT_CTE}
+SELECT msg_id,
+       CASE WHEN "commentTxt" IS NULL OR "commentTxt" = '' THEN 'empty'
+            WHEN regexp_full_match("commentTxt", '[\\x00-\\x20]+') THEN 'blank'
+            WHEN regexp_full_match("commentTxt", '[\\x{{4E00}}-\\x{{9FA5}}A-Za-z0-9\\[\\]\\-_+{{}}:：“<>`?!—·~@#$%\\^&*()、，。；‘【】！￥…（）"]+') THEN 'valid'
+            ELSE 'not_allowed' END AS verdict
+FROM flat
+"""

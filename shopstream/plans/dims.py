@@ -10,6 +10,7 @@ from shopstream.functions.keys import row_key
 from shopstream.operators.config_fold import config_periods, in_force, latest_config
 from shopstream.operators.latest import latest_by
 from shopstream.operators.lookup import broadcast_if_small
+from shopstream.plans.sql_fragments import VALID_OPS_SQL
 from shopstream.session import use_job_settings
 from shopstream.sources.catalog import catalog_tables, register_parquet_table
 from shopstream.sources.change_feed import read_changes, valid_changes
@@ -193,3 +194,38 @@ def dic_first_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     return dic.orderBy("rk").limit(n).select(F.col("rk").alias("row_key"), "dic_name", "parent_code")
 
 
+
+
+# Reference SQL (DuckDB): configuration rows with camel-case names.
+CONFIG_ROWS_SQL = """
+SELECT source_table AS "sourceTable", sink_table AS "sinkTable", sink_family AS "sinkFamily",
+       sink_columns AS "sinkColumns", sink_row_key AS "sinkRowKey"
+FROM dim_config
+"""
+
+# Reference SQL (DuckDB): config changes reduced to op and one image.
+CLEAN_CONFIG_CHANGES_SQL = f"""
+WITH m AS (
+  SELECT msg_id, value,
+         CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END AS is_obj
+  FROM config_changes
+), e AS (
+  SELECT msg_id, json_extract_string(value, '$.op') AS op,
+         TRY_CAST(json_extract_string(value, '$.ts_ms') AS BIGINT) AS ts_ms,
+         CASE WHEN json_extract_string(value, '$.op') = 'd' THEN json_extract(value, '$.before')
+              ELSE json_extract(value, '$.after') END AS im
+  FROM m WHERE is_obj)
+SELECT msg_id, op, ts_ms, {', '.join(f"json_extract_string(im, '$.{f}') AS {f}" for f in CONFIG_FIELDS)}
+FROM e WHERE op IN {VALID_OPS_SQL}
+"""
+
+# Reference SQL (DuckDB): the dictionary flattened.
+FLAT_DICTIONARY_SQL = """
+SELECT rk, info.dic_name AS dic_name, info.parent_code AS parent_code FROM dim_base_dic
+"""
+
+# Reference SQL (DuckDB): the first five dictionary rows by row key.
+FIRST_DICTIONARY_ROWS_SQL = """
+SELECT rk AS row_key, info.dic_name AS dic_name, info.parent_code AS parent_code
+FROM dim_base_dic ORDER BY rk LIMIT 5
+"""

@@ -10,6 +10,7 @@ from shopstream.functions.text import strip_unicode_space
 from shopstream.functions.times import epoch_millis, local_date
 from shopstream.operators.log_routes import ROUTE_DIRTY, corrected_common, route_records
 from shopstream.operators.visitor import first_visits, repair_new_flags, repair_new_flags_ttl
+from shopstream.plans.sql_fragments import APP_LOG_CTE
 from shopstream.session import use_job_settings
 from shopstream.sources.app_logs import read_logs, valid_logs
 
@@ -160,3 +161,60 @@ def top_devices_by_rows(spark: SparkSession, data_dir: str, n: int = 10) -> Data
     rank = F.row_number().over(Window.orderBy(F.col("rows").desc(), F.col("mid").asc()))
     return top.select(rank.cast("int").alias("rank"), "mid", "rows",
                       (F.col("rows") / total).cast("double").alias("share"))
+
+
+# Reference SQL (DuckDB): every log row with its validity reason.
+DIRTY_SPLIT_SQL = f"""
+WITH {APP_LOG_CTE}
+SELECT value, arrival_ts, reason FROM checked
+"""
+
+_FIRSTS_CTE = APP_LOG_CTE + """,
+firsts AS (
+  SELECT mid,
+         first(CASE WHEN is_new_in = '1' THEN day ELSE day - 1 END ORDER BY arrival_ts, ts, value) AS first_day,
+         first(ts ORDER BY arrival_ts, ts, value) AS first_ts,
+         first(arrival_ts ORDER BY arrival_ts, ts, value) AS first_arrival_ts,
+         count(*) AS rows
+  FROM valid_logs GROUP BY mid
+)"""
+
+# Reference SQL (DuckDB): first-visit day and counts per device.
+FIRST_VISITS_SQL = f"""
+WITH {_FIRSTS_CTE}
+SELECT mid, first_day, first_ts, first_arrival_ts, rows FROM firsts
+"""
+
+# Reference SQL (DuckDB): repaired new-visitor flags.
+REPAIRED_FLAGS_SQL = f"""
+WITH {_FIRSTS_CTE}
+SELECT v.mid, v.ts, v.arrival_ts, v.is_new_in,
+       CASE WHEN v.is_new_in = '1' THEN CASE WHEN v.day = f.first_day THEN '1' ELSE '0' END
+            ELSE v.is_new_in END AS is_new_out,
+       f.first_day
+FROM valid_logs v JOIN firsts f USING (mid)
+"""
+
+# Reference SQL (DuckDB): exact active devices per day and channel.
+ACTIVE_DEVICES_SQL = f"""
+WITH {APP_LOG_CTE}
+SELECT day, ch, count(DISTINCT mid) AS devices, count(*) AS rows FROM valid_logs GROUP BY day, ch
+"""
+
+# Reference SQL (DuckDB): broker lateness per day.
+LATE_ARRIVALS_SQL = f"""
+WITH {APP_LOG_CTE},
+lagged AS (SELECT day, epoch_ms(arrival_ts) - ts AS lag FROM valid_logs)
+SELECT day, count(*) AS rows, count(*) FILTER (WHERE lag > 60000) AS late_rows,
+       count(*) FILTER (WHERE lag < 0) AS ahead_rows, max(lag) AS max_lag_ms
+FROM lagged GROUP BY day
+"""
+
+# Reference SQL (DuckDB): the ten busiest devices.
+TOP_DEVICES_SQL = f"""
+WITH {APP_LOG_CTE},
+counts AS (SELECT mid, count(*) AS rows FROM valid_logs GROUP BY mid)
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, mid) AS INTEGER) AS rank, mid, rows,
+       rows / (SELECT sum(rows) FROM counts) AS share
+FROM counts ORDER BY rows DESC, mid LIMIT 10
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.json_text import text_to_long
 from shopstream.operators.latest import latest_by
+from shopstream.plans.sql_fragments import CHANGE_ENVELOPE_CTE, int_field, text_field
 from shopstream.session import use_job_settings
 from shopstream.sources.change_feed import image, read_changes, table_changes
 
@@ -49,3 +50,38 @@ def order_mirror(orders: DataFrame) -> DataFrame:
 def order_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     use_job_settings(spark)
     return order_mirror(order_rows(read_changes(spark, data_dir)))
+
+
+_ORDER_IMAGE_CTE = CHANGE_ENVELOPE_CTE + """,
+order_msgs AS (
+  SELECT msg_id, op, ts_ms, file, pos, rw,
+         CASE WHEN json_type(value, '$.after') = 'OBJECT' AND json_extract_string(value, '$.after') <> '{}'
+              THEN json_extract(value, '$.after') ELSE json_extract(value, '$.before') END AS im
+  FROM valid WHERE tbl = 'order_info'
+)"""
+
+# Reference SQL (DuckDB): one typed row per order change.
+ORDER_ROWS_SQL = f"""
+WITH {_ORDER_IMAGE_CTE}
+SELECT msg_id, op, ts_ms AS tm_ms,
+       {', '.join(int_field('im', f) + ' AS ' + f for f in ORDER_INT_FIELDS)},
+       {', '.join(text_field('im', f) + ' AS ' + f for f in ORDER_TEXT_FIELDS)},
+       {', '.join(int_field('im', f) + ' AS ' + f for f in ORDER_TIME_FIELDS)}
+FROM order_msgs
+"""
+
+# Reference SQL (DuckDB): the latest image per order id, deletes removed.
+ORDER_MIRROR_SQL = f"""
+WITH {_ORDER_IMAGE_CTE},
+typed AS (
+  SELECT {int_field('im', 'id')} AS id, op AS last_op, ts_ms AS tm_ms,
+         {int_field('im', 'user_id')} AS user_id, {int_field('im', 'province_id')} AS province_id,
+         {text_field('im', 'order_status')} AS order_status, {text_field('im', 'total_amount')} AS total_amount,
+         {int_field('im', 'create_time')} AS create_time, {int_field('im', 'operate_time')} AS operate_time,
+         row_number() OVER (PARTITION BY {int_field('im', 'id')}
+                            ORDER BY ts_ms DESC NULLS LAST, file DESC NULLS LAST, pos DESC NULLS LAST,
+                                     rw DESC NULLS LAST) AS rn
+  FROM order_msgs)
+SELECT id, last_op, tm_ms, user_id, province_id, order_status, total_amount, create_time, operate_time
+FROM typed WHERE rn = 1 AND id IS NOT NULL AND last_op <> 'd'
+"""
