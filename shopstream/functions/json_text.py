@@ -55,3 +55,13 @@ def text_to_int(text: Column) -> Column:
 
 def _try_cast(text: Column, type_name: str) -> Column:
     return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast(type_name))
+
+
+def parse_once(df, *parsed):
+    """Add the ``parsed`` columns through a one-row generator.
+
+    Later filters on these columns (for example a validity test) cannot be
+    pushed below a generator, so the optimizer does not copy the JSON parse
+    into each filter: every row is parsed exactly once.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*parsed))))

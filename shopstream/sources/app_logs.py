@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopstream.functions.json_text import (is_json_object, json_integer, json_is_integer,
-                                            json_is_string, json_text)
+                                            json_is_string, json_text, parse_once)
 from shopstream.functions.times import SHOP_ZONE, local_date
-from shopstream.sources.tables import read_table
+from shopstream.sources.tables import read_table, spread_small_input
 
 V = T.VariantType()
 
@@ -38,7 +38,7 @@ def parse_logs(raw: DataFrame, tz: str = SHOP_ZONE) -> DataFrame:
     ``is_new_in``, ``ch`` and ``day`` to ``(value, arrival_ts)`` rows."""
     obj = is_json_object(F.col("value"))
     rec = F.when(obj, F.from_json(F.col("value"), LOG_SCHEMA))
-    df = raw.select("value", "arrival_ts", obj.alias("_obj"), rec.alias("rec"))
+    df = parse_once(raw.select("value", "arrival_ts"), obj.alias("_obj"), rec.alias("rec"))
     mid_v = F.col("rec")["common"]["mid"]
     ts_v = F.col("rec")["ts"]
     mid_ok = json_is_string(mid_v) & (F.length(json_text(mid_v)) > 0)
@@ -62,7 +62,7 @@ def valid_logs(parsed: DataFrame) -> DataFrame:
 
 
 def read_raw_logs(spark: SparkSession, data_dir: str, table: str = "app_logs") -> DataFrame:
-    return read_table(spark, data_dir, table).select("value", "arrival_ts")
+    return spread_small_input(read_table(spark, data_dir, table).select("value", "arrival_ts"))
 
 
 def read_logs(spark: SparkSession, data_dir: str, table: str = "app_logs") -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopstream.functions.json_text import is_json_object
-from shopstream.sources.tables import read_table
+from shopstream.functions.json_text import is_json_object, parse_once
+from shopstream.sources.tables import read_table, spread_small_input
 
 VALID_OPS = ("c", "u", "d", "r")
 
@@ -70,7 +70,7 @@ def parse_changes(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     obj = is_json_object(F.col("value"))
     env = F.when(obj, F.from_json(F.col("value"), ENVELOPE_SCHEMA))
-    df = raw.select("msg_id", "arrival_ts", "value", *keep, obj.alias("_obj"), env.alias("_env"))
+    df = parse_once(raw.select("msg_id", "arrival_ts", "value", *keep), obj.alias("_obj"), env.alias("_env"))
     e = F.col("_env")
     op_ok = F.coalesce(e["op"].isin(*VALID_OPS), F.lit(False))
     table = e["source"]["table"]
@@ -105,7 +105,7 @@ def quarantined(parsed: DataFrame) -> DataFrame:
 
 
 def read_raw_changes(spark: SparkSession, data_dir: str, table: str = "db_changes") -> DataFrame:
-    return read_table(spark, data_dir, table).select("msg_id", "arrival_ts", "value")
+    return spread_small_input(read_table(spark, data_dir, table).select("msg_id", "arrival_ts", "value"))
 
 
 def read_changes(spark: SparkSession, data_dir: str, table: str = "db_changes") -> DataFrame:

@@ -12,3 +12,18 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one stored table; later projections and filters prune the scan."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when a scan yields fewer splits than cores.
+
+    A table stored as one unsplittable file (one row group) is read by a single
+    task, so CPU-heavy parsing would run on one core.  A round-robin exchange in
+    front of the parse fixes that, and every branch of a plan that reads the
+    same table reuses the exchange.  Large inputs already have enough splits and
+    are left alone, so no extra shuffle happens at scale.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
