@@ -193,3 +193,18 @@ WITH {_CART_CHANGES_CTE}
 SELECT {', '.join(f'arg_max({c}, seq) FILTER (WHERE {c} IS NOT NULL) AS {c}' for c in MERGED_COLUMNS)}, id, ds
 FROM changes GROUP BY id, ds
 """
+
+
+CART_TABLE_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CART_STATE_SCHEMA.fields)
+
+
+def insert_cart_state_sql(spark: SparkSession, state: DataFrame, table: str, location: str) -> None:
+    """Insert merged state through SQL: expose it as a view, create the day-partitioned
+    table if absent, and overwrite only the days present in the view."""
+    view = f"_{table}_batch"
+    state.createOrReplaceTempView(view)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({CART_TABLE_DDL}) USING parquet "
+              f"PARTITIONED BY (ds) LOCATION '{location}'")
+    cols = ", ".join([f.name for f in CART_STATE_SCHEMA.fields if f.name != "ds"] + ["ds"])
+    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (ds) SELECT {cols} FROM {view}")
+    spark.catalog.dropTempView(view)

@@ -89,7 +89,8 @@ def routed_changes(changes: DataFrame, periods: DataFrame) -> DataFrame:
 ROUTED_COLUMNS = ["msg_id", "source_table", "op", "ts_ms", "sink_table", "sink_row_key", "rk"]
 
 
-def _routed(spark: SparkSession, data_dir: str, as_of_ms: int | None = None) -> DataFrame:
+def routed_feed(spark: SparkSession, data_dir: str, as_of_ms: int | None = None) -> DataFrame:
+    """Routed valid data changes, optionally only those up to ``as_of_ms``."""
     changes = read_changes(spark, data_dir)
     if as_of_ms is not None:
         changes = changes.where(F.col("ts_ms") <= as_of_ms)
@@ -98,7 +99,7 @@ def _routed(spark: SparkSession, data_dir: str, as_of_ms: int | None = None) ->
 
 def dim_routed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     use_job_settings(spark)
-    return _routed(spark, data_dir).select(*ROUTED_COLUMNS)
+    return routed_feed(spark, data_dir).select(*ROUTED_COLUMNS)
 
 
 def dimension_cells(routed: DataFrame) -> DataFrame:
@@ -110,7 +111,7 @@ def dimension_cells(routed: DataFrame) -> DataFrame:
 
 def dim_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     use_job_settings(spark)
-    cells = dimension_cells(_routed(spark, data_dir))
+    cells = dimension_cells(routed_feed(spark, data_dir))
     return cells.select("msg_id", "column", "sink_table", "rk", "value", "ts_ms")
 
 
@@ -130,7 +131,7 @@ def dimension_rows(cells: DataFrame) -> DataFrame:
 def dim_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed dimension tables maintained from the change feed under live routing."""
     use_job_settings(spark)
-    return dimension_rows(dimension_cells(_routed(spark, data_dir)))
+    return dimension_rows(dimension_cells(routed_feed(spark, data_dir)))
 
 
 def without_deleted(dims: DataFrame, routed: DataFrame) -> DataFrame:
@@ -142,7 +143,7 @@ def without_deleted(dims: DataFrame, routed: DataFrame) -> DataFrame:
 
 def dim_apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     use_job_settings(spark)
-    routed = _routed(spark, data_dir)
+    routed = routed_feed(spark, data_dir)
     return without_deleted(dimension_rows(dimension_cells(routed)), routed)
 
 
@@ -159,7 +160,7 @@ DEFAULT_SNAPSHOT_MS = 1762358400000
 def dim_snapshot_as_of(spark: SparkSession, data_dir: str, as_of_ms: int = DEFAULT_SNAPSHOT_MS) -> DataFrame:
     """Dimension tables rebuilt only from config and data changes up to ``as_of_ms``."""
     use_job_settings(spark)
-    return dimension_rows(dimension_cells(_routed(spark, data_dir, as_of_ms)))
+    return dimension_rows(dimension_cells(routed_feed(spark, data_dir, as_of_ms)))
 
 
 DICTIONARY_TABLE = "dim_base_dic"
@@ -229,3 +230,39 @@ FIRST_DICTIONARY_ROWS_SQL = """
 SELECT rk AS row_key, info.dic_name AS dic_name, info.parent_code AS parent_code
 FROM dim_base_dic ORDER BY rk LIMIT 5
 """
+
+
+def drop_keys(dims: DataFrame, keys: DataFrame) -> DataFrame:
+    """Dimension rows without the ``(sink_table, rk)`` keys listed in ``keys``."""
+    return dims.join(keys.select("sink_table", "rk").distinct(), ["sink_table", "rk"], "left_anti")
+
+
+def lookup_keys(dims: DataFrame, keys: DataFrame) -> DataFrame:
+    """Dimension rows for a table of ``(sink_table, rk)`` keys; unknown keys give nothing."""
+    return dims.join(keys.select("sink_table", "rk").distinct(), ["sink_table", "rk"], "left_semi")
+
+
+def apply_table_actions(spark: SparkSession, actions: DataFrame, location_root: str,
+                        namespace: str | None = None, allow_drop: bool = False) -> list[str]:
+    """Run the catalog statements implied by table actions, in change order.
+
+    Creates register ``<sink_table>`` over ``<location_root>/<sink_table>`` if
+    absent.  Drops remove only the catalog entry, never stored files, and only
+    with ``allow_drop``; otherwise they are returned as skipped.  The action list
+    is as long as the configuration's change history, so it is read on the driver.
+    """
+    done = []
+    prefix = f"{namespace}." if namespace else ""
+    for a in actions.where(F.col("table_name").isNotNull()).orderBy("ts_ms", "msg_id", "step").collect():
+        name = f"{prefix}{a.table_name}"
+        if a.action == "create":
+            stmt = (f"CREATE TABLE IF NOT EXISTS {name} (rk STRING, info MAP<STRING, STRING>) "
+                    f"USING parquet LOCATION '{location_root}/{a.table_name}'")
+        elif allow_drop:
+            stmt = f"DROP TABLE IF EXISTS {name}"
+        else:
+            done.append(f"-- skipped: DROP TABLE {name}")
+            continue
+        spark.sql(stmt)
+        done.append(stmt)
+    return done

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions.json_text import text_to_long
+from shopstream.functions.times import day_key
 from shopstream.operators.latest import latest_by
 from shopstream.plans.sql_fragments import CHANGE_ENVELOPE_CTE, int_field, text_field
 from shopstream.session import use_job_settings
@@ -85,3 +86,33 @@ typed AS (
 SELECT id, last_op, tm_ms, user_id, province_id, order_status, total_amount, create_time, operate_time
 FROM typed WHERE rn = 1 AND id IS NOT NULL AND last_op <> 'd'
 """
+
+
+def status_transitions(parsed: DataFrame) -> DataFrame:
+    """Order updates that change ``order_status``, per local day and status pair."""
+    o = table_changes(parsed, "order_info").where(F.col("op") == "u")
+    before, after = F.col("before")["order_status"], F.col("after")["order_status"]
+    t = o.where(~before.eqNullSafe(after)).select(
+        day_key(F.col("ts_ms")).alias("ds"), before.alias("from_status"), after.alias("to_status"),
+        text_to_long(F.col("after")["id"]).alias("id"))
+    return t.groupBy("ds", "from_status", "to_status").agg(
+        F.count(F.lit(1)).alias("changes"), F.count_distinct("id").alias("orders"))
+
+
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily order status transitions (for example paid to shipped), with order counts."""
+    use_job_settings(spark)
+    return status_transitions(read_changes(spark, data_dir))
+
+
+# Reference SQL (DuckDB): order status transitions per day.
+STATUS_TRANSITIONS_SQL = f"""
+WITH {CHANGE_ENVELOPE_CTE},
+t AS (
+  SELECT ds, json_extract_string(value, '$.before.order_status') AS from_status,
+         json_extract_string(value, '$.after.order_status') AS to_status,
+         {int_field("json_extract(value, '$.after')", 'id')} AS id
+  FROM valid WHERE tbl = 'order_info' AND op = 'u')
+SELECT ds, from_status, to_status, count(*) AS changes, count(DISTINCT id) AS orders
+FROM t WHERE from_status IS DISTINCT FROM to_status GROUP BY ALL
+"""

@@ -23,7 +23,7 @@ from shopstream.plans.carts import (CART_STATE_SCHEMA, cart_changes, merge_cart_
 from shopstream.session import ensure_checkpoint_dir, new_run_dir, use_job_settings
 from shopstream.sinks.files import write_partitioned
 from shopstream.sources.change_feed import parse_changes
-from shopstream.sources.tables import table_path
+from shopstream.sources.tables import spread_small_input, table_path
 from shopstream.streaming.runner import FEED_SCHEMA, StreamRun, await_run, file_stream, path_exists
 
 
@@ -31,7 +31,7 @@ def upsert_cart_batch(batch: DataFrame, batch_id: int, table_dir: str, changes_d
     spark = batch.sparkSession
     use_job_settings(spark)
     ensure_checkpoint_dir(spark)
-    changes = cart_changes(parse_changes(batch)).persist()
+    changes = cart_changes(parse_changes(spread_small_input(batch))).persist()
     try:
         write_partitioned(changes.withColumn("batch_id", F.lit(batch_id)), changes_dir, ["batch_id"])
         if changes.isEmpty():

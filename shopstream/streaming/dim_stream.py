@@ -25,7 +25,7 @@ from shopstream.session import ensure_checkpoint_dir, new_run_dir, use_job_setti
 from shopstream.sinks.files import write_partitioned
 from shopstream.sources.change_feed import IMAGE, SEQ_TYPE, parse_changes
 from shopstream.sources.config import read_config
-from shopstream.sources.tables import table_path
+from shopstream.sources.tables import spread_small_input, table_path
 from shopstream.streaming.runner import FEED_SCHEMA, StreamRun, await_run, file_stream, path_exists
 
 FEED_DATA = "data"
@@ -48,7 +48,7 @@ CELL_SCHEMA = T.StructType([
 def sync_batch(batch: DataFrame, batch_id: int, bootstrap: DataFrame, out_dir: str) -> None:
     spark = batch.sparkSession
     use_job_settings(spark)
-    parsed = parse_changes(batch, keep=("feed",))
+    parsed = parse_changes(spread_small_input(batch), keep=("feed",))
     parsed = parsed.persist()
     try:
         n = F.lit(batch_id).cast("long")

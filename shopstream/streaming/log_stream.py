@@ -23,7 +23,7 @@ from shopstream.plans.logs import split_logs
 from shopstream.session import ensure_checkpoint_dir, new_run_dir, use_job_settings
 from shopstream.sinks.files import write_partitioned
 from shopstream.sources.app_logs import parse_logs, valid_logs
-from shopstream.sources.tables import table_path
+from shopstream.sources.tables import spread_small_input, table_path
 from shopstream.streaming.runner import LOG_FEED_SCHEMA, StreamRun, await_run, file_stream, path_exists
 
 STATE_SCHEMA = T.StructType([T.StructField("mid", T.StringType()),
@@ -38,7 +38,7 @@ ROUTED_SCHEMA = T.StructType([T.StructField("mid", T.StringType()), T.StructFiel
 def process_log_batch(batch: DataFrame, batch_id: int, out_dir: str, state_dir: str) -> None:
     spark = batch.sparkSession
     use_job_settings(spark)
-    parsed = parse_logs(batch).persist()
+    parsed = parse_logs(spread_small_input(batch)).persist()
     try:
         seen = first_visits(valid_logs(parsed)).select("mid", "first_day")
         if path_exists(spark, state_dir):
