@@ -113,30 +113,50 @@ def comment_fact_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_comment_fact(parse_changes(deduped), dictionary_names(spark, data_dir))
 
 
-def nearest_order_gap(comments: DataFrame, orders: DataFrame) -> DataFrame:
+# Width of the time buckets used to spread one order's versions over tasks.
+GAP_BUCKET_MS = 3_600_000
+
+
+def nearest_order_gap(comments: DataFrame, orders: DataFrame, bucket_ms: int = GAP_BUCKET_MS) -> DataFrame:
     """Smallest |comment time - order version time| per comment, without pairing rows.
 
-    Comments and order versions are merged into one time line per order id; the
-    nearest version before and after each comment come from running last/first
-    values, an as-of lookup in both directions.
+    A two-level as-of lookup in both directions.  Within each (order id, time
+    bucket) the nearest version before and after a comment come from running
+    last/first values, so one busy order is split over its time buckets.  A
+    small table of per-bucket first and last version times, windowed per order
+    id, supplies the nearest versions in earlier and later buckets.
     """
     c = comments.select(F.col("msg_id"), F.col("id"), F.col("order_id").alias("_k"),
                         F.col("ts_ms"), F.lit(None).cast("long").alias("_o_ts"))
     o = orders.where(F.col("id").isNotNull()).select(
         F.lit(None).cast("long").alias("msg_id"), F.lit(None).cast("long").alias("id"),
         F.col("id").alias("_k"), F.col("tm_ms").alias("ts_ms"), F.col("tm_ms").alias("_o_ts"))
-    timeline = c.unionByName(o).where(F.col("_k").isNotNull())
+    timeline = c.unionByName(o).where(F.col("_k").isNotNull()).withColumn(
+        "_b", F.floor(F.col("ts_ms") / bucket_ms))
     # Order versions sort before comments at the same instant, so "before" includes ties.
     order_key = [F.col("ts_ms").asc_nulls_first(), F.col("msg_id").asc_nulls_first()]
-    w = Window.partitionBy("_k").orderBy(*order_key)
-    prev_o = F.last("_o_ts", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    next_o = F.first("_o_ts", ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing))
-    any_order = F.max(F.col("msg_id").isNull()).over(Window.partitionBy("_k"))
-    t = timeline.select("*", prev_o.alias("_prev"), next_o.alias("_next"), any_order.alias("has_order"))
-    t = t.where(F.col("msg_id").isNotNull())
-    gap = F.least(F.abs(F.col("ts_ms") - F.col("_prev")), F.abs(F.col("_next") - F.col("ts_ms")))
+    w = Window.partitionBy("_k", "_b").orderBy(*order_key)
+    prev_in = F.last("_o_ts", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    next_in = F.first("_o_ts", ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing))
+    local = timeline.where(F.col("msg_id").isNotNull() | F.col("_o_ts").isNotNull()).select(
+        "*", prev_in.alias("_prev_in"), next_in.alias("_next_in")).where(F.col("msg_id").isNotNull())
+    # Per (order id, bucket): first and last version time; comment buckets join with nulls.
+    spans = o.select("_k", F.floor(F.col("ts_ms") / bucket_ms).alias("_b"), "ts_ms").groupBy("_k", "_b").agg(
+        F.min("ts_ms").alias("_lo"), F.max("ts_ms").alias("_hi"), F.lit(True).alias("_has"))
+    asked = c.select("_k", F.floor(F.col("ts_ms") / bucket_ms).alias("_b")).distinct()
+    grid = asked.join(spans, ["_k", "_b"], "full")
+    wb = Window.partitionBy("_k").orderBy(F.col("_b").asc_nulls_first())
+    grid = grid.select(
+        "_k", "_b",
+        F.last("_hi", ignorenulls=True).over(wb.rowsBetween(Window.unboundedPreceding, -1)).alias("_prev_out"),
+        F.first("_lo", ignorenulls=True).over(wb.rowsBetween(1, Window.unboundedFollowing)).alias("_next_out"))
+    known = o.select("_k").distinct().withColumn("has_order", F.lit(True))
+    t = local.join(grid, ["_k", "_b"], "left").join(known, "_k", "left")
+    prev = F.coalesce("_prev_in", "_prev_out")
+    nxt = F.coalesce("_next_in", "_next_out")
+    gap = F.least(F.abs(F.col("ts_ms") - prev), F.abs(nxt - F.col("ts_ms")))
     return t.select("msg_id", "id", F.col("_k").alias("order_id"), "ts_ms",
-                    "has_order", gap.alias("nearest_gap_ms"))
+                    F.coalesce("has_order", F.lit(False)).alias("has_order"), gap.alias("nearest_gap_ms"))
 
 
 def comment_orphans(spark: SparkSession, data_dir: str, window_ms: int = ORDER_WINDOW_MS) -> DataFrame:
@@ -269,3 +289,21 @@ SELECT msg_id,
             ELSE 'not_allowed' END AS verdict
 FROM flat
 """
+
+
+# Reference SQL (DuckDB): comments with no order version within one minute.
+ORPHAN_COMMENTS_SQL = f"""
+WITH {_COMMENT_CTE},
+o AS (
+  SELECT {int_field("CASE WHEN json_type(value, '$.after') = 'OBJECT' AND json_extract_string(value, '$.after') <> '{{}}' THEN json_extract(value, '$.after') ELSE json_extract(value, '$.before') END", 'id')} AS oid,
+         ts_ms AS tm
+  FROM valid WHERE tbl = 'order_info'),
+pairs AS (
+  SELECT f.msg_id, f.id, f.order_id, f.ts_ms, o.oid, o.tm
+  FROM flat f LEFT JOIN o ON o.oid = f.order_id)
+SELECT msg_id, id, order_id, ts_ms,
+       CASE WHEN count(oid) = 0 THEN 'no_order' ELSE 'out_of_range' END AS reason,
+       CASE WHEN count(oid) > 0 THEN min(abs(ts_ms - tm)) END AS nearest_gap_ms
+FROM pairs GROUP BY msg_id, id, order_id, ts_ms
+HAVING NOT coalesce(bool_or(tm BETWEEN ts_ms - 60000 AND ts_ms + 60000), false)
+"""
