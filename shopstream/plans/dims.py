@@ -12,7 +12,7 @@ from shopstream.operators.latest import latest_by
 from shopstream.operators.lookup import broadcast_if_small
 from shopstream.plans.sql_fragments import VALID_OPS_SQL
 from shopstream.session import use_job_settings
-from shopstream.sources.catalog import catalog_tables, register_parquet_table
+from shopstream.sources.catalog import catalog_tables, drop_catalog_entry, register_parquet_table
 from shopstream.sources.change_feed import read_changes, valid_changes
 from shopstream.sources.config import (CONFIG_FIELDS, clean_config_changes, config_as_typed_rows,
                                        read_config, read_config_changes)
@@ -259,7 +259,9 @@ def apply_table_actions(spark: SparkSession, actions: DataFrame, location_root:
             stmt = (f"CREATE TABLE IF NOT EXISTS {name} (rk STRING, info MAP<STRING, STRING>) "
                     f"USING parquet LOCATION '{location_root}/{a.table_name}'")
         elif allow_drop:
-            stmt = f"DROP TABLE IF EXISTS {name}"
+            drop_catalog_entry(spark, name)
+            done.append(f"DROP TABLE {name}")
+            continue
         else:
             done.append(f"-- skipped: DROP TABLE {name}")
             continue

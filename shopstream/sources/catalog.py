@@ -10,10 +10,23 @@ def register_parquet_table(spark: SparkSession, name: str, location: str) -> Dat
 
     Only the catalog entry is dropped; the stored files are never touched.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    drop_catalog_entry(spark, name)
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
     return spark.table(name)
 
 
+def drop_catalog_entry(spark: SparkSession, name: str) -> None:
+    """Drop a table registered over external files; the files stay where they are.
+
+    A managed table would take its files with it, so it is refused.
+    """
+    if not spark.catalog.tableExists(name):
+        return
+    kind = spark.catalog.getTable(name).tableType
+    if kind == "MANAGED":
+        raise RuntimeError(f"{name} is a managed table; refusing to drop it and its data")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def catalog_tables(spark: SparkSession) -> list[str]:
     return [t.name for t in spark.catalog.listTables()]
