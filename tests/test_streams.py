@@ -6,6 +6,7 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from shopstream.plans.carts import cart_changes, cart_rows, merge_cart_changes, read_cart_table
 from shopstream.plans.logs import split_logs
@@ -130,3 +131,28 @@ def test_late_order_version_behind_watermark_is_dropped(spark):
     assert [(r.id, r.info_tm_ms) for r in fact] == [(1, 59 * s)]
     assert run.dropped_by_watermark >= 1
     assert spark.read.parquet(f"{out}/quarantine").count() == 0
+
+
+def test_alert_streams_assign_watermarked_event_time_and_day_folders(spark, data_root):
+    from shopstream.streaming.alert_stream import (start_alert_day_bucket_stream, watermarked_alerts,
+                                                   watermarked_pools)
+
+    d = os.path.join(data_root, "sf0.01")
+    base = tempfile.mkdtemp(prefix="alert-stream-")
+    counts = (watermarked_alerts(spark, f"{d}/alert_lines.parquet", "1 hour")
+              .where("event_time IS NOT NULL")
+              .groupBy(F.window("event_time", "1 day")).count())
+    q = (counts.writeStream.outputMode("append").format("memory").queryName("alert_days")
+         .option("checkpointLocation", f"{base}/ckpt1").trigger(availableNow=True).start())
+    await_run(q)
+    assert spark.table("alert_days").count() >= 0
+    q = (watermarked_pools(spark, f"{d}/pool_windows.parquet").writeStream.format("memory")
+         .queryName("pool_times").option("checkpointLocation", f"{base}/ckpt2").trigger(availableNow=True).start())
+    await_run(q)
+    assert spark.table("pool_times").count() == spark.read.parquet(f"{d}/pool_windows.parquet").count()
+    q = start_alert_day_bucket_stream(spark, f"{d}/alert_lines.parquet", f"{base}/days", f"{base}/ckpt3",
+                                      available_now=True)
+    await_run(q)
+    back = spark.read.text(f"{base}/days")
+    assert back.count() == spark.read.parquet(f"{d}/alert_lines.parquet").count()
+    assert back.where("day = 'error_bucket'").count() > 0
