@@ -169,10 +169,10 @@ def cart_changelog(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CHA
 
 _CART_CHANGES_CTE = CHANGE_ENVELOPE_CTE + f""",
 cart_msgs AS (
-  SELECT msg_id, ts_ms, ds, file, pos, rw, json_extract(value, '$.after') AS a
+  SELECT msg_id, arrival_ts, ts_ms, ds, file, pos, rw, json_extract(value, '$.after') AS a
   FROM valid WHERE tbl = 'cart_info' AND op IN ('c', 'u')
 ), changes AS (
-  SELECT msg_id, ts_ms, coalesce({int_field('a', 'is_ordered')}, 0)::INTEGER AS is_ordered,
+  SELECT msg_id, arrival_ts, ts_ms, coalesce({int_field('a', 'is_ordered')}, 0)::INTEGER AS is_ordered,
          coalesce({int_field('a', 'sku_num')}, 0)::INTEGER AS sku_num,
          {int_field('a', 'create_time')} AS create_time, {text_field('a', 'user_id')} AS user_id,
          coalesce({int_field('a', 'sku_id')}, 0) AS sku_id, {text_field('a', 'sku_name')} AS sku_name,
@@ -208,3 +208,27 @@ def insert_cart_state_sql(spark: SparkSession, state: DataFrame, table: str, loc
     cols = ", ".join([f.name for f in CART_STATE_SCHEMA.fields if f.name != "ds"] + ["ds"])
     spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (ds) SELECT {cols} FROM {view}")
     spark.catalog.dropTempView(view)
+
+
+# Reference SQL (DuckDB): daily activity of the merged cart table.
+CART_DAILY_SUMMARY_SQL = f"""
+WITH t AS ({CART_TABLE_SQL})
+SELECT ds, count(*) AS lines, count(*) FILTER (WHERE is_ordered = 1) AS ordered_lines,
+       CAST(sum(sku_num) AS BIGINT) AS units, count(DISTINCT user_id) AS users
+FROM t GROUP BY ds
+"""
+
+_MERGE_SQL = ", ".join(f"arg_max({c}, seq) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in MERGED_COLUMNS)
+
+# Reference SQL (DuckDB): changelog of merging the changes that arrived at or after the cut-off.
+CART_CHANGELOG_SQL = f"""
+WITH {_CART_CHANGES_CTE},
+touched AS (SELECT DISTINCT id, ds FROM changes WHERE arrival_ts >= TIMESTAMPTZ '{DEFAULT_CHANGELOG_CUTOFF}'),
+scoped AS (SELECT c.* FROM changes c JOIN touched USING (id, ds)),
+new_state AS (SELECT id, ds, {_MERGE_SQL} FROM scoped GROUP BY id, ds),
+old_state AS (SELECT id, ds, {_MERGE_SQL} FROM scoped
+              WHERE arrival_ts < TIMESTAMPTZ '{DEFAULT_CHANGELOG_CUTOFF}' GROUP BY id, ds)
+SELECT '+I' AS kind, n.* FROM new_state n ANTI JOIN old_state o USING (id, ds)
+UNION ALL SELECT '-U', o.* FROM old_state o
+UNION ALL SELECT '+U', n.* FROM new_state n SEMI JOIN old_state o USING (id, ds)
+"""

@@ -279,14 +279,16 @@ FROM flat f JOIN o ON o.info_id = f.order_id
  AND o.info_tm_ms BETWEEN f.ts_ms - 60000 AND f.ts_ms + 60000
 """
 
+_VERDICT_SQL = (
+    """CASE WHEN "commentTxt" IS NULL OR "commentTxt" = '' THEN 'empty'
+            WHEN regexp_full_match("commentTxt", '[\\x00-\\x20]+') THEN 'blank'
+            WHEN regexp_full_match("commentTxt", '[\\x{4E00}-\\x{9FA5}A-Za-z0-9\\[\\]\\-_+{}:：“<>`?!—·~@#$%\\^&*()、，。；‘【】！￥…（）"]+') THEN 'valid'
+            ELSE 'not_allowed' END""")
+
 # Reference SQL (DuckDB): review text verdicts.
 TEXT_VERDICTS_SQL = f"""
 WITH {_COMMENT_CTE}
-SELECT msg_id,
-       CASE WHEN "commentTxt" IS NULL OR "commentTxt" = '' THEN 'empty'
-            WHEN regexp_full_match("commentTxt", '[\\x00-\\x20]+') THEN 'blank'
-            WHEN regexp_full_match("commentTxt", '[\\x{{4E00}}-\\x{{9FA5}}A-Za-z0-9\\[\\]\\-_+{{}}:：“<>`?!—·~@#$%\\^&*()、，。；‘【】！￥…（）"]+') THEN 'valid'
-            ELSE 'not_allowed' END AS verdict
+SELECT msg_id, {_VERDICT_SQL} AS verdict
 FROM flat
 """
 
@@ -307,3 +309,17 @@ SELECT msg_id, id, order_id, ts_ms,
 FROM pairs GROUP BY msg_id, id, order_id, ts_ms
 HAVING NOT coalesce(bool_or(tm BETWEEN ts_ms - 60000 AND ts_ms + 60000), false)
 """
+
+
+# Reference SQL (DuckDB): review messages and comments per day and rating code.
+DAILY_RATINGS_SQL = f"""
+WITH {_COMMENT_CTE}
+SELECT ds, appraise, any_value(dic_name) AS dic_name, count(*) AS messages, count(DISTINCT id) AS comments
+FROM flat GROUP BY ds, appraise
+"""
+
+# Reference SQL (DuckDB): review texts per verdict.
+TEXT_SCREEN_SQL = f"""
+WITH {_COMMENT_CTE}, v AS (SELECT id, {_VERDICT_SQL} AS verdict FROM flat)
+SELECT verdict, count(*) AS rows, count(DISTINCT id) AS comments FROM v GROUP BY verdict
+"""

@@ -10,7 +10,7 @@ from shopstream.functions.keys import row_key
 from shopstream.operators.config_fold import config_periods, in_force, latest_config
 from shopstream.operators.latest import latest_by
 from shopstream.operators.lookup import broadcast_if_small
-from shopstream.plans.sql_fragments import VALID_OPS_SQL
+from shopstream.plans.sql_fragments import CHANGE_ENVELOPE_CTE, VALID_OPS_SQL
 from shopstream.session import use_job_settings
 from shopstream.sources.catalog import catalog_tables, drop_catalog_entry, register_parquet_table
 from shopstream.sources.change_feed import read_changes, valid_changes
@@ -268,3 +268,13 @@ def apply_table_actions(spark: SparkSession, actions: DataFrame, location_root:
         spark.sql(stmt)
         done.append(stmt)
     return done
+
+
+# Reference SQL (DuckDB): dictionary rows of every rating code used by comments.
+USED_DICTIONARY_ROWS_SQL = f"""
+WITH {CHANGE_ENVELOPE_CTE},
+codes AS (SELECT DISTINCT md5(json_extract_string(value, '$.after.appraise')) AS rk FROM valid
+          WHERE tbl = 'comment_info' AND json_extract_string(value, '$.after.appraise') IS NOT NULL)
+SELECT d.rk, d.info.dic_name AS dic_name, d.info.parent_code AS parent_code
+FROM dim_base_dic d SEMI JOIN codes USING (rk)
+"""

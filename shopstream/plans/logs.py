@@ -218,3 +218,36 @@ SELECT CAST(row_number() OVER (ORDER BY rows DESC, mid) AS INTEGER) AS rank, mid
        rows / (SELECT sum(rows) FROM counts) AS share
 FROM counts ORDER BY rows DESC, mid LIMIT 10
 """
+
+
+# Reference SQL (DuckDB): daily new devices before and after the repair.
+DAILY_NEW_VISITORS_SQL = f"""
+WITH r AS ({REPAIRED_FLAGS_SQL.replace("SELECT v.mid, v.ts,", "SELECT v.mid, v.day, v.ts,", 1)})
+SELECT day, count(DISTINCT mid) FILTER (WHERE is_new_in = '1') AS new_raw,
+       count(DISTINCT mid) FILTER (WHERE is_new_out = '1') AS new_repaired,
+       count(DISTINCT mid) AS active
+FROM r GROUP BY day
+"""
+
+# Reference SQL (DuckDB): app errors per day and error code.
+ERROR_CODES_SQL = f"""
+WITH {APP_LOG_CTE}
+SELECT day,
+       CASE WHEN json_type(value, '$.err.error_code') IN ('BIGINT', 'UBIGINT')
+            THEN CAST(json_extract_string(value, '$.err.error_code') AS BIGINT) END AS error_code,
+       count(*) AS errors, count(DISTINCT mid) AS devices,
+       CAST(max(length(json_extract_string(value, '$.err.msg'))) AS INTEGER) AS max_msg_chars
+FROM valid_logs WHERE json_type(value, '$.err') = 'OBJECT'
+GROUP BY ALL
+"""
+
+# Reference SQL (DuckDB): searches and devices per normalised keyword.
+KEYWORDS_SQL = f"""
+WITH {APP_LOG_CTE},
+k AS (
+  SELECT mid, lower(regexp_replace(json_extract_string(value, '$.page.item'),
+                    '^[\\t\\n\\x{{0B}}\\f\\r\\x{{85}}\\p{{Z}}]+|[\\t\\n\\x{{0B}}\\f\\r\\x{{85}}\\p{{Z}}]+$', '', 'g')) AS keyword
+  FROM valid_logs
+  WHERE json_extract_string(value, '$.page.item_type') = 'keyword' AND json_type(value, '$.page.item') = 'VARCHAR')
+SELECT keyword, count(*) AS searches, count(DISTINCT mid) AS devices FROM k WHERE keyword <> '' GROUP BY keyword
+"""
