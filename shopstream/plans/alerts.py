@@ -135,3 +135,40 @@ SELECT batch_id, pool, make_timestamp(windows[1].window_start_time * 1000) AS ev
        CAST(len(windows) AS INTEGER) AS n_windows
 FROM pool_windows
 """
+
+
+# Reference SQL (DuckDB): day folder of each alert line by its block timestamp.
+DAY_BUCKETS_SQL = """
+WITH m AS (
+  SELECT line_id, value,
+         CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END AS is_obj
+  FROM alert_lines
+), x AS (
+  SELECT line_id, value, is_obj,
+         CASE WHEN NOT is_obj THEN NULL
+              WHEN json_extract_string(value, '$.block_timestamp') IS NULL THEN 0
+              WHEN regexp_full_match(json_extract_string(value, '$.block_timestamp'), '-?[0-9]+')
+              THEN TRY_CAST(json_extract_string(value, '$.block_timestamp') AS BIGINT) END AS x
+  FROM m)
+SELECT line_id,
+       CASE WHEN NOT is_obj OR x IS NULL THEN 'error_bucket'
+            ELSE strftime(make_timestamp((CASE WHEN x < 10000000000 THEN x * 1000 ELSE x END + 28800000) * 1000),
+                          '%Y%m%d') END AS bucket,
+       value AS line
+FROM x
+"""
+
+# Reference SQL (DuckDB): alert event time in epoch seconds, block timestamp first.
+ALERT_EVENT_TIMES_SQL = """
+WITH m AS (
+  SELECT line_id, value FROM alert_lines
+  WHERE CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END
+), t AS (
+  SELECT line_id,
+         CASE WHEN regexp_full_match(json_extract_string(value, '$.block_timestamp'), '-?[0-9]+')
+              THEN TRY_CAST(json_extract_string(value, '$.block_timestamp') AS BIGINT) END AS b,
+         CASE WHEN regexp_full_match(json_extract_string(value, '$.timestamp'), '-?[0-9]+')
+              THEN TRY_CAST(json_extract_string(value, '$.timestamp') AS BIGINT) END AS s
+  FROM m)
+SELECT line_id, make_timestamp(coalesce(b, s) * 1000000) AS event_time FROM t
+"""

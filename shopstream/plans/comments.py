@@ -323,3 +323,9 @@ TEXT_SCREEN_SQL = f"""
 WITH {_COMMENT_CTE}, v AS (SELECT id, {_VERDICT_SQL} AS verdict FROM flat)
 SELECT verdict, count(*) AS rows, count(DISTINCT id) AS comments FROM v GROUP BY verdict
 """
+
+
+# Reference SQL (DuckDB): the review fact over the first delivery of each message text.
+REVIEW_FACT_ONCE_SQL = REVIEW_FACT_SQL.replace(
+    "  FROM db_changes\n",
+    "  FROM (SELECT * FROM db_changes QUALIFY row_number() OVER (PARTITION BY value ORDER BY msg_id) = 1)\n", 1)

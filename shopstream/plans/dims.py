@@ -278,3 +278,20 @@ codes AS (SELECT DISTINCT md5(json_extract_string(value, '$.after.appraise')) AS
 SELECT d.rk, d.info.dic_name AS dic_name, d.info.parent_code AS parent_code
 FROM dim_base_dic d SEMI JOIN codes USING (rk)
 """
+
+
+# Reference SQL (DuckDB): store actions implied by config changes.
+TABLE_ACTIONS_SQL = f"""
+WITH m AS (
+  SELECT msg_id, value FROM config_changes
+  WHERE CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END
+), c AS (
+  SELECT msg_id, json_extract_string(value, '$.op') AS op, TRY_CAST(json_extract_string(value, '$.ts_ms') AS BIGINT) AS ts_ms,
+         json_extract_string(value, '$.before.sink_table') AS old_t, json_extract_string(value, '$.after.sink_table') AS new_t
+  FROM m)
+SELECT msg_id, 1 AS step, CASE WHEN op IN ('d', 'u') THEN 'drop' ELSE 'create' END AS action,
+       CASE WHEN op IN ('d', 'u') THEN old_t ELSE new_t END AS table_name, ts_ms
+FROM c WHERE op IN {VALID_OPS_SQL}
+UNION ALL
+SELECT msg_id, 2, 'create', new_t, ts_ms FROM c WHERE op = 'u'
+"""
