@@ -156,3 +156,55 @@ def test_alert_streams_assign_watermarked_event_time_and_day_folders(spark, data
     back = spark.read.text(f"{base}/days")
     assert back.count() == spark.read.parquet(f"{d}/alert_lines.parquet").count()
     assert back.where("day = 'error_bucket'").count() > 0
+
+
+def test_replayed_micro_batches_change_nothing(spark):
+    from shopstream.streaming.cart_stream import upsert_cart_batch
+    from shopstream.streaming.log_stream import process_log_batch
+
+    base = tempfile.mkdtemp(prefix="replay-")
+    changes = feed(spark, [_cart(1, 1, T0 + 10, sku_name="x"), _cart(2, 2, T0 + 20, sku_num=4)])
+    for _ in range(2):
+        upsert_cart_batch(changes, 0, f"{base}/cart", f"{base}/cart_changes")
+    assert read_cart_table(spark, f"{base}/cart").count() == 2
+    assert spark.read.parquet(f"{base}/cart_changes").count() == 2
+    recs = logs(spark, [app_log("m", T0 + 1, "1", page={"page_id": "a"}), "{bad"])
+    for _ in range(2):
+        process_log_batch(recs, 0, f"{base}/routes", f"{base}/state")
+    assert read_routed(spark, f"{base}/routes").count() == 2
+    assert spark.read.parquet(f"{base}/state").count() == 1
+
+
+def test_dimension_stream_applies_config_before_data(spark):
+    from shopstream.plans.dims import dimension_cells, dimension_rows, routed_changes
+    from shopstream.operators.config_fold import config_periods
+    from shopstream.streaming.dim_stream import read_dimensions, sync_batch
+
+    def cfg(sink):
+        return {"source_table": "t", "sink_table": sink, "sink_family": "info", "sink_columns": "id,a",
+                "sink_row_key": "id"}
+
+    bootstrap = spark.createDataFrame([("t", "dim_a", "info", "id,a", "id")],
+                                      "source_table string, sink_table string, sink_family string, "
+                                      "sink_columns string, sink_row_key string")
+    batches = [
+        [("data", change(1, "t", "c", {"id": 1, "a": "x"}, ts_ms=100))],
+        [("config", change(2, "table_process_dim", "u", cfg("dim_b"), cfg("dim_a"), ts_ms=200, db="shop_config")),
+         ("data", change(3, "t", "u", {"id": 1, "a": "y"}, {"id": 1, "a": "x"}, ts_ms=250)),
+         ("data", change(4, "t", "c", {"id": 2, "a": "z"}, ts_ms=260))],
+    ]
+    out = tempfile.mkdtemp(prefix="dim-stream-")
+    all_rows, n = [], 0
+    for i, b in enumerate(batches):
+        rows = [(n + j + 1, T0 + n + j, v, kind) for j, (kind, v) in enumerate(b)]
+        n += len(b)
+        all_rows += rows
+        df = spark.createDataFrame(rows, "msg_id long, arrival_ms long, value string, feed string").select(
+            "msg_id", F.timestamp_millis("arrival_ms").alias("arrival_ts"), "value", "feed")
+        sync_batch(df, i, bootstrap, out)
+    got = {(r.sink_table, r.info["id"]): r.info["a"] for r in read_dimensions(spark, out).collect()}
+    assert got == {("dim_a", "1"): "x", ("dim_b", "1"): "y", ("dim_b", "2"): "z"}
+    data = feed(spark, [v for _, _, v, kind in all_rows if kind == "data"])
+    cfg_changes = parse_changes(feed(spark, [v for _, _, v, kind in all_rows if kind == "config"]))
+    batch = dimension_rows(dimension_cells(routed_changes(parse_changes(data), config_periods(bootstrap, cfg_changes))))
+    assert {(r.sink_table, r.info["id"]): r.info["a"] for r in batch.collect()} == got
