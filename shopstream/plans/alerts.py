@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from shopstream.functions.json_text import is_json_object
 from shopstream.functions.times import day_key
 from shopstream.session import new_run_dir, use_job_settings
-from shopstream.sinks.files import MAX_RECORDS_PER_FILE
+from shopstream.sinks.files import MAX_RECORDS_PER_FILE, rebalanced
 from shopstream.sources.tables import read_table
 
 ALERT_SCHEMA = T.StructType([
@@ -60,7 +60,7 @@ def day_buckets(raw: DataFrame, field: str = "block_timestamp") -> DataFrame:
 
 def write_day_buckets(buckets: DataFrame, path: str) -> None:
     """Write lines as UTF-8 text under ``day=<bucket>`` folders, rolling files by size."""
-    (buckets.select(F.col("bucket").alias("day"), "line").write.mode("overwrite")
+    (rebalanced(buckets.select(F.col("bucket").alias("day"), "line"), ["day"]).write.mode("overwrite")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy("day").text(path))
 
 

@@ -19,7 +19,7 @@ from shopstream.plans.feed import relayed_messages
 from shopstream.plans.logs import split_logs
 from shopstream.plans.users import label_rows, measure_rows, user_rows
 from shopstream.session import use_job_settings
-from shopstream.sinks.files import write_json_lines, write_partitioned, write_topic
+from shopstream.sinks.files import rebalanced, write_json_lines, write_partitioned, write_topic
 from shopstream.sources.app_logs import read_logs
 from shopstream.sources.change_feed import quarantined, read_changes
 
@@ -36,7 +36,7 @@ def run_comment_fact_job(spark: SparkSession, data_dir: str, out_dir: str) -> Da
 
 def write_routes(routed: DataFrame, path: str) -> None:
     """One folder per route (``route=<name>``), the file form of one topic per route."""
-    routed.write.mode("overwrite").partitionBy("route").parquet(path)
+    rebalanced(routed, ["route"]).write.mode("overwrite").partitionBy("route").parquet(path)
 
 
 def run_log_split_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:

@@ -37,6 +37,16 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     Re-running the same input rewrites the same partitions, so the write is
     idempotent and a restarted write leaves each row exactly once.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rebalanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
        .partitionBy(*partition_by).parquet(path))
+
+
+def rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Group rows by output partition before a partitioned write.
+
+    The rebalance hint lets adaptive execution split a partition holding many
+    rows over several writers and merge small ones, so files stay few and
+    evenly sized whatever the skew of the partition values.
+    """
+    return df.hint("rebalance", *partition_by)
