@@ -72,3 +72,20 @@ def test_table_actions(spark, data_dir):
             want += [(r["msg_id"], 1, "drop", b.get("sink_table")), (r["msg_id"], 2, "create", a.get("sink_table"))]
     got = [(r.msg_id, r.step, r.action, r.table_name) for r in dims.dim_table_actions(spark, data_dir).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_change_feed_read_images(spark, data_dir):
+    from shopstream.plans import feed
+
+    tables = set(feed.SHOP_TABLES)
+    want = {}
+    for r, o in brute.valid_changes(data_dir):
+        s = o["source"]
+        if s.get("db") != "shop" or s["table"] not in tables:
+            continue
+        img = {k: (None if o.get(k) is None else {f: brute.cell_text(v) for f, v in o[k].items()})
+               for k in ("before", "after")}
+        want[r["msg_id"]] = (o["op"], img["before"], img["after"], s["table"], s.get("pos"), o.get("ts_ms"))
+    got = {r.msg_id: (r.op, r.before, r.after, r.table, r.pos, r.ts_ms)
+           for r in feed.change_feed_read(spark, data_dir).collect()}
+    assert got == want

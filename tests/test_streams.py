@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from shopstream.plans import carts
 from shopstream.plans.carts import cart_changes, cart_rows, merge_cart_changes, read_cart_table
 from shopstream.plans.logs import split_logs
 from shopstream.sources.app_logs import parse_logs
@@ -208,3 +209,28 @@ def test_dimension_stream_applies_config_before_data(spark):
     cfg_changes = parse_changes(feed(spark, [v for _, _, v, kind in all_rows if kind == "config"]))
     batch = dimension_rows(dimension_cells(routed_changes(parse_changes(data), config_periods(bootstrap, cfg_changes))))
     assert {(r.sink_table, r.info["id"]): r.info["a"] for r in batch.collect()} == got
+
+
+def test_streams_over_the_stored_feeds_equal_batch_jobs(spark, data_root):
+    from shopstream.plans import comments, dims, users
+    from shopstream.plans.logs import app_log_split
+    from shopstream.streaming import cart_stream, comment_stream, dim_stream, log_stream, user_stream
+
+    d = os.path.join(data_root, "sf0.01")
+
+    def bag(df, cols):
+        return collections.Counter(tuple(str(v) for v in r) for r in df.select(*cols).collect())
+
+    fact, run = comment_stream.run_comment_fact_stream(spark, d)
+    cols = comments.FACT_COLUMNS
+    assert bag(fact, cols) == bag(comments.comment_fact(spark, d), cols) and run.batches >= 1
+    labels, _ = user_stream.run_user_labels_stream(spark, d)
+    assert bag(labels, users.LABEL_COLUMNS) == bag(users.user_labels(spark, d), users.LABEL_COLUMNS)
+    table, _ = cart_stream.run_cart_table_stream(spark, d)
+    assert bag(table, carts.CART_COLUMNS) == bag(carts.build_cart_table(spark, d), carts.CART_COLUMNS)
+    routed, _ = log_stream.run_app_log_split_stream(spark, d)
+    cols = ["route", "mid", "ts", "is_new", "value"]
+    assert bag(routed, cols) == bag(app_log_split(spark, d), cols)
+    dims_out, _ = dim_stream.run_dim_sync_stream(spark, d)
+    assert ({(r.sink_table, r.rk): r.info for r in dims_out.collect()}
+            == {(r.sink_table, r.rk): r.info for r in dims.dim_sync(spark, d).collect()})
