@@ -232,3 +232,9 @@ SELECT '+I' AS kind, n.* FROM new_state n ANTI JOIN old_state o USING (id, ds)
 UNION ALL SELECT '-U', o.* FROM old_state o
 UNION ALL SELECT '+U', n.* FROM new_state n SEMI JOIN old_state o USING (id, ds)
 """
+
+# Reference SQL (DuckDB): the default days of the merged cart table.
+CART_TABLE_DAYS_SQL = f"""
+WITH t AS ({CART_TABLE_SQL})
+SELECT * FROM t WHERE ds IN ({', '.join(repr(d) for d in DEFAULT_CART_DAYS)})
+"""

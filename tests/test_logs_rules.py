@@ -45,3 +45,16 @@ def test_flag_repair_with_and_without_expiry(spark, data_dir, ttl):
             firsts.setdefault(g[2], day)
         want = collections.Counter((g[2], g[3], g[5], fixed, firsts[g[2]]) for g, fixed, _ in brute.repaired(data_dir))
     assert got == want
+
+
+def test_route_counts(spark, data_dir):
+    rows, devices = collections.Counter(), {}
+    for route, mid, ts, _, _ in brute.split(data_dir):
+        key = (None if ts is None else brute.local_day(ts), route)
+        rows[key] += 1
+        devices.setdefault(key, set())
+        if mid is not None:
+            devices[key].add(mid)
+    want = {k: (n, len(devices[k])) for k, n in rows.items()}
+    got = {(r.day, r.route): (r.rows, r.devices) for r in logs.log_route_counts(spark, data_dir).collect()}
+    assert got == want
