@@ -69,10 +69,11 @@ def repair_new_flags_ttl(valid: DataFrame, ttl_ms: int) -> DataFrame:
 
     A state is written only when it is empty, so the writes of a device form a
     chain: the first row, then the first later row whose ``ts`` reaches the last
-    write's ``ts + ttl_ms``, and so on.  Each round finds the next write of every
-    device still active with one join and one partially combined ``min_by``;
-    rounds continue until no device writes again, so the result is exact.  Each
-    row is then governed by the last write at or before it.
+    write's ``ts + ttl_ms``, and so on.  Each round keeps only the rows that can
+    still write and finds the next write of every device still active with one
+    join and one partially combined ``min_by``; rounds continue until no device
+    writes again, so the result is exact.  Each row is then governed by the last
+    write at or before it.
     """
     ensure_checkpoint_dir(valid.sparkSession)
     rows = _with_order(valid)
@@ -87,9 +88,13 @@ def repair_new_flags_ttl(valid: DataFrame, ttl_ms: int) -> DataFrame:
     writes = frontier
     rounds = 0
     while True:
-        cand = pos.join(frontier.select("mid", "w_ord", "w_ts"), "mid").where(
-            (F.col(_ORD) > F.col("w_ord")) & (F.col("ts") >= F.col("w_ts") + F.lit(ttl_ms)))
-        frontier = as_writes(cand.groupBy("mid").agg(pick.alias("_w"))).checkpoint()
+        # Only rows after the last write whose time reaches its expiry can ever
+        # write again (a later write is at least that late), so the working set
+        # shrinks to these candidates every round.
+        pos = pos.join(frontier.select("mid", "w_ord", "w_ts"), "mid").where(
+            (F.col(_ORD) > F.col("w_ord")) & (F.col("ts") >= F.col("w_ts") + F.lit(ttl_ms))
+        ).select("mid", _ORD, "ts", "day", "is_new_in").checkpoint()
+        frontier = as_writes(pos.groupBy("mid").agg(pick.alias("_w"))).checkpoint()
         rounds += 1
         if frontier.isEmpty():
             break
