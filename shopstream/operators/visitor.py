@@ -63,9 +63,10 @@ def repair_new_flags(valid: DataFrame, first_days: DataFrame | None = None) -> D
     return j.withColumn("is_new_out", fixed)
 
 
-def repair_new_flags_ttl(valid: DataFrame, ttl_ms: int) -> DataFrame:
+def repair_new_flags_ttl(valid: DataFrame, ttl_ms: int, initial: DataFrame | None = None) -> DataFrame:
     """Flag repair where the remembered day expires ``ttl_ms`` of event time after
-    it was written.  Adds ``is_new_out`` and ``state_day`` to every valid row.
+    it was written.  Adds ``is_new_out``, ``state_day`` and ``written_ts`` (the
+    state after each row) to every valid row.
 
     A state is written only when it is empty, so the writes of a device form a
     chain: the first row, then the first later row whose ``ts`` reaches the last
@@ -74,25 +75,37 @@ def repair_new_flags_ttl(valid: DataFrame, ttl_ms: int) -> DataFrame:
     join and one partially combined ``min_by``; rounds continue until no device
     writes again, so the result is exact.  Each row is then governed by the last
     write at or before it.
+
+    ``initial`` (``mid``, ``state_day``, ``written_ts``) is the state each device
+    carries in from earlier input, as a stream keeps it between micro-batches.
     """
     ensure_checkpoint_dir(valid.sparkSession)
     rows = _with_order(valid)
     pos = rows.select("mid", _ORD, "ts", "day", "is_new_in").checkpoint()
     pick = F.min_by(F.struct(_ORD, "ts", "day", "is_new_in"), F.col(_ORD))
+    ord_type = pos.schema[_ORD].dataType
 
     def as_writes(agg: DataFrame) -> DataFrame:
         return agg.select("mid", F.col("_w")[_ORD].alias("w_ord"), F.col("_w.ts").alias("w_ts"),
                           _written_day("_w.is_new_in", "_w.day").alias("state_day"))
 
-    frontier = as_writes(pos.groupBy("mid").agg(pick.alias("_w"))).checkpoint()
+    firsts = as_writes(pos.groupBy("mid").agg(pick.alias("_w")))
+    if initial is None:
+        frontier = firsts.checkpoint()
+    else:
+        carried = initial.select("mid", F.lit(None).cast(ord_type).alias("w_ord"),
+                                 F.col("written_ts").alias("w_ts"), "state_day")
+        carried = carried.join(pos.select("mid").distinct(), "mid", "left_semi")
+        frontier = firsts.join(carried.select("mid"), "mid", "left_anti").unionByName(carried).checkpoint()
     writes = frontier
     rounds = 0
     while True:
         # Only rows after the last write whose time reaches its expiry can ever
         # write again (a later write is at least that late), so the working set
         # shrinks to these candidates every round.
+        after = F.col("w_ord").isNull() | (F.col(_ORD) > F.col("w_ord"))
         pos = pos.join(frontier.select("mid", "w_ord", "w_ts"), "mid").where(
-            (F.col(_ORD) > F.col("w_ord")) & (F.col("ts") >= F.col("w_ts") + F.lit(ttl_ms))
+            after & (F.col("ts") >= F.col("w_ts") + F.lit(ttl_ms))
         ).select("mid", _ORD, "ts", "day", "is_new_in").checkpoint()
         frontier = as_writes(pos.groupBy("mid").agg(pick.alias("_w"))).checkpoint()
         rounds += 1
@@ -101,13 +114,23 @@ def repair_new_flags_ttl(valid: DataFrame, ttl_ms: int) -> DataFrame:
         writes = writes.unionByName(frontier)
     log.info("state writes found in %d rounds", rounds)
     spans = writes.select(
-        F.col("mid").alias("_s_mid"), "w_ord", "w_ts", "state_day",
-        F.lead("w_ord").over(Window.partitionBy("mid").orderBy("w_ord")).alias("next_ord"))
-    cond = ((F.col("mid") == F.col("_s_mid")) & (F.col(_ORD) >= F.col("w_ord"))
+        F.col("mid").alias("_s_mid"), "w_ord", F.col("w_ts").alias("written_ts"), "state_day",
+        F.lead("w_ord").over(Window.partitionBy("mid").orderBy(F.col("w_ord").asc_nulls_first())
+                             ).alias("next_ord"))
+    cond = ((F.col("mid") == F.col("_s_mid"))
+            & (F.col("w_ord").isNull() | (F.col(_ORD) >= F.col("w_ord")))
             & (F.col("next_ord").isNull() | (F.col(_ORD) < F.col("next_ord"))))
     j = rows.join(spans, cond).drop("_s_mid")
-    is_write = F.col(_ORD) == F.col("w_ord")
+    is_write = F.coalesce(F.col(_ORD) == F.col("w_ord"), F.lit(False))
     fixed = F.when(F.col("is_new_in") == "1",
                    F.when(is_write | (F.col("state_day") == F.col("day")), "1").otherwise("0")
                    ).otherwise(F.col("is_new_in"))
-    return j.withColumn("is_new_out", fixed).drop(_ORD, "w_ord", "w_ts", "next_ord")
+    return j.withColumn("is_new_out", fixed).drop(_ORD, "w_ord", "next_ord")
+
+
+def final_states(repaired: DataFrame) -> DataFrame:
+    """The state each device holds after its last row: ``(mid, state_day, written_ts)``."""
+    last = _with_order(repaired).groupBy("mid").agg(
+        F.max_by(F.struct("state_day", "written_ts"), F.col(_ORD)).alias("_s"))
+    return last.select("mid", F.col("_s.state_day").alias("state_day"),
+                       F.col("_s.written_ts").alias("written_ts"))

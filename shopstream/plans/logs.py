@@ -46,7 +46,11 @@ def device_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_logs(parsed: DataFrame, first_days: DataFrame | None = None) -> DataFrame:
     """Dirty rows plus the routed rows of corrected records:
     ``(route, mid, ts, is_new, value)``."""
-    fixed = repair_new_flags(valid_logs(parsed), first_days)
+    return route_repaired(parsed, repair_new_flags(valid_logs(parsed), first_days))
+
+
+def route_repaired(parsed: DataFrame, fixed: DataFrame) -> DataFrame:
+    """Route valid rows whose flags are already repaired (``is_new_out``), plus dirty rows."""
     reset = (F.col("is_new_in") == "1") & (F.col("is_new_out") == "0")
     recs = fixed.select("mid", "ts", F.col("is_new_out").alias("is_new"), "rec",
                         corrected_common(F.col("rec.common"), reset).alias("common_out"))

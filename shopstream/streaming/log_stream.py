@@ -7,7 +7,9 @@ the flags and writes every route under ``route=<r>/batch_id=<n>``.  Both writes
 replace the batch's own partitions, so replaying a batch after a restart emits
 nothing twice.  There is no watermark: no log is dropped for arriving late.
 
-State grows with the number of devices, not with rows, and the first row per
+With ``ttl_ms`` the remembered day expires in event time and each batch stores
+the (day, written time) state of the devices it saw.  State grows with the
+number of devices, not with rows, and the first row per
 device comes from a partially combined ``min_by``, so a busy device does not
 gather in one task.
 """
@@ -18,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopstream.operators.visitor import first_visits
-from shopstream.plans.logs import split_logs
+from shopstream.operators.latest import latest_by
+from shopstream.operators.visitor import final_states, first_visits, repair_new_flags_ttl
+from shopstream.plans.logs import route_repaired, split_logs
 from shopstream.session import ensure_checkpoint_dir, new_run_dir, use_job_settings
 from shopstream.sinks.files import write_partitioned
 from shopstream.sources.app_logs import parse_logs, valid_logs
@@ -35,11 +38,15 @@ ROUTED_SCHEMA = T.StructType([T.StructField("mid", T.StringType()), T.StructFiel
                               T.StructField("route", T.StringType()), T.StructField("batch_id", T.LongType())])
 
 
-def process_log_batch(batch: DataFrame, batch_id: int, out_dir: str, state_dir: str) -> None:
+def process_log_batch(batch: DataFrame, batch_id: int, out_dir: str, state_dir: str,
+                      ttl_ms: int | None = None) -> None:
     spark = batch.sparkSession
     use_job_settings(spark)
     parsed = parse_logs(spread_small_input(batch)).persist()
     try:
+        if ttl_ms is not None:
+            _process_expiring(spark, parsed, batch_id, out_dir, state_dir, ttl_ms)
+            return
         seen = first_visits(valid_logs(parsed)).select("mid", "first_day")
         if path_exists(spark, state_dir):
             known = (spark.read.schema(STATE_SCHEMA).parquet(state_dir)
@@ -56,15 +63,40 @@ def process_log_batch(batch: DataFrame, batch_id: int, out_dir: str, state_dir:
         parsed.unpersist()
 
 
+EXPIRING_STATE_SCHEMA = T.StructType([T.StructField("mid", T.StringType()),
+                                      T.StructField("state_day", T.DateType()),
+                                      T.StructField("written_ts", T.LongType()),
+                                      T.StructField("batch_id", T.LongType())])
+
+
+def _process_expiring(spark: SparkSession, parsed: DataFrame, batch_id: int, out_dir: str, state_dir: str,
+                      ttl_ms: int) -> None:
+    """Flag repair with a first-visit memory that expires ``ttl_ms`` after it was written.
+
+    Each batch stores the state of the devices it saw under ``batch_id=<n>``; the
+    state a device carries in is its entry from the latest earlier batch.
+    """
+    known = None
+    if path_exists(spark, state_dir):
+        stored = spark.read.schema(EXPIRING_STATE_SCHEMA).parquet(state_dir).where(F.col("batch_id") < batch_id)
+        known = latest_by(stored, ["mid"], "batch_id", ["state_day", "written_ts"])
+    fixed = repair_new_flags_ttl(valid_logs(parsed), ttl_ms, known).checkpoint()
+    states = final_states(fixed).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    write_partitioned(states, state_dir, ["batch_id"])
+    routed = route_repaired(parsed, fixed).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    write_partitioned(routed, out_dir, ["route", "batch_id"])
+
+
 def start_app_log_split_stream(spark: SparkSession, feed_path: str, out_dir: str, state_dir: str,
                                checkpoint_dir: str, max_files_per_trigger: int | None = None,
-                               available_now: bool = True):
+                               available_now: bool = True, ttl_ms: int | None = None):
+    """Start the log job.  ``ttl_ms`` (event time) makes the first-visit memory expire."""
     use_job_settings(spark)
     ensure_checkpoint_dir(spark)
     feed = file_stream(spark, feed_path, LOG_FEED_SCHEMA, max_files_per_trigger)
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
     return (feed.writeStream.option("checkpointLocation", checkpoint_dir).trigger(**trigger)
-            .foreachBatch(lambda df, n: process_log_batch(df, n, out_dir, state_dir)).start())
+            .foreachBatch(lambda df, n: process_log_batch(df, n, out_dir, state_dir, ttl_ms)).start())
 
 
 def read_routed(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -118,3 +118,24 @@ def test_expiring_state_matches_sequential_fold(spark):
         for r in fixed.collect():
             got.setdefault((r.value, r.ms), []).append((r.is_new_out, r.state_day))
         assert _sorted_values(got) == _sorted_values(want)
+
+
+def test_expiring_state_carried_between_parts_equals_one_pass(spark):
+    from shopstream.operators.visitor import final_states
+
+    rng = random.Random(9)
+    recs, arrivals = [], []
+    for i in range(300):
+        arrival = T0 + i * 600_000
+        recs.append(app_log(rng.choice(["a", "b", "hot", "hot"]), arrival - rng.choice([0, 0, 7_200_000]),
+                            rng.choice(["1", "0"])))
+        arrivals.append(arrival)
+    whole = valid_logs(parse_logs(logs(spark, recs, arrivals)))
+    one = repair_new_flags_ttl(whole, DAY).select("value", "is_new_out", "state_day")
+    first = valid_logs(parse_logs(logs(spark, recs[:150], arrivals[:150])))
+    rest = valid_logs(parse_logs(logs(spark, recs[150:], arrivals[150:])))
+    part1 = repair_new_flags_ttl(first, DAY)
+    part2 = repair_new_flags_ttl(rest, DAY, final_states(part1))
+    two = part1.select("value", "is_new_out", "state_day").unionByName(
+        part2.select("value", "is_new_out", "state_day"))
+    assert sorted(map(tuple, one.collect()), key=str) == sorted(map(tuple, two.collect()), key=str)

@@ -234,3 +234,30 @@ def test_streams_over_the_stored_feeds_equal_batch_jobs(spark, data_root):
     dims_out, _ = dim_stream.run_dim_sync_stream(spark, d)
     assert ({(r.sink_table, r.rk): r.info for r in dims_out.collect()}
             == {(r.sink_table, r.rk): r.info for r in dims.dim_sync(spark, d).collect()})
+
+
+def test_log_stream_with_expiring_memory_equals_batch(spark):
+    from shopstream.operators.visitor import repair_new_flags_ttl
+    from shopstream.plans.logs import route_repaired
+    from shopstream.sources.app_logs import valid_logs
+
+    recs, arrivals = [], []
+    for i in range(60):
+        arrivals.append(T0 + i * 3_600_000)
+        recs.append(app_log(["m", "k", "m"][i % 3], arrivals[-1] - (i % 4) * 600_000, ["1", "0", "1", None][i % 4],
+                            page={"page_id": "p"}))
+    base = tempfile.mkdtemp(prefix="log-ttl-stream-")
+    src, out = f"{base}/in", f"{base}/out"
+    os.makedirs(src)
+    for i in range(3):
+        idx = range(i * 20, (i + 1) * 20)
+        _land(src, i, pa.table({"value": pa.array([recs[j] for j in idx], pa.string()),
+                                "arrival_ts": pa.array([arrivals[j] * 1000 for j in idx],
+                                                       pa.timestamp("us", tz="UTC"))}))
+    q = start_app_log_split_stream(spark, src, f"{out}/routes", f"{out}/state", f"{out}/ckpt",
+                                   max_files_per_trigger=1, ttl_ms=DAY)
+    assert await_run(q).batches == 3
+    parsed = parse_logs(logs(spark, recs, arrivals))
+    want = route_repaired(parsed, repair_new_flags_ttl(valid_logs(parsed), DAY))
+    cols = ["route", "mid", "ts", "is_new"]
+    assert _bag(read_routed(spark, f"{out}/routes").select(*cols)) == _bag(want.select(*cols))
