@@ -23,7 +23,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     same table reuses the exchange.  Large inputs already have enough splits and
     are left alone, so no extra shuffle happens at scale.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) plan splits on the server.
+        return df
+    if splits < parallelism:
         return df.repartition(parallelism)
     return df
