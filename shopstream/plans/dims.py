@@ -46,31 +46,23 @@ def config_routing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing_periods(spark, data_dir)
 
 
-def table_actions(clean: DataFrame) -> DataFrame:
-    """Store actions implied by config changes: create for c/r, drop for d, and
-    drop then create for u."""
-    step1 = F.struct(F.lit(1).alias("step"),
-                     F.when(F.col("op") == "d", "drop").when(F.col("op") == "u", "drop")
-                      .otherwise("create").alias("action"),
-                     F.col("_drop_table").alias("_d"), F.col("_create_table").alias("_c"))
-    step2 = F.struct(F.lit(2).alias("step"), F.lit("create").alias("action"),
-                     F.col("_drop_table").alias("_d"), F.col("_create_table").alias("_c"))
-    steps = F.when(F.col("op") == "u", F.array(step1, step2)).otherwise(F.array(step1))
-    e = clean.select("msg_id", "ts_ms", "op", "_drop_table", "_create_table").select(
-        "msg_id", "ts_ms", F.explode(steps).alias("_s"))
-    return e.select("msg_id", F.col("_s.step").cast("int").alias("step"),
-                    F.col("_s.action").alias("action"),
-                    F.when(F.col("_s.action") == "drop", F.col("_s._d")).otherwise(F.col("_s._c"))
-                     .alias("table_name"), "ts_ms")
+def table_actions(changes: DataFrame) -> DataFrame:
+    """Store actions implied by parsed config changes: create ``after.sink_table``
+    for c/r, drop ``before.sink_table`` for d, and drop then create for u."""
+    old, new = F.col("before")["sink_table"], F.col("after")["sink_table"]
+    first = F.struct(F.lit(1).alias("step"),
+                     F.when(F.col("op").isin("d", "u"), "drop").otherwise("create").alias("action"),
+                     F.when(F.col("op").isin("d", "u"), old).otherwise(new).alias("table_name"))
+    second = F.struct(F.lit(2).alias("step"), F.lit("create").alias("action"), new.alias("table_name"))
+    steps = F.when(F.col("op") == "u", F.array(first, second)).otherwise(F.array(first))
+    e = changes.select("msg_id", "ts_ms", F.explode(steps).alias("_s"))
+    return e.select("msg_id", F.col("_s.step").cast("int").alias("step"), F.col("_s.action").alias("action"),
+                    F.col("_s.table_name").alias("table_name"), "ts_ms")
 
 
 def dim_table_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     use_job_settings(spark)
-    ch = read_config_changes(spark, data_dir)
-    clean = ch.select("msg_id", "op", "ts_ms",
-                      F.col("before")["sink_table"].alias("_drop_table"),
-                      F.col("after")["sink_table"].alias("_create_table"))
-    return table_actions(clean)
+    return table_actions(read_config_changes(spark, data_dir))
 
 
 def routed_changes(changes: DataFrame, periods: DataFrame) -> DataFrame:

@@ -56,9 +56,7 @@ def sync_batch(batch: DataFrame, batch_id: int, bootstrap: DataFrame, out_dir: s
                            & (F.col("reason").isNull() | (F.col("reason") == "no_table")))
         write_partitioned(cfg.select("msg_id", "op", "ts_ms", "file", "pos", "before", "after",
                                      n.alias("batch_id")), f"{out_dir}/config_log", ["batch_id"])
-        actions = table_actions(cfg.select("msg_id", "op", "ts_ms",
-                                           F.col("before")["sink_table"].alias("_drop_table"),
-                                           F.col("after")["sink_table"].alias("_create_table")))
+        actions = table_actions(cfg)
         write_partitioned(actions.withColumn("batch_id", n), f"{out_dir}/table_actions", ["batch_id"])
         data = parsed.where(F.col("feed") == FEED_DATA)
         write_partitioned(relayed_messages(data).withColumn("batch_id", n), f"{out_dir}/relay", ["batch_id"])
