@@ -23,14 +23,17 @@ def variant_type(v: Column) -> Column:
 
 
 def json_is_string(v: Column) -> Column:
+    """True when a parsed JSON value is a string."""
     return F.coalesce(variant_type(v) == F.lit("STRING"), F.lit(False))
 
 
 def json_is_integer(v: Column) -> Column:
+    """True when a parsed JSON value is an integer."""
     return F.coalesce(variant_type(v) == F.lit("BIGINT"), F.lit(False))
 
 
 def json_is_object(v: Column) -> Column:
+    """True when a parsed JSON value is an object."""
     return F.coalesce(variant_type(v).startswith("OBJECT<"), F.lit(False))
 
 
@@ -50,6 +53,7 @@ def text_to_long(text: Column) -> Column:
 
 
 def text_to_int(text: Column) -> Column:
+    """Integer held in an image cell's text as ``int``, null when absent or not integral."""
     return _try_cast(text, "int")
 
 

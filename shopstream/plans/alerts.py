@@ -35,6 +35,7 @@ def parse_alerts(raw: DataFrame) -> DataFrame:
 
 
 def alert_lines_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert lines with a fixed schema; lines that are not JSON objects are flagged corrupt."""
     return parse_alerts(read_table(spark, data_dir, "alert_lines"))
 
 
@@ -65,6 +66,7 @@ def write_day_buckets(buckets: DataFrame, path: str) -> None:
 
 
 def read_day_buckets(spark: SparkSession, path: str) -> DataFrame:
+    """Read day-bucketed alert text back as ``(bucket, line)``."""
     schema = T.StructType([T.StructField("value", T.StringType()), T.StructField("day", T.StringType())])
     return spark.read.schema(schema).text(path).select(F.col("day").alias("bucket"),
                                                        F.col("value").alias("line"))
@@ -72,6 +74,7 @@ def read_day_buckets(spark: SparkSession, path: str) -> DataFrame:
 
 def alert_day_buckets(spark: SparkSession, data_dir: str, field: str = "block_timestamp",
                       out_dir: str | None = None) -> DataFrame:
+    """Write alert lines into day folders chosen from a seconds-or-milliseconds time field."""
     use_job_settings(spark)
     b = day_buckets(read_table(spark, data_dir, "alert_lines"), field)
     write_day_buckets(b, out_dir or new_run_dir(spark, "alert_day_buckets"))
@@ -87,6 +90,7 @@ def alert_event_times(raw: DataFrame) -> DataFrame:
 
 
 def alert_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event time of each parsable alert line, for watermarking downstream streams."""
     return alert_event_times(read_table(spark, data_dir, "alert_lines"))
 
 
@@ -104,6 +108,7 @@ def pool_event_times(pools: DataFrame) -> DataFrame:
 
 
 def pool_window_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event time and window count of each liquidity batch, for watermarking."""
     return pool_event_times(read_table(spark, data_dir, "pool_windows"))
 
 

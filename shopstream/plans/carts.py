@@ -54,6 +54,7 @@ def cart_changes(parsed: DataFrame) -> DataFrame:
 
 
 def cart_change_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed creates and updates of cart lines, the input of the cart table."""
     use_job_settings(spark)
     rows = cart_changes(read_changes(spark, data_dir))
     return rows.select("msg_id", *[c for c in CART_COLUMNS])
@@ -78,6 +79,7 @@ def cart_rows(state: DataFrame) -> DataFrame:
 
 
 def build_cart_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged cart table computed from the feed, without storing it."""
     return cart_rows(merge_cart_changes(cart_changes(read_changes(spark, data_dir))))
 
 
@@ -163,6 +165,7 @@ def merge_changelog(changes: DataFrame, cutoff) -> DataFrame:
 
 
 def cart_changelog(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CHANGELOG_CUTOFF) -> DataFrame:
+    """Insert and update-pair rows caused by merging the changes that arrived after the cut-off."""
     use_job_settings(spark)
     return merge_changelog(cart_changes(read_changes(spark, data_dir)), cutoff)
 

@@ -59,6 +59,7 @@ def comment_rows(parsed: DataFrame, dic_names: DataFrame | None) -> DataFrame:
 
 
 def comment_flat_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat comment rows with rating names, the left side of the review fact."""
     use_job_settings(spark)
     rows = comment_rows(read_changes(spark, data_dir), dictionary_names(spark, data_dir))
     return rows.select("msg_id", *FLAT_COMMENT_COLUMNS)
@@ -97,6 +98,7 @@ def review_fact(comments: DataFrame, orders: DataFrame, window_ms: int = ORDER_W
 
 def build_comment_fact(parsed: DataFrame, dic_names: DataFrame | None,
                        watermark: str | None = None) -> DataFrame:
+    """Review fact from a parsed feed and a dictionary lookup table."""
     return review_fact(comment_rows(parsed, dic_names), order_versions(parsed), watermark=watermark)
 
 
@@ -189,6 +191,7 @@ def comment_daily_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def comment_text_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict (empty, blank, not_allowed, valid) of every review text."""
     use_job_settings(spark)
     rows = comment_rows(read_changes(spark, data_dir), None)
     return rows.select("msg_id", text_verdict(F.col("commentTxt")).alias("verdict"))

@@ -25,11 +25,13 @@ def config_bootstrap_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def config_change_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each config change reduced to its op and the image that matters."""
     use_job_settings(spark)
     return clean_config_changes(read_config_changes(spark, data_dir))
 
 
 def routing_periods(spark: SparkSession, data_dir: str, as_of_ms: int | None = None) -> DataFrame:
+    """Validity periods of the routing configuration, optionally only from changes up to a moment."""
     changes = read_config_changes(spark, data_dir)
     if as_of_ms is not None:
         changes = changes.where(F.col("ts_ms") <= as_of_ms)
@@ -37,11 +39,13 @@ def routing_periods(spark: SparkSession, data_dir: str, as_of_ms: int | None = N
 
 
 def config_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routing configuration in force after all changes."""
     use_job_settings(spark)
     return latest_config(routing_periods(spark, data_dir))
 
 
 def config_routing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity periods of every routing entry, to explain which changes each dimension got."""
     use_job_settings(spark)
     return routing_periods(spark, data_dir)
 
@@ -61,6 +65,7 @@ def table_actions(changes: DataFrame) -> DataFrame:
 
 
 def dim_table_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create and drop actions that config changes imply for the dimension store."""
     use_job_settings(spark)
     return table_actions(read_config_changes(spark, data_dir))
 
@@ -90,6 +95,7 @@ def routed_feed(spark: SparkSession, data_dir: str, as_of_ms: int | None = None)
 
 
 def dim_routed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data changes routed by the configuration in force at their event time."""
     use_job_settings(spark)
     return routed_feed(spark, data_dir).select(*ROUTED_COLUMNS)
 
@@ -102,6 +108,7 @@ def dimension_cells(routed: DataFrame) -> DataFrame:
 
 
 def dim_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row-key cells of routed non-delete changes, as the dimension store receives them."""
     use_job_settings(spark)
     cells = dimension_cells(routed_feed(spark, data_dir))
     return cells.select("msg_id", "column", "sink_table", "rk", "value", "ts_ms")
@@ -134,12 +141,14 @@ def without_deleted(dims: DataFrame, routed: DataFrame) -> DataFrame:
 
 
 def dim_apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dimension rows without keys whose latest routed change is a delete."""
     use_job_settings(spark)
     routed = routed_feed(spark, data_dir)
     return without_deleted(dimension_rows(dimension_cells(routed)), routed)
 
 
 def dim_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per maintained dimension table."""
     use_job_settings(spark)
     return dim_sync(spark, data_dir).groupBy("sink_table").agg(
         F.count_distinct("rk").alias("row_count"))
@@ -159,6 +168,7 @@ DICTIONARY_TABLE = "dim_base_dic"
 
 
 def flatten_dictionary(dic: DataFrame) -> DataFrame:
+    """The dictionary with its ``info`` family flattened into columns."""
     return dic.select("rk", F.col("info.dic_name").alias("dic_name"),
                       F.col("info.parent_code").alias("parent_code"))
 

@@ -22,6 +22,7 @@ def log_dirty_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visitor_flag_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid log with its new-visitor flag corrected and the remembered first day."""
     use_job_settings(spark)
     fixed = repair_new_flags(valid_logs(read_logs(spark, data_dir)))
     return fixed.select("mid", "ts", "arrival_ts", "is_new_in", "is_new_out", "first_day")
@@ -33,12 +34,14 @@ DEFAULT_VISITOR_TTL_MS = 86_400_000
 
 def visitor_flag_repair_ttl(spark: SparkSession, data_dir: str,
                             ttl_ms: int = DEFAULT_VISITOR_TTL_MS) -> DataFrame:
+    """Flag correction with a first-visit memory that expires ``ttl_ms`` after it was written."""
     use_job_settings(spark)
     fixed = repair_new_flags_ttl(valid_logs(read_logs(spark, data_dir)), ttl_ms)
     return fixed.select("mid", "ts", "arrival_ts", "is_new_in", "is_new_out", "state_day")
 
 
 def device_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remembered first-visit day, first row and row count of every device."""
     use_job_settings(spark)
     return first_visits(valid_logs(read_logs(spark, data_dir)))
 
@@ -62,6 +65,7 @@ def route_repaired(parsed: DataFrame, fixed: DataFrame) -> DataFrame:
 
 
 def app_log_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dirty, error, start, display, action and page rows of the cleaned, corrected logs."""
     use_job_settings(spark)
     return split_logs(read_logs(spark, data_dir))
 
@@ -118,6 +122,7 @@ LATE_LOG_MS = 60_000
 
 
 def log_late_arrivals(spark: SparkSession, data_dir: str, late_ms: int = LATE_LOG_MS) -> DataFrame:
+    """Per day: valid logs, those reaching the broker late or early, and the worst lag."""
     use_job_settings(spark)
     v = valid_logs(read_logs(spark, data_dir))
     lag = (epoch_millis(F.col("arrival_ts")) - F.col("ts")).alias("lag")

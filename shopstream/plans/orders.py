@@ -33,6 +33,7 @@ def order_rows(parsed: DataFrame) -> DataFrame:
 
 
 def order_flat_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed row per order change, deletes keeping their last image."""
     use_job_settings(spark)
     return order_rows(read_changes(spark, data_dir)).drop("seq")
 
@@ -49,6 +50,7 @@ def order_mirror(orders: DataFrame) -> DataFrame:
 
 
 def order_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mirror of orders: the latest image of each order, deleted orders removed."""
     use_job_settings(spark)
     return order_mirror(order_rows(read_changes(spark, data_dir)))
 

@@ -63,4 +63,5 @@ def int_field(obj: str, field: str) -> str:
 
 
 def text_field(obj: str, field: str) -> str:
+    """Text of a JSON field, strings unquoted."""
     return f"json_extract_string({obj}, '$.{field}')"

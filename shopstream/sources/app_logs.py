@@ -58,14 +58,17 @@ def parse_logs(raw: DataFrame, tz: str = SHOP_ZONE) -> DataFrame:
 
 
 def valid_logs(parsed: DataFrame) -> DataFrame:
+    """Logs that passed every validity test."""
     return parsed.where(F.col("reason").isNull())
 
 
 def read_raw_logs(spark: SparkSession, data_dir: str, table: str = "app_logs") -> DataFrame:
+    """The stored app logs as ``(value, arrival_ts)``, spread over cores when small."""
     return spread_small_input(read_table(spark, data_dir, table).select("value", "arrival_ts"))
 
 
 def read_logs(spark: SparkSession, data_dir: str, table: str = "app_logs") -> DataFrame:
+    """The stored app logs parsed and validated."""
     return parse_logs(read_raw_logs(spark, data_dir, table))
 
 

@@ -29,4 +29,5 @@ def drop_catalog_entry(spark: SparkSession, name: str) -> None:
 
 
 def catalog_tables(spark: SparkSession) -> list[str]:
+    """Names of the tables in the current catalog database."""
     return [t.name for t in spark.catalog.listTables()]

@@ -91,6 +91,7 @@ def parse_changes(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def valid_changes(parsed: DataFrame) -> DataFrame:
+    """Changes that passed every validity test."""
     return parsed.where(F.col("reason").isNull())
 
 
@@ -105,6 +106,7 @@ def quarantined(parsed: DataFrame) -> DataFrame:
 
 
 def read_raw_changes(spark: SparkSession, data_dir: str, table: str = "db_changes") -> DataFrame:
+    """The stored feed as ``(msg_id, arrival_ts, value)``, spread over cores when small."""
     return spread_small_input(read_table(spark, data_dir, table).select("msg_id", "arrival_ts", "value"))
 
 

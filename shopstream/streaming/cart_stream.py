@@ -28,6 +28,7 @@ from shopstream.streaming.runner import FEED_SCHEMA, StreamRun, await_run, file_
 
 
 def upsert_cart_batch(batch: DataFrame, batch_id: int, table_dir: str, changes_dir: str) -> None:
+    """Record one micro-batch of cart changes and merge it into the touched days."""
     spark = batch.sparkSession
     use_job_settings(spark)
     ensure_checkpoint_dir(spark)
@@ -49,6 +50,7 @@ def upsert_cart_batch(batch: DataFrame, batch_id: int, table_dir: str, changes_d
 def start_cart_table_stream(spark: SparkSession, feed_path: str, table_dir: str, changes_dir: str,
                             checkpoint_dir: str, max_files_per_trigger: int | None = None,
                             available_now: bool = True):
+    """Start the cart table stream from a landed feed folder."""
     use_job_settings(spark)
     feed = file_stream(spark, feed_path, FEED_SCHEMA, max_files_per_trigger)
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
@@ -58,6 +60,7 @@ def start_cart_table_stream(spark: SparkSession, feed_path: str, table_dir: str,
 
 def run_cart_table_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None
                           ) -> tuple[DataFrame, StreamRun]:
+    """Run the cart stream over a data folder to completion; returns the table and progress."""
     out = out_dir or new_run_dir(spark, "cart_table_stream")
     q = start_cart_table_stream(spark, table_path(data_dir, "db_changes"), f"{out}/table",
                                 f"{out}/changes", f"{out}/checkpoint")
@@ -66,4 +69,5 @@ def run_cart_table_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def cart_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored cart table after streaming the whole feed."""
     return run_cart_table_stream(spark, data_dir)[0]

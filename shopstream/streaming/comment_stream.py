@@ -53,6 +53,7 @@ def read_fact_output(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def run_comment_fact_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                             delay: str = CHANGE_DELAY) -> tuple[DataFrame, StreamRun]:
+    """Run the streaming fact over a data folder; returns the written rows and progress."""
     out = out_dir or new_run_dir(spark, "comment_fact_stream")
     q_fact, q_bad = start_comment_fact_stream(
         spark, table_path(data_dir, "db_changes"), dictionary_names(spark, data_dir),

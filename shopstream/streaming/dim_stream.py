@@ -46,6 +46,7 @@ CELL_SCHEMA = T.StructType([
 
 
 def sync_batch(batch: DataFrame, batch_id: int, bootstrap: DataFrame, out_dir: str) -> None:
+    """Apply one micro-batch: config first, then relay, table actions and cell merges."""
     spark = batch.sparkSession
     use_job_settings(spark)
     parsed = parse_changes(spread_small_input(batch), keep=("feed",))
@@ -88,6 +89,7 @@ def read_dimensions(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_dim_sync_stream(spark: SparkSession, data_dir: str, out_dir: str, checkpoint_dir: str,
                           max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Start the dimension sync over the data and config feeds of a data folder."""
     use_job_settings(spark)
     ensure_checkpoint_dir(spark)
     data = file_stream(spark, table_path(data_dir, "db_changes"), FEED_SCHEMA, max_files_per_trigger)
@@ -101,6 +103,7 @@ def start_dim_sync_stream(spark: SparkSession, data_dir: str, out_dir: str, chec
 
 def run_dim_sync_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None
                         ) -> tuple[DataFrame, StreamRun]:
+    """Run the dimension stream to completion; returns the dimensions and progress."""
     out = out_dir or new_run_dir(spark, "dim_sync_stream")
     q = start_dim_sync_stream(spark, data_dir, f"{out}/store", f"{out}/checkpoint")
     run = await_run(q)
@@ -108,4 +111,5 @@ def run_dim_sync_stream(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def dim_sync_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dimension tables after streaming both feeds."""
     return run_dim_sync_stream(spark, data_dir)[0]

@@ -40,6 +40,7 @@ ROUTED_SCHEMA = T.StructType([T.StructField("mid", T.StringType()), T.StructFiel
 
 def process_log_batch(batch: DataFrame, batch_id: int, out_dir: str, state_dir: str,
                       ttl_ms: int | None = None) -> None:
+    """Repair and route one micro-batch of logs, keeping device state in a table."""
     spark = batch.sparkSession
     use_job_settings(spark)
     parsed = parse_logs(spread_small_input(batch)).persist()
@@ -100,11 +101,13 @@ def start_app_log_split_stream(spark: SparkSession, feed_path: str, out_dir: str
 
 
 def read_routed(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Routed log rows written by the stream."""
     return spark.read.schema(ROUTED_SCHEMA).parquet(out_dir).select("route", "mid", "ts", "is_new", "value")
 
 
 def run_app_log_split_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None
                              ) -> tuple[DataFrame, StreamRun]:
+    """Run the log stream over a data folder; returns the routed rows and progress."""
     out = out_dir or new_run_dir(spark, "app_log_split_stream")
     q = start_app_log_split_stream(spark, table_path(data_dir, "app_logs"), f"{out}/routes",
                                    f"{out}/state", f"{out}/checkpoint")
@@ -113,4 +116,5 @@ def run_app_log_split_stream(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def app_log_split_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routed log rows after streaming the whole log table."""
     return run_app_log_split_stream(spark, data_dir)[0]
