@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopstream.plans.comments import FACT_COLUMNS, build_comment_fact, dictionary_names
+from shopstream.functions.keys import row_key
+from shopstream.operators.lookup import broadcast_if_small
+from shopstream.plans.comments import (FACT_COLUMNS, build_comment_fact, comment_rows, dictionary_names,
+                                       order_versions, review_fact)
 from shopstream.session import new_run_dir, use_job_settings
+from shopstream.sinks.files import write_partitioned
 from shopstream.sources.change_feed import parse_changes, quarantined
-from shopstream.sources.tables import table_path
+from shopstream.sources.tables import read_table, table_path
 from shopstream.streaming.runner import FEED_SCHEMA, StreamRun, await_run, file_stream
 
 # Tolerated disorder of change events.
@@ -66,3 +70,38 @@ def run_comment_fact_stream(spark: SparkSession, data_dir: str, out_dir: str | N
 def comment_fact_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming fact over the whole feed and return the rows it wrote."""
     return run_comment_fact_stream(spark, data_dir)[0]
+
+
+def name_batch(batch: DataFrame, batch_id: int, dictionary_path: str, out_dir: str) -> None:
+    """Add rating names from the dictionary as it stands now, then write the batch's
+    fact rows as JSON text under ``batch_id=<n>`` (a replay rewrites the same folder)."""
+    spark = batch.sparkSession
+    dic = broadcast_if_small(spark.read.parquet(dictionary_path).select(
+        "rk", F.col("info.dic_name").alias("dic_name")))
+    keyed = batch.drop("dic_name").withColumn("_rk", row_key(F.col("appraise")))
+    named = keyed.join(dic, keyed["_rk"] == dic["rk"], "left").select(*FACT_COLUMNS)
+    text = named.select(F.to_json(F.struct(*FACT_COLUMNS)).alias("value"), F.lit(batch_id).alias("batch_id"))
+    write_partitioned(text, f"{out_dir}/fact", ["batch_id"])
+
+
+def start_comment_fact_stream_fresh_names(spark: SparkSession, feed_path: str, dictionary_path: str,
+                                          out_dir: str, checkpoint_dir: str, delay: str = CHANGE_DELAY,
+                                          max_files_per_trigger: int | None = None,
+                                          available_now: bool = True):
+    """The streaming fact for a dictionary that changes while the stream runs.
+
+    The interval join runs in the stream; each micro-batch then re-reads the
+    dictionary, so a name added or changed later applies from the next batch on.
+    """
+    use_job_settings(spark)
+    parsed = parse_changes(file_stream(spark, feed_path, FEED_SCHEMA, max_files_per_trigger))
+    fact = review_fact(comment_rows(parsed, None), order_versions(parsed), watermark=delay)
+    trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
+    return (fact.writeStream.option("checkpointLocation", checkpoint_dir).trigger(**trigger)
+            .foreachBatch(lambda df, n: name_batch(df, n, dictionary_path, out_dir)).start())
+
+
+def read_fact_batches(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Fact rows written per micro-batch, parsed back to typed columns."""
+    txt = spark.read.schema("value string, batch_id long").parquet(f"{out_dir}/fact")
+    return txt.select(F.from_json("value", FACT_SCHEMA).alias("r")).select("r.*")

@@ -261,3 +261,31 @@ def test_log_stream_with_expiring_memory_equals_batch(spark):
     want = route_repaired(parsed, repair_new_flags_ttl(valid_logs(parsed), DAY))
     cols = ["route", "mid", "ts", "is_new"]
     assert _bag(read_routed(spark, f"{out}/routes").select(*cols)) == _bag(want.select(*cols))
+
+
+def test_fact_stream_sees_dictionary_changes_between_batches(spark):
+    from shopstream.streaming.comment_stream import read_fact_batches, start_comment_fact_stream_fresh_names
+
+    s = 1000
+    rows1 = [change(1, "order_info", "c", {"id": 7}, ts_ms=10 * s),
+             change(2, "comment_info", "c", {"id": 1, "order_id": 7, "appraise": "1201"}, ts_ms=20 * s)]
+    rows2 = [change(3, "comment_info", "c", {"id": 2, "order_id": 7, "appraise": "1201"}, ts_ms=30 * s)]
+    base = tempfile.mkdtemp(prefix="fresh-dic-")
+    src, dic = f"{base}/in", f"{base}/dic"
+    os.makedirs(src)
+    schema = "rk string, info struct<dic_name:string,parent_code:string>"
+    spark.createDataFrame([("7501e5d4da87ac39d782741cd794002d", ("old", "12"))], schema).write.parquet(dic)
+    _land(src, 0, _feed_table([(1, 1, rows1[0]), (2, 2, rows1[1])]))
+
+    def run():
+        q = start_comment_fact_stream_fresh_names(spark, src, dic, f"{base}/out", f"{base}/ckpt",
+                                                  max_files_per_trigger=1)
+        return await_run(q)
+
+    run()
+    spark.createDataFrame([("7501e5d4da87ac39d782741cd794002d", ("new", "12"))], schema).write.mode(
+        "overwrite").parquet(dic)
+    _land(src, 1, _feed_table([(3, 3, rows2[0])]))
+    run()
+    got = sorted((r.id, r.dic_name) for r in read_fact_batches(spark, f"{base}/out").collect())
+    assert got == [(1, "old"), (2, "new")]
