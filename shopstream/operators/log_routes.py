@@ -37,8 +37,12 @@ def _row(route: str, value: Column) -> Column:
     return F.struct(F.lit(route).alias("route"), value.alias("value"))
 
 
-def route_records(df: DataFrame, rec: str = "rec", common: str = "common_out") -> DataFrame:
-    """Explode each record into ``(route, value)`` rows; other columns are kept."""
+def route_records(df: DataFrame, rec: str = "rec", common: str = "common_out",
+                  dirty: Column | None = None, raw: str | None = None) -> DataFrame:
+    """Explode each record into ``(route, value)`` rows; other columns are kept.
+
+    Rows where ``dirty`` holds give one ``dirty`` row carrying the text in ``raw``.
+    """
     r = F.col(rec)
     c = F.col(common)
     whole = F.to_json(F.struct(c.alias("common"), r["start"].alias("start"), r["page"].alias("page"),
@@ -58,5 +62,7 @@ def route_records(df: DataFrame, rec: str = "rec", common: str = "common_out") -
                                          x.alias("action"), r["ts"].alias("ts")))))
     rest = F.when(_present(r["start"]), F.array(_row(ROUTE_START, no_err))).otherwise(
         F.concat(displays, actions, F.array(_row(ROUTE_PAGE, page_only))))
-    return df.withColumn("_routes", F.concat(err_rows, rest)).select(
-        "*", F.inline("_routes")).drop("_routes")
+    routes = F.concat(err_rows, rest)
+    if dirty is not None:
+        routes = F.when(dirty, F.array(_row(ROUTE_DIRTY, F.col(raw)))).otherwise(routes)
+    return df.withColumn("_routes", routes).select("*", F.inline("_routes")).drop("_routes")

@@ -48,8 +48,27 @@ def device_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_logs(parsed: DataFrame, first_days: DataFrame | None = None) -> DataFrame:
     """Dirty rows plus the routed rows of corrected records:
-    ``(route, mid, ts, is_new, value)``."""
-    return route_repaired(parsed, repair_new_flags(valid_logs(parsed), first_days))
+    ``(route, mid, ts, is_new, value)``.
+
+    All rows pass through one left join with the first-visit days.  Dirty rows
+    carry a key spread by a hash of their text and a condition that never
+    matches, so they neither gather in one task nor need a separate pass.
+    """
+    firsts = first_days if first_days is not None else first_visits(valid_logs(parsed)).select("mid", "first_day")
+    f = firsts.select(F.col("mid").alias("_f_mid"), "first_day")
+    valid = F.col("reason").isNull()
+    spread = F.concat(F.lit("dirty:"), F.xxhash64("value", "arrival_ts").cast("string"))
+    rows = parsed.withColumn("_key", F.when(valid, F.col("mid")).otherwise(spread))
+    j = rows.join(f, (rows["_key"] == f["_f_mid"]) & rows["reason"].isNull(), "left")
+    fixed = F.when(F.col("is_new_in") == "1",
+                   F.when(F.col("day") == F.col("first_day"), "1").otherwise("0")).otherwise(F.col("is_new_in"))
+    reset = (F.col("is_new_in") == "1") & (fixed == "0")
+    recs = j.select(F.col("reason").isNotNull().alias("_dirty"), F.col("value").alias("_raw"),
+                    F.when(valid, F.col("mid")).alias("mid"), F.when(valid, F.col("ts")).alias("ts"),
+                    F.when(valid, fixed).alias("is_new"), "rec",
+                    corrected_common(F.col("rec.common"), reset).alias("common_out"))
+    routed = route_records(recs, dirty=F.col("_dirty"), raw="_raw")
+    return routed.select("route", "mid", "ts", "is_new", "value")
 
 
 def route_repaired(parsed: DataFrame, fixed: DataFrame) -> DataFrame:
