@@ -74,3 +74,11 @@ def test_stream_merge_reads_only_touched_days(spark, sf001, tmp_path):
     stored = spark.read.schema(CART_STATE_SCHEMA).option("basePath", path).parquet(path)
     merged = merge_cart_changes(batch, stored.join(batch.select("ds").distinct(), "ds", "left_semi"))
     assert "dynamicpruningexpression(ds" in _plan(merged)
+
+
+@pytest.mark.parametrize("job", [carts.build_cart_table, dims.dim_sync, logs.device_first_seen,
+                                 orders.order_latest_state, users.user_latest_labels, feed.change_feed_dedup],
+                         ids=lambda j: j.__name__)
+def test_keyed_merges_combine_before_the_shuffle(spark, sf001, job):
+    plan = _plan(job(spark, sf001))
+    assert "partial_max_by" in plan or "partial_min_by" in plan
