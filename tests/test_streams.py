@@ -289,3 +289,64 @@ def test_fact_stream_sees_dictionary_changes_between_batches(spark):
     run()
     got = sorted((r.id, r.dic_name) for r in read_fact_batches(spark, f"{base}/out").collect())
     assert got == [(1, "old"), (2, "new")]
+
+
+def _in_order_feed():
+    """Comments, orders, users and measures arriving in event-time order (made-up values)."""
+    values, t = [], T0
+    for i in range(1, 31):
+        t += 7_000
+        oid = 100 + i // 8
+        kind = i % 4
+        if kind == 0:
+            values.append(change(len(values) + 1, "order_info", "u", {"id": oid, "order_status": "1002"},
+                                 {"id": oid}, ts_ms=t))
+        elif kind == 1:
+            values.append(change(len(values) + 1, "comment_info", "c",
+                                 {"id": i, "order_id": oid, "appraise": "1201", "comment_txt": f"t{i}"}, ts_ms=t))
+        elif kind == 2:
+            values.append(change(len(values) + 1, "user_info", "u",
+                                 {"id": 5 + i % 3, "name": "n", "birthday": 9000 + i, "gender": None},
+                                 {"id": 5 + i % 3}, ts_ms=t))
+        else:
+            values.append(change(len(values) + 1, "user_info_sup_msg", "c",
+                                 {"uid": 5 + i % 3, "height": "170", "unit_height": "cm"}, ts_ms=t))
+    return values
+
+
+def test_fact_and_label_streams_resume_after_a_stop(spark):
+    from shopstream.plans import comments, users
+    from shopstream.streaming.comment_stream import read_fact_output, start_comment_fact_stream
+    from shopstream.streaming.user_stream import start_user_labels_stream
+
+    values = _in_order_feed()
+    rows = [(i + 1, i + 1, v) for i, v in enumerate(values)]
+    base = tempfile.mkdtemp(prefix="resume-")
+    src = f"{base}/in"
+    os.makedirs(src)
+    dic = spark.createDataFrame([("7501e5d4da87ac39d782741cd794002d", "好评")], "rk string, dic_name string")
+
+    def run():
+        q_fact, q_bad = start_comment_fact_stream(spark, src, dic, f"{base}/fact", f"{base}/ckpt_fact",
+                                                  max_files_per_trigger=1)
+        await_run(q_fact)
+        await_run(q_bad)
+        await_run(start_user_labels_stream(spark, src, f"{base}/labels", f"{base}/ckpt_labels",
+                                           max_files_per_trigger=1))
+
+    for i in range(2):
+        _land(src, i, _feed_table(rows[i * 8:(i + 1) * 8]))
+    run()
+    for i in range(2, 4):
+        _land(src, i, _feed_table(rows[i * 8:(i + 1) * 8]))
+    run()
+    parsed = parse_changes(feed(spark, values))
+    fact_cols = ["ts_ms", "id", "order_id", "info_tm_ms", "dic_name"]
+    want = comments.build_comment_fact(parsed, dic)
+    assert want.count() > 0
+    assert _bag(read_fact_output(spark, f"{base}/fact").select(*fact_cols)) == _bag(want.select(*fact_cols))
+    label_cols = ["uid", "birthday", "height", "ts_ms"]
+    want_labels = users.label_rows(users.user_rows(parsed), users.measure_rows(parsed))
+    assert want_labels.count() > 0
+    got_labels = spark.read.parquet(f"{base}/labels")
+    assert _bag(got_labels.select(*label_cols)) == _bag(want_labels.select(*label_cols))
