@@ -11,20 +11,33 @@ from shopstream.functions.times import epoch_millis, local_date
 from shopstream.operators.log_routes import ROUTE_DIRTY, corrected_common, route_records
 from shopstream.operators.visitor import first_visits, repair_new_flags, repair_new_flags_ttl
 from shopstream.plans.sql_fragments import APP_LOG_CTE
-from shopstream.session import use_job_settings
-from shopstream.sources.app_logs import read_logs, valid_logs
+from shopstream.session import new_run_dir, use_job_settings
+from shopstream.sources.app_logs import land_app_logs, read_landed_logs, read_logs, valid_logs
 
 
-def log_dirty_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def _logs(spark: SparkSession, data_dir: str, logs: DataFrame | None) -> DataFrame:
+    """Parsed logs: ``logs`` when given (for example landed logs), else the stored raw table."""
+    return logs if logs is not None else read_logs(spark, data_dir)
+
+
+def app_log_landing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse the raw logs once, land them by local day and read the typed columns back."""
+    use_job_settings(spark)
+    path = out_dir or new_run_dir(spark, "app_log_landing")
+    land_app_logs(read_logs(spark, data_dir), path)
+    return read_landed_logs(spark, path).drop("rec")
+
+
+def log_dirty_split(spark: SparkSession, data_dir: str, logs: DataFrame | None = None) -> DataFrame:
     """Every log row with ``reason``: null when processable, else the first failing test."""
     use_job_settings(spark)
-    return read_logs(spark, data_dir).select("value", "arrival_ts", "reason")
+    return _logs(spark, data_dir, logs).select("value", "arrival_ts", "reason")
 
 
-def visitor_flag_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def visitor_flag_repair(spark: SparkSession, data_dir: str, logs: DataFrame | None = None) -> DataFrame:
     """Every valid log with its new-visitor flag corrected and the remembered first day."""
     use_job_settings(spark)
-    fixed = repair_new_flags(valid_logs(read_logs(spark, data_dir)))
+    fixed = repair_new_flags(valid_logs(_logs(spark, data_dir, logs)))
     return fixed.select("mid", "ts", "arrival_ts", "is_new_in", "is_new_out", "first_day")
 
 
@@ -32,18 +45,18 @@ def visitor_flag_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 DEFAULT_VISITOR_TTL_MS = 86_400_000
 
 
-def visitor_flag_repair_ttl(spark: SparkSession, data_dir: str,
-                            ttl_ms: int = DEFAULT_VISITOR_TTL_MS) -> DataFrame:
+def visitor_flag_repair_ttl(spark: SparkSession, data_dir: str, ttl_ms: int = DEFAULT_VISITOR_TTL_MS,
+                            logs: DataFrame | None = None) -> DataFrame:
     """Flag correction with a first-visit memory that expires ``ttl_ms`` after it was written."""
     use_job_settings(spark)
-    fixed = repair_new_flags_ttl(valid_logs(read_logs(spark, data_dir)), ttl_ms)
+    fixed = repair_new_flags_ttl(valid_logs(_logs(spark, data_dir, logs)), ttl_ms)
     return fixed.select("mid", "ts", "arrival_ts", "is_new_in", "is_new_out", "state_day")
 
 
-def device_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_first_seen(spark: SparkSession, data_dir: str, logs: DataFrame | None = None) -> DataFrame:
     """Remembered first-visit day, first row and row count of every device."""
     use_job_settings(spark)
-    return first_visits(valid_logs(read_logs(spark, data_dir)))
+    return first_visits(valid_logs(_logs(spark, data_dir, logs)))
 
 
 def split_logs(parsed: DataFrame, first_days: DataFrame | None = None) -> DataFrame:
@@ -83,16 +96,16 @@ def route_repaired(parsed: DataFrame, fixed: DataFrame) -> DataFrame:
     return dirty.unionByName(routed)
 
 
-def app_log_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def app_log_split(spark: SparkSession, data_dir: str, logs: DataFrame | None = None) -> DataFrame:
     """Dirty, error, start, display, action and page rows of the cleaned, corrected logs."""
     use_job_settings(spark)
-    return split_logs(read_logs(spark, data_dir))
+    return split_logs(_logs(spark, data_dir, logs))
 
 
-def daily_new_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_new_visitors(spark: SparkSession, data_dir: str, logs: DataFrame | None = None) -> DataFrame:
     """Distinct new devices per day before and after the flag repair, and active devices."""
     use_job_settings(spark)
-    fixed = repair_new_flags(valid_logs(read_logs(spark, data_dir)))
+    fixed = repair_new_flags(valid_logs(_logs(spark, data_dir, logs)))
     per_device = fixed.groupBy("day", "mid").agg(
         F.max((F.col("is_new_in") == "1").cast("int")).alias("_raw"),
         F.max((F.col("is_new_out") == "1").cast("int")).alias("_fixed"))
@@ -102,10 +115,10 @@ def daily_new_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("active"))
 
 
-def daily_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_active_devices(spark: SparkSession, data_dir: str, logs: DataFrame | None = None) -> DataFrame:
     """Exact distinct devices and rows per day and channel (two-level aggregation)."""
     use_job_settings(spark)
-    v = valid_logs(read_logs(spark, data_dir))
+    v = valid_logs(_logs(spark, data_dir, logs))
     per_device = v.groupBy("day", "ch", "mid").agg(F.count(F.lit(1)).alias("_rows"))
     return per_device.groupBy("day", "ch").agg(
         F.count(F.lit(1)).alias("devices"), F.sum("_rows").cast("long").alias("rows"))
@@ -115,22 +128,22 @@ def daily_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 HLL_LG_K = 14
 
 
-def daily_active_devices_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_active_devices_approx(spark: SparkSession, data_dir: str, logs: DataFrame | None = None) -> DataFrame:
     """Estimated distinct devices per day and channel from mergeable HLL sketches.
 
     Sketches of micro-batches or days can be stored and combined with
     ``hll_union_agg`` instead of recounting.
     """
     use_job_settings(spark)
-    v = valid_logs(read_logs(spark, data_dir))
+    v = valid_logs(_logs(spark, data_dir, logs))
     sk = v.groupBy("day", "ch").agg(F.hll_sketch_agg("mid", HLL_LG_K).alias("_sketch"))
     return sk.select("day", "ch", F.hll_sketch_estimate("_sketch").cast("double").alias("devices_est"))
 
 
-def log_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_route_counts(spark: SparkSession, data_dir: str, logs: DataFrame | None = None) -> DataFrame:
     """Rows and distinct devices per day and output route of the log split."""
     use_job_settings(spark)
-    routed = split_logs(read_logs(spark, data_dir))
+    routed = split_logs(_logs(spark, data_dir, logs))
     r = routed.select(local_date(F.col("ts")).alias("day"), "route", "mid")
     return r.groupBy("day", "route").agg(F.count(F.lit(1)).alias("rows"),
                                          F.count_distinct("mid").alias("devices"))
@@ -140,10 +153,11 @@ def log_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 LATE_LOG_MS = 60_000
 
 
-def log_late_arrivals(spark: SparkSession, data_dir: str, late_ms: int = LATE_LOG_MS) -> DataFrame:
+def log_late_arrivals(spark: SparkSession, data_dir: str, late_ms: int = LATE_LOG_MS,
+                      logs: DataFrame | None = None) -> DataFrame:
     """Per day: valid logs, those reaching the broker late or early, and the worst lag."""
     use_job_settings(spark)
-    v = valid_logs(read_logs(spark, data_dir))
+    v = valid_logs(_logs(spark, data_dir, logs))
     lag = (epoch_millis(F.col("arrival_ts")) - F.col("ts")).alias("lag")
     r = v.select("day", lag)
     return r.groupBy("day").agg(
@@ -153,10 +167,10 @@ def log_late_arrivals(spark: SparkSession, data_dir: str, late_ms: int = LATE_LO
         F.max("lag").alias("max_lag_ms"))
 
 
-def search_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_keyword_counts(spark: SparkSession, data_dir: str, logs: DataFrame | None = None) -> DataFrame:
     """Searches and distinct devices per keyword, ignoring case and edge white space."""
     use_job_settings(spark)
-    v = valid_logs(read_logs(spark, data_dir))
+    v = valid_logs(_logs(spark, data_dir, logs))
     page = F.col("rec.page")
     item = F.try_variant_get(page, "$.item", "variant")
     is_kw = (F.try_variant_get(page, "$.item_type", "string") == "keyword") & json_is_string(item)
@@ -167,10 +181,10 @@ def search_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                                     F.count_distinct("mid").alias("devices"))
 
 
-def error_code_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_code_daily_counts(spark: SparkSession, data_dir: str, logs: DataFrame | None = None) -> DataFrame:
     """App errors per day and error code, with devices and the longest message."""
     use_job_settings(spark)
-    v = valid_logs(read_logs(spark, data_dir))
+    v = valid_logs(_logs(spark, data_dir, logs))
     err = F.col("rec.err")
     e = v.where(json_is_object(err)).select(
         "day", json_integer(F.try_variant_get(err, "$.error_code", "variant")).alias("error_code"),
@@ -180,10 +194,10 @@ def error_code_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("_chars").cast("int").alias("max_msg_chars"))
 
 
-def top_devices_by_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+def top_devices_by_rows(spark: SparkSession, data_dir: str, n: int = 10, logs: DataFrame | None = None) -> DataFrame:
     """The ``n`` devices with most valid rows, with their share of all valid rows."""
     use_job_settings(spark)
-    counts = valid_logs(read_logs(spark, data_dir)).groupBy("mid").agg(F.count(F.lit(1)).alias("rows"))
+    counts = valid_logs(_logs(spark, data_dir, logs)).groupBy("mid").agg(F.count(F.lit(1)).alias("rows"))
     total = counts.select(F.sum("rows")).scalar()
     top = counts.orderBy(F.col("rows").desc(), F.col("mid").asc()).limit(n)
     rank = F.row_number().over(Window.orderBy(F.col("rows").desc(), F.col("mid").asc()))

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from shopstream.functions.json_text import (is_json_object, json_integer, json_is_integer,
                                             json_is_string, json_text, parse_once)
 from shopstream.functions.times import SHOP_ZONE, local_date
+from shopstream.sinks.files import write_partitioned
 from shopstream.sources.tables import read_table, spread_small_input
 
 V = T.VariantType()
@@ -76,3 +77,25 @@ def log_order():
     """Processing order of a device's logs: arrival, then event time, then text."""
     return F.struct(F.col("arrival_ts").alias("arrival_ts"), F.col("ts").alias("ts"),
                     F.col("value").alias("value"))
+
+
+LANDED_COLUMNS = ["value", "arrival_ts", "reason", "rec", "mid", "ts", "is_new_in", "ch", "day"]
+
+
+def land_app_logs(parsed: DataFrame, path: str) -> None:
+    """Write parsed logs once, partitioned by local day (rows without a time under
+    the null day), so later reports read typed columns of only the days they need
+    instead of parsing the raw text again.  Re-running replaces the same days."""
+    write_partitioned(parsed.select(*LANDED_COLUMNS), path, ["day"])
+
+
+def read_landed_logs(spark: SparkSession, path: str, days=None) -> DataFrame:
+    """Landed logs in the shape of ``parse_logs``; a day list prunes partitions.
+
+    Jobs whose rules depend on a device's first row (the flag repairs) need all
+    days, not a subset.
+    """
+    logs = spark.read.option("basePath", path).parquet(path)
+    if days is not None:
+        logs = logs.where(F.col("day").isin(*[str(d) for d in days]))
+    return logs.select(*[F.col(c).cast("date").alias(c) if c == "day" else F.col(c) for c in LANDED_COLUMNS])

@@ -58,3 +58,23 @@ def test_route_counts(spark, data_dir):
     want = {k: (n, len(devices[k])) for k, n in rows.items()}
     got = {(r.day, r.route): (r.rows, r.devices) for r in logs.log_route_counts(spark, data_dir).collect()}
     assert got == want
+
+
+def test_reports_over_landed_logs_equal_reports_over_raw_logs(spark, data_dir, tmp_path):
+    from shopstream.sources.app_logs import land_app_logs, read_landed_logs, read_logs
+
+    path = str(tmp_path / "landed")
+    land_app_logs(read_logs(spark, data_dir), path)
+    landed = read_landed_logs(spark, path)
+    for job in (logs.daily_active_devices, logs.app_log_split, logs.visitor_flag_repair_ttl,
+                logs.search_keyword_counts, logs.log_dirty_split):
+        a = collections.Counter(map(tuple, job(spark, data_dir).collect()))
+        b = collections.Counter(map(tuple, job(spark, data_dir, logs=landed).collect()))
+        assert a == b, job.__name__
+    days = ["2025-11-05", "2025-11-06"]
+    some = logs.daily_active_devices(spark, data_dir, logs=read_landed_logs(spark, path, days))
+    everything = logs.daily_active_devices(spark, data_dir)
+    assert sorted(map(tuple, some.collect()), key=str) == sorted(
+        (tuple(r) for r in everything.collect() if str(r.day) in days), key=str)
+    plan = read_landed_logs(spark, path, days)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan
