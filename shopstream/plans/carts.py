@@ -83,9 +83,31 @@ def build_cart_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return cart_rows(merge_cart_changes(cart_changes(read_changes(spark, data_dir))))
 
 
+# Cart-id hash buckets within each day, so an upsert rewrites only the buckets it touches.
+CART_BUCKETS = 32
+
+CART_STORED_SCHEMA = T.StructType(CART_STATE_SCHEMA.fields + [T.StructField("bucket", T.IntegerType())])
+
+
+def cart_bucket(cart_id):
+    return F.pmod(F.xxhash64(cart_id), F.lit(CART_BUCKETS)).cast("int")
+
+
 def store_cart_state(state: DataFrame, path: str) -> None:
-    """Write merged state partitioned by ds; only the days present are replaced."""
-    write_partitioned(state, path, ["ds"])
+    """Write merged state under ``ds=<day>/bucket=<b>``; only the (day, bucket)
+    partitions present in ``state`` are replaced."""
+    write_partitioned(state.withColumn("bucket", cart_bucket(F.col("id"))), path, ["ds", "bucket"])
+
+
+def touched_state(spark: SparkSession, path: str, changes: DataFrame) -> DataFrame:
+    """Stored state of the (day, bucket) partitions that ``changes`` touch.
+
+    The semi-join becomes dynamic partition pruning, so other partitions are
+    never read.
+    """
+    keys = changes.select("ds", cart_bucket(F.col("id")).alias("bucket")).distinct()
+    stored = read_cart_state(spark, path)
+    return stored.join(keys, ["ds", "bucket"], "left_semi").drop("bucket")
 
 
 def read_cart_table(spark: SparkSession, path: str, days: Sequence[str] | None = None) -> DataFrame:
@@ -97,8 +119,8 @@ def read_cart_table(spark: SparkSession, path: str, days: Sequence[str] | None =
 
 
 def read_cart_state(spark: SparkSession, path: str) -> DataFrame:
-    """The stored state with its per-column orders; ``ds`` stays text."""
-    return spark.read.schema(CART_STATE_SCHEMA).option("basePath", path).parquet(path)
+    """The stored state with its per-column orders and bucket; ``ds`` stays text."""
+    return spark.read.schema(CART_STORED_SCHEMA).option("basePath", path).parquet(path)
 
 
 def cart_table(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -198,18 +220,19 @@ FROM changes GROUP BY id, ds
 """
 
 
-CART_TABLE_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CART_STATE_SCHEMA.fields)
+CART_TABLE_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CART_STORED_SCHEMA.fields)
 
 
 def insert_cart_state_sql(spark: SparkSession, state: DataFrame, table: str, location: str) -> None:
     """Insert merged state through SQL: expose it as a view, create the day-partitioned
     table if absent, and overwrite only the days present in the view."""
     view = f"_{table}_batch"
-    state.createOrReplaceTempView(view)
+    state.withColumn("bucket", cart_bucket(F.col("id"))).createOrReplaceTempView(view)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({CART_TABLE_DDL}) USING parquet "
-              f"PARTITIONED BY (ds) LOCATION '{location}'")
-    cols = ", ".join([f.name for f in CART_STATE_SCHEMA.fields if f.name != "ds"] + ["ds"])
-    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (ds) SELECT {cols} FROM {view}")
+              f"PARTITIONED BY (ds, bucket) LOCATION '{location}'")
+    cols = ", ".join([f.name for f in CART_STORED_SCHEMA.fields if f.name not in ("ds", "bucket")]
+                     + ["ds", "bucket"])
+    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (ds, bucket) SELECT {cols} FROM {view}")
     spark.catalog.dropTempView(view)
 
 

@@ -3,11 +3,12 @@
 Each micro-batch (in ``foreachBatch``):
 
 1. records its cart changes under ``changes/batch_id=<n>`` for replay;
-2. reads the stored state of only the days it touches (a semi-join on ``ds``
-   lets dynamic partition pruning skip the rest);
+2. reads the stored state of only the (day, cart-id bucket) partitions it
+   touches (a semi-join that dynamic partition pruning turns into a scan of
+   just those folders);
 3. merges changes into that state with per-column change orders, so a late
    change wins only where its order is the latest;
-4. replaces exactly those day partitions.
+4. replaces exactly those partitions.
 
 The merge is idempotent, so a replayed batch, a redelivered change or a restart
 from the checkpoint leave the table unchanged.
@@ -18,8 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.plans.carts import (CART_STATE_SCHEMA, cart_changes, merge_cart_changes,
-                                    read_cart_table, store_cart_state)
+from shopstream.plans.carts import (cart_changes, merge_cart_changes, read_cart_table, store_cart_state,
+                                    touched_state)
 from shopstream.session import ensure_checkpoint_dir, new_run_dir, use_job_settings
 from shopstream.sinks.files import write_partitioned
 from shopstream.sources.change_feed import parse_changes
@@ -37,10 +38,7 @@ def upsert_cart_batch(batch: DataFrame, batch_id: int, table_dir: str, changes_d
         write_partitioned(changes.withColumn("batch_id", F.lit(batch_id)), changes_dir, ["batch_id"])
         if changes.isEmpty():
             return
-        state = None
-        if path_exists(spark, table_dir):
-            stored = spark.read.schema(CART_STATE_SCHEMA).option("basePath", table_dir).parquet(table_dir)
-            state = stored.join(changes.select("ds").distinct(), "ds", "left_semi")
+        state = touched_state(spark, table_dir, changes) if path_exists(spark, table_dir) else None
         merged = merge_cart_changes(changes, state).checkpoint()
         store_cart_state(merged, table_dir)
     finally:

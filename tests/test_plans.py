@@ -64,16 +64,15 @@ def test_parse_runs_once_per_branch(spark, sf001):
             assert "from_json" not in line
 
 
-def test_stream_merge_reads_only_touched_days(spark, sf001, tmp_path):
-    from shopstream.plans.carts import CART_STATE_SCHEMA, cart_changes, merge_cart_changes, store_cart_state
+def test_stream_merge_reads_only_touched_partitions(spark, sf001, tmp_path):
+    from shopstream.plans.carts import cart_changes, merge_cart_changes, store_cart_state, touched_state
     from shopstream.sources.change_feed import read_changes
 
     path = str(tmp_path / "cart")
     store_cart_state(merge_cart_changes(cart_changes(read_changes(spark, sf001))), path)
     batch = cart_changes(read_changes(spark, sf001)).where("msg_id < 300")
-    stored = spark.read.schema(CART_STATE_SCHEMA).option("basePath", path).parquet(path)
-    merged = merge_cart_changes(batch, stored.join(batch.select("ds").distinct(), "ds", "left_semi"))
-    assert "dynamicpruningexpression(ds" in _plan(merged)
+    plan = _plan(merge_cart_changes(batch, touched_state(spark, path, batch)))
+    assert "dynamicpruningexpression(ds" in plan and "dynamicpruningexpression(bucket" in plan
 
 
 @pytest.mark.parametrize("job", [carts.build_cart_table, dims.dim_sync, logs.device_first_seen,
