@@ -83,8 +83,9 @@ def build_cart_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return cart_rows(merge_cart_changes(cart_changes(read_changes(spark, data_dir))))
 
 
-# Cart-id hash buckets within each day, so an upsert rewrites only the buckets it touches.
-CART_BUCKETS = 32
+# Cart-id hash buckets within each day, so an upsert rewrites only the buckets it
+# touches.  Part of the stored layout: fixed for the lifetime of a table.
+CART_BUCKETS = 16
 
 CART_STORED_SCHEMA = T.StructType(CART_STATE_SCHEMA.fields + [T.StructField("bucket", T.IntegerType())])
 
