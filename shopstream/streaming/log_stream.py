@@ -1,17 +1,17 @@
 """The log cleaning and routing job as a continuous stream.
 
-Device state (the remembered first-visit day) lives in a table keyed by device
-and written per micro-batch under ``state/batch_id=<n>``.  A batch reads the
-state written by earlier batches only, adds the devices it sees first, corrects
-the flags and writes every route under ``route=<r>/batch_id=<n>``.  Both writes
-replace the batch's own partitions, so replaying a batch after a restart emits
-nothing twice.  There is no watermark: no log is dropped for arriving late.
+Device state (the remembered first-visit day) lives in a table written per
+micro-batch under ``state/bucket=<device hash>/batch_id=<n>``.  A batch reads
+only the buckets of its own devices, and only what earlier batches wrote; it
+adds the devices it sees first, corrects the flags and writes every route
+under ``route=<r>/batch_id=<n>``.  Both writes replace the batch's own
+partitions, so replaying a batch after a restart emits nothing twice.  There
+is no watermark: no log is dropped for arriving late.
 
 With ``ttl_ms`` the remembered day expires in event time and each batch stores
 the (day, written time) state of the devices it saw.  State grows with the
-number of devices, not with rows, and the first row per
-device comes from a partially combined ``min_by``, so a busy device does not
-gather in one task.
+number of devices, not with rows, and the first row per device comes from a
+partially combined ``min_by``, so a busy device does not gather in one task.
 """
 
 from __future__ import annotations
@@ -29,10 +29,30 @@ from shopstream.sources.app_logs import parse_logs, valid_logs
 from shopstream.sources.tables import spread_small_input, table_path
 from shopstream.streaming.runner import LOG_FEED_SCHEMA, StreamRun, await_run, file_stream, path_exists
 
+# Device-hash buckets of the state table; a batch reads only the buckets of its devices.
+DEVICE_BUCKETS = 64
+
 STATE_SCHEMA = T.StructType([T.StructField("mid", T.StringType()),
                              T.StructField("first_day", T.DateType()),
+                             T.StructField("bucket", T.IntegerType()),
                              T.StructField("batch_id", T.LongType())])
 
+
+def device_bucket(mid):
+    return F.pmod(F.xxhash64(mid), F.lit(DEVICE_BUCKETS)).cast("int")
+
+
+def _stored_state(spark: SparkSession, state_dir: str, schema: T.StructType, parsed: DataFrame,
+                  batch_id: int) -> DataFrame:
+    """State written by earlier batches for the device buckets of this batch.
+
+    The semi-join on bucket becomes dynamic partition pruning of the state scan;
+    the batch-id filter ignores this batch's own partial writes on a replay.
+    """
+    buckets = valid_logs(parsed).select(device_bucket(F.col("mid")).alias("bucket")).distinct()
+    stored = spark.read.schema(schema).parquet(state_dir).where(F.col("batch_id") < batch_id)
+    return stored.join(buckets, "bucket", "left_semi")
+
 ROUTED_SCHEMA = T.StructType([T.StructField("mid", T.StringType()), T.StructField("ts", T.LongType()),
                               T.StructField("is_new", T.StringType()), T.StructField("value", T.StringType()),
                               T.StructField("route", T.StringType()), T.StructField("batch_id", T.LongType())])
@@ -50,13 +70,13 @@ def process_log_batch(batch: DataFrame, batch_id: int, out_dir: str, state_dir:
             return
         seen = first_visits(valid_logs(parsed)).select("mid", "first_day")
         if path_exists(spark, state_dir):
-            known = (spark.read.schema(STATE_SCHEMA).parquet(state_dir)
-                     .where(F.col("batch_id") < batch_id).select("mid", "first_day"))
+            known = _stored_state(spark, state_dir, STATE_SCHEMA, parsed, batch_id).select("mid", "first_day")
             new = seen.join(known, "mid", "left_anti")
         else:
             known, new = None, seen
         new = new.checkpoint()
-        write_partitioned(new.withColumn("batch_id", F.lit(batch_id).cast("long")), state_dir, ["batch_id"])
+        write_partitioned(new.withColumn("bucket", device_bucket(F.col("mid")))
+                          .withColumn("batch_id", F.lit(batch_id).cast("long")), state_dir, ["bucket", "batch_id"])
         firsts = new if known is None else known.unionByName(new)
         routed = split_logs(parsed, firsts).withColumn("batch_id", F.lit(batch_id).cast("long"))
         write_partitioned(routed, out_dir, ["route", "batch_id"])
@@ -67,6 +87,7 @@ def process_log_batch(batch: DataFrame, batch_id: int, out_dir: str, state_dir:
 EXPIRING_STATE_SCHEMA = T.StructType([T.StructField("mid", T.StringType()),
                                       T.StructField("state_day", T.DateType()),
                                       T.StructField("written_ts", T.LongType()),
+                                      T.StructField("bucket", T.IntegerType()),
                                       T.StructField("batch_id", T.LongType())])
 
 
@@ -79,11 +100,12 @@ def _process_expiring(spark: SparkSession, parsed: DataFrame, batch_id: int, out
     """
     known = None
     if path_exists(spark, state_dir):
-        stored = spark.read.schema(EXPIRING_STATE_SCHEMA).parquet(state_dir).where(F.col("batch_id") < batch_id)
+        stored = _stored_state(spark, state_dir, EXPIRING_STATE_SCHEMA, parsed, batch_id)
         known = latest_by(stored, ["mid"], "batch_id", ["state_day", "written_ts"])
     fixed = repair_new_flags_ttl(valid_logs(parsed), ttl_ms, known).checkpoint()
-    states = final_states(fixed).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    write_partitioned(states, state_dir, ["batch_id"])
+    states = final_states(fixed).withColumn("bucket", device_bucket(F.col("mid"))).withColumn(
+        "batch_id", F.lit(batch_id).cast("long"))
+    write_partitioned(states, state_dir, ["bucket", "batch_id"])
     routed = route_repaired(parsed, fixed).withColumn("batch_id", F.lit(batch_id).cast("long"))
     write_partitioned(routed, out_dir, ["route", "batch_id"])
 
