@@ -103,11 +103,15 @@ def store_cart_state(state: DataFrame, path: str) -> None:
 def touched_state(spark: SparkSession, path: str, changes: DataFrame) -> DataFrame:
     """Stored state of the (day, bucket) partitions that ``changes`` touch.
 
-    The semi-join becomes dynamic partition pruning, so other partitions are
-    never read.
+    The touched days and buckets (a handful of days times ``CART_BUCKETS``)
+    become partition filters, so other partitions are never read; the
+    semi-join then keeps exactly the touched pairs.
     """
     keys = changes.select("ds", cart_bucket(F.col("id")).alias("bucket")).distinct()
-    stored = read_cart_state(spark, path)
+    touched = keys.collect()
+    days = sorted({r.ds for r in touched if r.ds is not None})
+    buckets = sorted({r.bucket for r in touched})
+    stored = read_cart_state(spark, path).where(F.col("ds").isin(*days) & F.col("bucket").isin(*buckets))
     return stored.join(keys, ["ds", "bucket"], "left_semi").drop("bucket")
 
 

@@ -4,8 +4,7 @@ Each micro-batch (in ``foreachBatch``):
 
 1. records its cart changes under ``changes/batch_id=<n>`` for replay;
 2. reads the stored state of only the (day, cart-id bucket) partitions it
-   touches (a semi-join that dynamic partition pruning turns into a scan of
-   just those folders);
+   touches, applied as partition filters;
 3. merges changes into that state with per-column change orders, so a late
    change wins only where its order is the latest;
 4. replaces exactly those partitions.

@@ -68,10 +68,13 @@ def sync_batch(batch: DataFrame, batch_id: int, bootstrap: DataFrame, out_dir: s
             "rk", "column", "value", "seq", "sink_table", F.substring("rk", 1, 2).alias("bucket"))
         store = f"{out_dir}/dims"
         if path_exists(spark, store):
+            # Touched (sink table, key prefix) pairs: at most tables x 256, read as partition filters.
             touched = cells.select("sink_table", "bucket").distinct()
-            stored = spark.read.schema(CELL_SCHEMA).parquet(store).join(
-                touched, ["sink_table", "bucket"], "left_semi")
-            cells = cells.unionByName(stored)
+            keys = touched.collect()
+            stored = spark.read.schema(CELL_SCHEMA).parquet(store).where(
+                F.col("sink_table").isin(*sorted({k.sink_table for k in keys}))
+                & F.col("bucket").isin(*sorted({k.bucket for k in keys})))
+            cells = cells.unionByName(stored.join(touched, ["sink_table", "bucket"], "left_semi"))
         merged = cells.groupBy("sink_table", "bucket", "rk", "column").agg(
             F.max_by("value", "seq").alias("value"), F.max("seq").alias("seq")).checkpoint()
         write_partitioned(merged.select(*[f.name for f in CELL_SCHEMA.fields]), store,

@@ -46,12 +46,14 @@ def _stored_state(spark: SparkSession, state_dir: str, schema: T.StructType, par
                   batch_id: int) -> DataFrame:
     """State written by earlier batches for the device buckets of this batch.
 
-    The semi-join on bucket becomes dynamic partition pruning of the state scan;
-    the batch-id filter ignores this batch's own partial writes on a replay.
+    The bucket numbers (at most ``DEVICE_BUCKETS``) become a partition filter,
+    so other buckets are never read; the batch-id filter ignores this batch's
+    own partial writes on a replay.
     """
-    buckets = valid_logs(parsed).select(device_bucket(F.col("mid")).alias("bucket")).distinct()
-    stored = spark.read.schema(schema).parquet(state_dir).where(F.col("batch_id") < batch_id)
-    return stored.join(buckets, "bucket", "left_semi")
+    rows = valid_logs(parsed).select(device_bucket(F.col("mid")).alias("bucket")).distinct().collect()
+    buckets = [r.bucket for r in rows]
+    stored = spark.read.schema(schema).parquet(state_dir)
+    return stored.where((F.col("batch_id") < batch_id) & F.col("bucket").isin(*buckets))
 
 ROUTED_SCHEMA = T.StructType([T.StructField("mid", T.StringType()), T.StructField("ts", T.LongType()),
                               T.StructField("is_new", T.StringType()), T.StructField("value", T.StringType()),

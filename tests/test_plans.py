@@ -72,7 +72,8 @@ def test_stream_merge_reads_only_touched_partitions(spark, sf001, tmp_path):
     store_cart_state(merge_cart_changes(cart_changes(read_changes(spark, sf001))), path)
     batch = cart_changes(read_changes(spark, sf001)).where("msg_id < 300")
     plan = _plan(merge_cart_changes(batch, touched_state(spark, path, batch)))
-    assert "dynamicpruningexpression(ds" in plan and "dynamicpruningexpression(bucket" in plan
+    scan = [line for line in plan.splitlines() if "PartitionFilters" in line and "bucket" in line]
+    assert scan and "ds#" in scan[0] and " IN (" in scan[0]
 
 
 @pytest.mark.parametrize("job", [carts.build_cart_table, dims.dim_sync, logs.device_first_seen,
