@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm.components import connected_components
-from shopstream.llm.texts import map_texts
+from shopstream.llm.texts import map_texts, prepare_workers
 from shopstream.session import ensure_checkpoint_dir
 from shopstream.sources.tables import read_table
 
@@ -91,7 +91,7 @@ def tile_sets(keys: np.ndarray, prints: np.ndarray, radius: int, tile: int = TIL
         one_key = keys[a] == keys[a_end - 1]
         for b in range(a, n, tile):
             b_end = min(b + tile, n)
-            if keys[b] != keys[a_end - 1]:
+            if b > a and keys[b] != keys[a_end - 1]:
                 break
             if one_key and keys[b_end - 1] == keys[b] and counts[b] - counts[a_end - 1] > radius:
                 break
@@ -151,6 +151,7 @@ def fingerprint_links(prints: DataFrame, radius: int = 4) -> DataFrame:
         if held:
             yield links(pa.Table.from_batches(held))
 
+    prepare_workers(rows)
     return rows.mapInArrow(compare, "a long, b long")
 
 

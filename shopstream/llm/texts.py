@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,9 +15,15 @@ from pyspark.sql import types as T
 BATCH_ROWS = 2_000
 BATCH_BYTES = 16 << 20
 
+PACKAGE_HOME = str(Path(__file__).resolve().parents[2])
 
-def bound_batches(df: DataFrame) -> None:
-    """Limit the size of the Arrow batches that carry texts to Python workers."""
+
+def prepare_workers(df: DataFrame) -> None:
+    """Bound the Arrow batches that carry texts, and let workers import this package.
+
+    Where executors do not see this installation, submit the package with ``--py-files``.
+    """
+    df.sparkSession.sparkContext.environment.setdefault("PYTHONPATH", PACKAGE_HOME)
     conf = df.sparkSession.conf
     conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
@@ -44,7 +51,7 @@ def map_texts(df: DataFrame, text_col: str, outputs: str,
     ``function`` takes the list of texts (``None`` for null) and returns one
     sequence per output column.
     """
-    bound_batches(df)
+    prepare_workers(df)
     schema = output_schema(df, outputs, (text_col,) if drop_text else ())
     n_out = len(T._parse_datatype_string(outputs))
     kept = [field.name for field in schema][: len(schema) - n_out]
