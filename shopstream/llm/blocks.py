@@ -106,24 +106,25 @@ def bucket_of(digests: np.ndarray, buckets: int) -> np.ndarray:
     return ((digests >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
 
-def flag_digests(rows: DataFrame, owned: bool) -> DataFrame:
+def flag_digests(rows: DataFrame, test: str) -> DataFrame:
     """One bit per digest of each block, in digest order.
 
-    Without owners the bit says that another block has the digest; with owners it
-    says that some block has it with a smaller owner.  A bucket holds a range of
-    digests, each once per block, so no key can crowd a task.
+    ``shared``: another block has the digest.  ``earlier``: some block has it with a
+    smaller owner.  ``differs``: blocks have it with different owners.  A bucket holds
+    a range of digests, each once per block, so no key can crowd a task.
     """
     def resolve(table: pa.Table) -> pa.Table:
         digests = np.concatenate([unpack(value, True) for value in table["digests"].to_pylist()])
         order = np.argsort(digests)
-        starts = np.flatnonzero(np.concatenate(([True], np.diff(digests[order]) != 0)))
+        merged = digests[order]
+        starts = np.flatnonzero(np.concatenate(([True], merged[1:] != merged[:-1])))
         sizes = np.diff(np.append(starts, len(order)))
-        if owned:
-            owners = np.concatenate([unpack(value) for value in table["owners"].to_pylist()]).view(np.int64)
-            lowest = np.repeat(np.minimum.reduceat(owners[order], starts), sizes)
-            found = lowest < owners[order]
-        else:
+        if test == "shared":
             found = np.repeat(sizes > 1, sizes)
+        else:
+            owners = np.concatenate([unpack(value) for value in table["owners"].to_pylist()]).view(np.int64)[order]
+            lowest = np.repeat(np.minimum.reduceat(owners, starts), sizes)
+            found = lowest < (owners if test == "earlier" else np.repeat(np.maximum.reduceat(owners, starts), sizes))
         flags = np.empty(len(order), bool)
         flags[order] = found
         cuts = np.cumsum(table["size"].to_numpy())[:-1]

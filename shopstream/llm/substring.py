@@ -111,8 +111,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         columns["n_removed"] = pa.array(np.bincount(doc_of_gone, minlength=table.num_rows), pa.int64())
         return pa.table(columns)
 
-    shared = flag_digests(map_blocks(blocks, send_anchors, DIGEST_SCHEMA), owned=False).checkpoint()
-    earlier = flag_digests(map_blocks_with(blocks, shared, send_windows, DIGEST_SCHEMA), owned=True)
+    shared = flag_digests(map_blocks(blocks, send_anchors, DIGEST_SCHEMA), "shared").checkpoint()
+    earlier = flag_digests(map_blocks_with(blocks, shared, send_windows, DIGEST_SCHEMA), "earlier")
     flags = shared.withColumn("owned", F.lit(False)).unionByName(earlier.withColumn("owned", F.lit(True)))
     return map_blocks_with(blocks, flags, cut, schema)
 
