@@ -80,15 +80,11 @@ def common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     active = np.arange(len(at))
     while len(active):
         left, right = at[active] + matched[active], other[active] + matched[active]
-        inside = np.maximum(left, right) + 8 <= n
-        same = inside & (words[np.minimum(left, n - 1)] == words[np.minimum(right, n - 1)])
-        matched[active[same]] += 8
-        # The last few bytes are compared one by one.
-        for i in active[~same]:
-            a, b = at[i] + matched[i], other[i] + matched[i]
-            while max(a, b) < n and data[a] == data[b]:
-                a, b, matched[i] = a + 1, b + 1, matched[i] + 1
-        active = active[same]
+        unlike = words[np.minimum(left, n - 1)] ^ words[np.minimum(right, n - 1)]
+        same = sum((unlike < np.uint64(1 << bits)).astype(np.int64) for bits in range(8, 64, 8)) + (unlike == 0)
+        same = np.minimum(same, n - np.maximum(left, right))
+        matched[active] += same
+        active = active[same == 8]
     ends = np.zeros(n, np.int64)
     ends[at] = at + matched
     heads = np.maximum.accumulate(np.where(runs, np.arange(n), 0))
