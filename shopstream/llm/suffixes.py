@@ -78,13 +78,22 @@ def common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     at = np.flatnonzero(runs & (before >= 0))
     other, matched, words = before[at], np.zeros(len(at), np.int64), leading_bytes(data)
     active = np.arange(len(at))
-    while len(active):
+    for _ in range(4):
         left, right = at[active] + matched[active], other[active] + matched[active]
         unlike = words[np.minimum(left, n - 1)] ^ words[np.minimum(right, n - 1)]
         same = sum((unlike < np.uint64(1 << bits)).astype(np.int64) for bits in range(8, 64, 8)) + (unlike == 0)
         same = np.minimum(same, n - np.maximum(left, right))
         matched[active] += same
         active = active[same == 8]
+    # Long matches: halve the step, and move on wherever the next stretch has equal digests.
+    sums, step = prefix_sums(data), 1 << n.bit_length()
+    while step and len(active):
+        left, right = at[active] + matched[active], other[active] + matched[active]
+        fits = np.flatnonzero(np.maximum(left, right) + step <= n)
+        left, right = left[fits], right[fits]
+        fits = fits[span_digests(sums, left, left + step) == span_digests(sums, right, right + step)]
+        matched[active[fits]] += step
+        step //= 2
     ends = np.zeros(n, np.int64)
     ends[at] = at + matched
     heads = np.maximum.accumulate(np.where(runs, np.arange(n), 0))
