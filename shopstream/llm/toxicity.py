@@ -83,7 +83,7 @@ class ToxicWords:
     def log_expectation(self, n_words: int, found: list[tuple[int, int, float]]) -> float:
         """Log of how many sets of passages as good as these a clean text of this length has by chance."""
         chance = math.log(max(self.density * n_words, 1e-9))
-        return min(0.0, chance) - sum(max(0.0, self.decay * score - max(0.0, chance)) for _, _, score in found)
+        return -sum(max(0.0, self.decay * score - chance) for _, _, score in found)
 
     def score(self, log_expectation: float) -> float:
         """Probability that a text is toxic."""
