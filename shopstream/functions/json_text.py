@@ -10,10 +10,12 @@ def is_json_object(text: Column) -> Column:
     """True when ``text`` is exactly one JSON object (white space may follow it).
 
     ``json_object_keys`` is null for malformed text, arrays, ``null``, empty or
-    blank text and a leading byte-order mark; the suffix test rejects text that
-    continues after a complete object.
+    blank text and a leading byte-order mark.  It reads only up to the end of the
+    first object, so the text must also be the one element of an array, and the
+    strict variant parser must accept its quotes and control characters.
     """
-    test = F.json_object_keys(text).isNotNull() & text.rlike(r"\}\s*\z")
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    test = F.json_object_keys(text).isNotNull() & alone & F.try_parse_json(text).isNotNull()
     return F.coalesce(test, F.lit(False))
 
 

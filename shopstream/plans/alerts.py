@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopstream.functions.json_text import is_json_object
-from shopstream.functions.times import day_key
+from shopstream.functions.json_text import is_json_object, json_integer, json_is_string, json_text
+from shopstream.functions.times import MAX_MILLIS, day_key
 from shopstream.session import new_run_dir, use_job_settings
 from shopstream.sinks.files import MAX_RECORDS_PER_FILE, rebalanced
 from shopstream.sources.tables import read_table
@@ -51,10 +51,11 @@ SECONDS_LIMIT = 10_000_000_000
 def day_buckets(raw: DataFrame, field: str = "block_timestamp") -> DataFrame:
     """``(line_id, bucket, line)``: the local day folder of each line by ``field``."""
     obj = is_json_object(F.col("value"))
-    text = F.from_json("value", T.StructType([T.StructField(field, T.StringType())]))[field]
-    x = F.when(text.isNull(), F.lit(0)).otherwise(_integer_text(text))
-    ms = F.when(x < SECONDS_LIMIT, x * 1000).otherwise(x)
-    bucket = F.when(~obj | x.isNull(), ERROR_BUCKET).otherwise(day_key(ms))
+    v = F.from_json("value", T.StructType([T.StructField(field, T.VariantType())]))[field]
+    digits = F.when(json_is_string(v) & json_text(v).rlike(r"\A[0-9]+\z"), json_text(v).try_cast("long"))
+    x = F.when(v.isNull() | F.is_variant_null(v), F.lit(0)).otherwise(F.coalesce(json_integer(v), digits))
+    ms = F.when(x >= SECONDS_LIMIT, x).when(x >= -MAX_MILLIS // 1000, x * 1000)
+    bucket = F.coalesce(day_key(ms), F.lit(ERROR_BUCKET))
     return raw.select("line_id", F.when(obj, bucket).otherwise(ERROR_BUCKET).alias("bucket"),
                       F.col("value").alias("line"))
 
@@ -86,7 +87,7 @@ def alert_event_times(raw: DataFrame) -> DataFrame:
     obj = is_json_object(F.col("value"))
     t = F.from_json("value", ALERT_TIME_TEXT)
     secs = F.coalesce(_integer_text(t["block_timestamp"]), _integer_text(t["timestamp"]))
-    return raw.where(obj).select("line_id", F.timestamp_seconds(secs).alias("event_time"))
+    return raw.where(obj).select("line_id", F.timestamp_seconds(F.when(F.abs(secs) <= MAX_MILLIS // 1000, secs)).alias("event_time"))
 
 
 def alert_event_time(spark: SparkSession, data_dir: str) -> DataFrame:

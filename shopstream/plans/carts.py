@@ -13,7 +13,7 @@ from shopstream.functions.json_text import text_to_int, text_to_long
 from shopstream.functions.times import day_key
 from shopstream.operators.latest import column_sequences, partial_update_merge
 from shopstream.plans.sql_fragments import CHANGE_ENVELOPE_CTE, int_field, text_field
-from shopstream.session import new_run_dir, use_job_settings
+from shopstream.session import ensure_checkpoint_dir, new_run_dir, path_exists, use_job_settings
 from shopstream.sinks.files import write_partitioned
 from shopstream.sources.change_feed import SEQ_TYPE, read_changes
 
@@ -111,8 +111,21 @@ def touched_state(spark: SparkSession, path: str, changes: DataFrame) -> DataFra
     touched = keys.collect()
     days = sorted({r.ds for r in touched if r.ds is not None})
     buckets = sorted({r.bucket for r in touched})
-    stored = read_cart_state(spark, path).where(F.col("ds").isin(*days) & F.col("bucket").isin(*buckets))
-    return stored.join(keys, ["ds", "bucket"], "left_semi").drop("bucket")
+    in_days = F.col("ds").isin(*days)
+    if any(r.ds is None for r in touched):
+        in_days = in_days | F.col("ds").isNull()
+    stored = read_cart_state(spark, path).where(in_days & F.col("bucket").isin(*buckets))
+    keys = keys.select(F.col("ds").alias("_ds"), F.col("bucket").alias("_bucket"))
+    same = F.col("ds").eqNullSafe(F.col("_ds")) & (F.col("bucket") == F.col("_bucket"))
+    return stored.join(keys, same, "left_semi").drop("bucket")
+
+
+def merged_with_stored(spark: SparkSession, changes: DataFrame, path: str) -> DataFrame:
+    """State of the touched (day, bucket) partitions after ``changes``, ready to replace them."""
+    if not path_exists(spark, path):
+        return merge_cart_changes(changes)
+    ensure_checkpoint_dir(spark)
+    return merge_cart_changes(changes, touched_state(spark, path, changes)).checkpoint()
 
 
 def read_cart_table(spark: SparkSession, path: str, days: Sequence[str] | None = None) -> DataFrame:
@@ -132,7 +145,7 @@ def cart_table(spark: SparkSession, data_dir: str, table_dir: str | None = None)
     """Daily state of each cart line, stored partitioned by ds and read back."""
     use_job_settings(spark)
     path = table_dir or new_run_dir(spark, "cart_table")
-    store_cart_state(merge_cart_changes(cart_changes(read_changes(spark, data_dir))), path)
+    store_cart_state(merged_with_stored(spark, cart_changes(read_changes(spark, data_dir)), path), path)
     return read_cart_table(spark, path)
 
 
@@ -145,7 +158,7 @@ def cart_table_days(spark: SparkSession, data_dir: str, days: Sequence[str] = DE
     """Chosen days of the stored cart table, touching only their partitions."""
     use_job_settings(spark)
     path = table_dir or new_run_dir(spark, "cart_table")
-    store_cart_state(merge_cart_changes(cart_changes(read_changes(spark, data_dir))), path)
+    store_cart_state(merged_with_stored(spark, cart_changes(read_changes(spark, data_dir)), path), path)
     return read_cart_table(spark, path, days)
 
 

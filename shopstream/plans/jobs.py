@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.plans.carts import cart_changes, insert_cart_state_sql, merge_cart_changes
+from shopstream.plans.carts import cart_changes, insert_cart_state_sql, merged_with_stored
 from shopstream.plans.comments import build_comment_fact, dictionary_names
 from shopstream.plans.dims import (apply_table_actions, dim_table_actions, dimension_cells,
                                    dimension_rows, routed_feed)
@@ -71,6 +71,6 @@ def run_dim_sync_job(spark: SparkSession, data_dir: str, out_dir: str, allow_dro
 def run_cart_table_job(spark: SparkSession, data_dir: str, table: str, location: str) -> DataFrame:
     """Merge cart changes and insert them into the day-partitioned catalog table."""
     use_job_settings(spark)
-    state = merge_cart_changes(cart_changes(read_changes(spark, data_dir)))
+    state = merged_with_stored(spark, cart_changes(read_changes(spark, data_dir)), location)
     insert_cart_state_sql(spark, state, table, location)
     return spark.table(table)

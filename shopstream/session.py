@@ -18,6 +18,10 @@ SCALE_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # JSON objects with a repeated key still parse; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Progress of every micro-batch stays available for the counts at the end of a run.
+    "spark.sql.streaming.numRecentProgressUpdates": "1000000",
 }
 
 
@@ -43,7 +47,8 @@ def build_session(app_name: str = "shopstream", master: str | None = None,
 def use_job_settings(spark: SparkSession) -> None:
     """Apply the runtime SQL settings the jobs depend on to an existing session."""
     for key in ("spark.sql.session.timeZone", "spark.sql.sources.partitionOverwriteMode",
-                "spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"):
+                "spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled",
+                "spark.sql.variant.allowDuplicateKeys", "spark.sql.streaming.numRecentProgressUpdates"):
         if spark.conf.get(key, None) != SCALE_CONF[key]:
             spark.conf.set(key, SCALE_CONF[key])
 
@@ -78,3 +83,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the work root for one run of a writing job."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when a file or folder exists on the session's file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.session import ensure_checkpoint_dir, path_exists
+
 # Rows per output file; bounds file size the way size-based rolling does.
 MAX_RECORDS_PER_FILE = 1_000_000
 
@@ -42,6 +44,25 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) ->
        .partitionBy(*partition_by).parquet(path))
 
 
+def merge_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], keys: Sequence[str]) -> None:
+    """Add rows to a stored table; a row with the keys of a stored one replaces it.
+
+    Only the partitions present in ``df`` are read and rewritten.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        ensure_checkpoint_dir(spark)
+        stored = spark.read.schema(df.schema).option("basePath", path).parquet(path)
+
+        def matched(rows: DataFrame, names: Sequence[str], how: str) -> DataFrame:
+            other = df.select(*[F.col(name).alias(f"_{name}") for name in names]).distinct()
+            return rows.join(other, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in names], how)
+
+        kept = matched(matched(stored, partition_by, "left_semi"), [*partition_by, *keys], "left_anti")
+        df = df.unionByName(kept).checkpoint()
+    write_partitioned(df, path, partition_by)
+
+
 def rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Group rows by output partition before a partitioned write.
 

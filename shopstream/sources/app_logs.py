@@ -7,14 +7,14 @@ apart from an integer, and records can be re-serialised faithfully.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopstream.functions.json_text import (is_json_object, json_integer, json_is_integer,
                                             json_is_string, json_text, parse_once)
 from shopstream.functions.times import SHOP_ZONE, local_date
-from shopstream.sinks.files import write_partitioned
+from shopstream.sinks.files import merge_partitioned
 from shopstream.sources.tables import read_table, spread_small_input
 
 V = T.VariantType()
@@ -85,8 +85,11 @@ LANDED_COLUMNS = ["value", "arrival_ts", "reason", "rec", "mid", "ts", "is_new_i
 def land_app_logs(parsed: DataFrame, path: str) -> None:
     """Write parsed logs once, partitioned by local day (rows without a time under
     the null day), so later reports read typed columns of only the days they need
-    instead of parsing the raw text again.  Re-running replaces the same days."""
-    write_partitioned(parsed.select(*LANDED_COLUMNS), path, ["day"])
+    instead of parsing the raw text again.  Logs landed before stay, and landing
+    the same input again adds nothing: of equal logs as many stay as one input had."""
+    same = Window.partitionBy("arrival_ts", "value").orderBy("ts")
+    rows = parsed.select(*LANDED_COLUMNS).withColumn("copy", F.row_number().over(same))
+    merge_partitioned(rows, path, ["day"], ["arrival_ts", "value", "copy"])
 
 
 def read_landed_logs(spark: SparkSession, path: str, days=None) -> DataFrame:
