@@ -4,7 +4,8 @@ Rules: a record with ``err`` gives an error row holding the whole record, and
 ``err`` is then removed.  A record with ``start`` gives one start row; any other
 gives one display row per ``displays`` element (``{common, page, display, ts}``),
 one action row per ``actions`` element (``{common, page, action, ts}``) and a page
-row (the record without the two arrays).  All rows of a record are produced in
+row (the record without the two arrays).  Fields of the record that have no
+rule here stay in its error, start and page rows.  All rows of a record are produced in
 one pass with array expressions and ``inline``; no row leaves the JVM.
 """
 
@@ -33,6 +34,31 @@ def corrected_common(common: Column, reset_new: Column) -> Column:
         common, lambda k, v: F.when(k == "is_new", zero).otherwise(v))).otherwise(common)
 
 
+def _record(fields: Column, other: Column) -> Column:
+    """JSON text of a record's known ``fields`` followed by its ``other`` ones."""
+    text = F.to_json(fields)
+    joined = F.concat(F.substring(text, F.lit(1), F.length(text) - 1), F.lit(","),
+                      F.substring(F.to_json(other), 2, 2**31 - 1))
+    return F.when(F.size(other) > 0, joined).otherwise(text)
+
+
+def route_sizes(rec: Column, dirty: Column) -> Column:
+    """``(route, rows)`` for every route: how many rows ``route_records`` gives for a record."""
+    def one(test: Column) -> Column:
+        return F.when(test, 1).otherwise(0)
+
+    page = ~dirty & ~_present(rec["start"])
+    sizes = {
+        ROUTE_DIRTY: one(dirty),
+        ROUTE_ERR: one(~dirty & _present(rec["err"])),
+        ROUTE_START: one(~dirty & _present(rec["start"])),
+        ROUTE_DISPLAY: F.when(page & rec["displays"].isNotNull(), F.size(rec["displays"])).otherwise(0),
+        ROUTE_ACTION: F.when(page & rec["actions"].isNotNull(), F.size(rec["actions"])).otherwise(0),
+        ROUTE_PAGE: one(page),
+    }
+    return F.array(*[F.struct(F.lit(route).alias("route"), size.alias("rows")) for route, size in sizes.items()])
+
+
 def _row(route: str, value: Column) -> Column:
     return F.struct(F.lit(route).alias("route"), value.alias("value"))
 
@@ -45,13 +71,13 @@ def route_records(df: DataFrame, rec: str = "rec", common: str = "common_out",
     """
     r = F.col(rec)
     c = F.col(common)
-    whole = F.to_json(F.struct(c.alias("common"), r["start"].alias("start"), r["page"].alias("page"),
-                               r["displays"].alias("displays"), r["actions"].alias("actions"),
-                               r["err"].alias("err"), r["ts"].alias("ts")))
-    no_err = F.to_json(F.struct(c.alias("common"), r["start"].alias("start"), r["page"].alias("page"),
-                                r["displays"].alias("displays"), r["actions"].alias("actions"),
-                                r["ts"].alias("ts")))
-    page_only = F.to_json(F.struct(c.alias("common"), r["page"].alias("page"), r["ts"].alias("ts")))
+
+    def record(*names: str) -> Column:
+        return _record(F.struct(c.alias("common"), *[r[name].alias(name) for name in names]), r["other"])
+
+    whole = record("start", "page", "displays", "actions", "err", "ts")
+    no_err = record("start", "page", "displays", "actions", "ts")
+    page_only = record("page", "ts")
     empty = F.array().cast("array<struct<route:string,value:string>>")
     err_rows = F.when(_present(r["err"]), F.array(_row(ROUTE_ERR, whole))).otherwise(empty)
     displays = F.transform(F.coalesce(r["displays"], F.array().cast("array<variant>")), lambda x: _row(

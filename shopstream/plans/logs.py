@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.json_text import json_integer, json_is_object, json_is_string, json_text
 from shopstream.functions.text import strip_unicode_space
-from shopstream.functions.times import epoch_millis, local_date
-from shopstream.operators.log_routes import ROUTE_DIRTY, corrected_common, route_records
+from shopstream.functions.times import epoch_millis
+from shopstream.operators.log_routes import ROUTE_DIRTY, corrected_common, route_records, route_sizes
 from shopstream.operators.visitor import first_visits, repair_new_flags, repair_new_flags_ttl
 from shopstream.plans.sql_fragments import APP_LOG_CTE
 from shopstream.session import new_run_dir, use_job_settings
@@ -103,15 +103,18 @@ def app_log_split(spark: SparkSession, data_dir: str, logs: DataFrame | None = N
 
 
 def daily_new_visitors(spark: SparkSession, data_dir: str, logs: DataFrame | None = None) -> DataFrame:
-    """Distinct new devices per day before and after the flag repair, and active devices."""
+    """Distinct new devices per day before and after the flag repair, and active devices.
+
+    The repaired flag depends only on device and day, so rows are reduced to one per
+    device and day before they meet the first-visit days: a busy device costs no more
+    than any other.
+    """
     use_job_settings(spark)
-    fixed = repair_new_flags(valid_logs(_logs(spark, data_dir, logs)))
-    per_device = fixed.groupBy("day", "mid").agg(
-        F.max((F.col("is_new_in") == "1").cast("int")).alias("_raw"),
-        F.max((F.col("is_new_out") == "1").cast("int")).alias("_fixed"))
-    return per_device.groupBy("day").agg(
-        F.coalesce(F.sum("_raw"), F.lit(0)).cast("long").alias("new_raw"),
-        F.coalesce(F.sum("_fixed"), F.lit(0)).cast("long").alias("new_repaired"),
+    v = valid_logs(_logs(spark, data_dir, logs))
+    seen = v.groupBy("day", "mid").agg(F.max(F.col("is_new_in") == "1").alias("_new"))
+    kept = F.col("_new") & (F.col("day") == F.col("first_day"))
+    return seen.join(first_visits(v).select("mid", "first_day"), "mid").groupBy("day").agg(
+        F.count_if("_new").alias("new_raw"), F.count_if(kept).alias("new_repaired"),
         F.count(F.lit(1)).alias("active"))
 
 
@@ -143,10 +146,11 @@ def daily_active_devices_approx(spark: SparkSession, data_dir: str, logs: DataFr
 def log_route_counts(spark: SparkSession, data_dir: str, logs: DataFrame | None = None) -> DataFrame:
     """Rows and distinct devices per day and output route of the log split."""
     use_job_settings(spark)
-    routed = split_logs(_logs(spark, data_dir, logs))
-    r = routed.select(local_date(F.col("ts")).alias("day"), "route", "mid")
-    return r.groupBy("day", "route").agg(F.count(F.lit(1)).alias("rows"),
-                                         F.count_distinct("mid").alias("devices"))
+    valid = F.col("reason").isNull()
+    r = _logs(spark, data_dir, logs).select(
+        F.when(valid, F.col("day")).alias("day"), F.when(valid, F.col("mid")).alias("mid"),
+        F.inline(route_sizes(F.col("rec"), ~valid))).where(F.col("rows") > 0)
+    return r.groupBy("day", "route").agg(F.sum("rows").alias("rows"), F.count_distinct("mid").alias("devices"))
 
 
 # Logs reaching the broker this much later than their event time count as late.
@@ -174,7 +178,8 @@ def search_keyword_counts(spark: SparkSession, data_dir: str, logs: DataFrame |
     page = F.col("rec.page")
     item = F.try_variant_get(page, "$.item", "variant")
     is_kw = (F.try_variant_get(page, "$.item_type", "string") == "keyword") & json_is_string(item)
-    kw = F.lower(strip_unicode_space(json_text(item)))
+    # Letters are mapped one by one: the two whose lower case depends on context or takes two letters go first.
+    kw = F.lower(F.translate(strip_unicode_space(json_text(item)), "\u03a3\u0130", "\u03c3i"))
     r = v.where(F.coalesce(is_kw, F.lit(False))).select(kw.alias("keyword"), "mid").where(
         F.length("keyword") > 0)
     return r.groupBy("keyword").agg(F.count(F.lit(1)).alias("searches"),

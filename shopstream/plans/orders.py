@@ -91,12 +91,15 @@ FROM typed WHERE rn = 1 AND id IS NOT NULL AND last_op <> 'd'
 
 
 def status_transitions(parsed: DataFrame) -> DataFrame:
-    """Order updates that change ``order_status``, per local day and status pair."""
+    """Order updates that change ``order_status``, per local day and status pair.
+
+    A redelivered message has the change position of the first one and counts once.
+    """
     o = table_changes(parsed, "order_info").where(F.col("op") == "u")
     before, after = F.col("before")["order_status"], F.col("after")["order_status"]
     t = o.where(~before.eqNullSafe(after)).select(
         day_key(F.col("ts_ms")).alias("ds"), before.alias("from_status"), after.alias("to_status"),
-        text_to_long(F.col("after")["id"]).alias("id"))
+        text_to_long(F.col("after")["id"]).alias("id"), "seq").distinct()
     return t.groupBy("ds", "from_status", "to_status").agg(
         F.count(F.lit(1)).alias("changes"), F.count_distinct("id").alias("orders"))
 
@@ -111,7 +114,7 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 STATUS_TRANSITIONS_SQL = f"""
 WITH {CHANGE_ENVELOPE_CTE},
 t AS (
-  SELECT ds, json_extract_string(value, '$.before.order_status') AS from_status,
+  SELECT DISTINCT ds, ts_ms, file, pos, rw, json_extract_string(value, '$.before.order_status') AS from_status,
          json_extract_string(value, '$.after.order_status') AS to_status,
          {int_field("json_extract(value, '$.after')", 'id')} AS id
   FROM valid WHERE tbl = 'order_info' AND op = 'u')

@@ -1,7 +1,7 @@
 """Raw app logs: parse once, validate, and expose typed fields.
 
-A log is ``{common, start | page, displays?, actions?, err?, ts}``.  Parts are
-parsed as variants so that JSON types survive: a numeric string ``ts`` is told
+A log is ``{common, start | page, displays?, actions?, err?, ts}``; any other
+top-level field is kept in the map ``rec.other``.  Parts are parsed as variants so that JSON types survive: a numeric string ``ts`` is told
 apart from an integer, and records can be re-serialised faithfully.
 """
 
@@ -29,6 +29,18 @@ LOG_SCHEMA = T.StructType([
     T.StructField("ts", V),
 ])
 
+
+def other_fields(value):
+    """Top-level fields of a log that ``LOG_SCHEMA`` doesn't name, null when there are none.
+
+    Few logs have any, so the text is only parsed again for those that do.
+    """
+    known = LOG_SCHEMA.fieldNames()
+    unknown = F.array_except(F.json_object_keys(value), F.array(*[F.lit(name) for name in known]))
+    fields = F.from_json(value, T.MapType(T.StringType(), V))
+    return F.when(F.size(unknown) > 0, F.map_filter(fields, lambda name, _: ~name.isin(*known)))
+
+
 REASON_NOT_OBJECT = "not_object"
 REASON_NO_MID = "no_mid"
 REASON_NO_TS = "no_ts"
@@ -38,7 +50,7 @@ def parse_logs(raw: DataFrame, tz: str = SHOP_ZONE) -> DataFrame:
     """Add ``reason`` (null when valid), ``rec`` (parsed parts), ``mid``, ``ts``,
     ``is_new_in``, ``ch`` and ``day`` to ``(value, arrival_ts)`` rows."""
     obj = is_json_object(F.col("value"))
-    rec = F.when(obj, F.from_json(F.col("value"), LOG_SCHEMA))
+    rec = F.when(obj, F.from_json(F.col("value"), LOG_SCHEMA).withField("other", other_fields(F.col("value"))))
     df = parse_once(raw.select("value", "arrival_ts"), obj.alias("_obj"), rec.alias("rec"))
     mid_v = F.col("rec")["common"]["mid"]
     ts_v = F.col("rec")["ts"]

@@ -24,7 +24,7 @@ def feed(spark: SparkSession, values, arrivals=None) -> DataFrame:
     return df.select("msg_id", F.timestamp_millis("arrival_ms").alias("arrival_ts"), "value")
 
 
-def app_log(mid, ts, is_new="0", page=None, start=None, displays=None, actions=None, err=None, ch="web"):
+def app_log(mid, ts, is_new="0", page=None, start=None, displays=None, actions=None, err=None, ch="web", **other):
     rec = {"common": {"mid": mid, "is_new": is_new, "ch": ch}}
     if start is not None:
         rec["start"] = start
@@ -38,6 +38,7 @@ def app_log(mid, ts, is_new="0", page=None, start=None, displays=None, actions=N
         rec["err"] = err
     if ts is not None:
         rec["ts"] = ts
+    rec |= other
     return json.dumps(rec, ensure_ascii=False)
 
 

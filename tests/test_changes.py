@@ -6,7 +6,7 @@ from shopstream.operators.config_fold import config_periods, latest_config
 from shopstream.plans.carts import cart_changes, cart_rows, merge_cart_changes, merge_changelog
 from shopstream.plans.comments import build_comment_fact, comment_rows, nearest_order_gap
 from shopstream.plans.dims import dimension_cells, dimension_rows, routed_changes, without_deleted
-from shopstream.plans.orders import order_mirror, order_rows
+from shopstream.plans.orders import order_mirror, order_rows, status_transitions
 from shopstream.sources.change_feed import parse_changes, quarantined
 from tests.feeds import change, feed
 
@@ -144,3 +144,10 @@ def test_config_create_update_delete_leaves_no_entry(spark):
     data = [change(10, "t", "c", {"id": 1}, ts_ms=t) for t in (150, 250, 350)]
     routed = routed_changes(parse_changes(feed(spark, data)), periods).collect()
     assert sorted(r.sink_table for r in routed) == ["a", "b"]
+
+
+def test_redelivered_status_change_counts_once(spark):
+    paid = change(1, "order_info", "u", {"id": 1, "order_status": "paid"}, {"id": 1, "order_status": "new"}, ts_ms=1000)
+    other = change(2, "order_info", "u", {"id": 1, "order_status": "paid"}, {"id": 1, "order_status": "new"}, ts_ms=2000)
+    rows = status_transitions(parse_changes(feed(spark, [paid, paid, other]))).collect()
+    assert [(r.from_status, r.to_status, r.changes, r.orders) for r in rows] == [("new", "paid", 2, 1)]

@@ -6,8 +6,9 @@ import random
 
 from pyspark.sql import functions as F
 
+from shopstream.functions.times import local_date
 from shopstream.operators.visitor import repair_new_flags, repair_new_flags_ttl
-from shopstream.plans.logs import split_logs
+from shopstream.plans.logs import log_route_counts, search_keyword_counts, split_logs
 from shopstream.sources.app_logs import parse_logs, valid_logs
 from tests.feeds import app_log, logs
 
@@ -44,6 +45,36 @@ def test_start_log_gives_start_row_without_err(spark):
     assert "err" not in start and start["start"] == {"entry": "icon"}
 
 
+def test_fields_without_a_rule_stay_in_err_start_and_page_rows(spark):
+    other = {"trace": {"id": [1, None]}, "note": "a}"}
+    recs = [app_log("m1", T0, page={"page_id": "home"}, displays=[{"item": "1"}], err={"error_code": 1}, **other),
+            app_log("m2", T0, start={"entry": "icon"}, **other)]
+    rows = split_logs(parse_logs(logs(spark, recs))).collect()
+    assert sorted(r.route for r in rows) == ["display", "err", "page", "start"]
+    for r in rows:
+        value = json.loads(r.value)
+        assert {k: value[k] for k in other if k in value} == ({} if r.route == "display" else other)
+
+
+def test_route_counts_equal_the_rows_of_the_split(spark):
+    recs = [app_log("m1", T0, page={"page_id": "home"}, displays=[{"item": "1"}, {"item": "2"}], actions=[],
+                    err={"error_code": 1}),
+            app_log("m1", T0 + DAY, start={"entry": "icon"}, displays=[{"item": "1"}]),
+            app_log("m2", T0, page={"page_id": "home"}), app_log("m2", None), "{bad"]
+    parsed = parse_logs(logs(spark, recs * 2))
+    want = split_logs(parsed).groupBy(local_date(F.col("ts")).alias("day"), "route").agg(
+        F.count(F.lit(1)), F.count_distinct("mid"))
+    got = log_route_counts(spark, "", logs=parsed)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_keywords_ignore_case_letter_by_letter(spark):
+    words = ["\u039f\u0394\u039f\u03a3", "\u03bf\u03b4\u03bf\u03c3", "\u0130", " i "]
+    recs = [app_log("m", T0, page={"item_type": "keyword", "item": word}) for word in words]
+    got = search_keyword_counts(spark, "", logs=parse_logs(logs(spark, recs))).collect()
+    assert sorted((r.keyword, r.searches) for r in got) == [("i", 2), ("\u03bf\u03b4\u03bf\u03c3", 2)]
+
+
 def _flags(spark, recs, arrivals=None, ttl=None):
     v = valid_logs(parse_logs(logs(spark, recs, arrivals)))
     out = repair_new_flags(v) if ttl is None else repair_new_flags_ttl(v, ttl)
