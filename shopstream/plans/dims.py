@@ -11,7 +11,8 @@ from shopstream.operators.config_fold import config_periods, in_force, latest_co
 from shopstream.operators.latest import latest_by
 from shopstream.operators.lookup import broadcast_if_small
 from shopstream.plans.sql_fragments import CHANGE_ENVELOPE_CTE, VALID_OPS_SQL
-from shopstream.session import use_job_settings
+from shopstream.session import ensure_checkpoint_dir, new_run_dir, path_exists, use_job_settings
+from shopstream.sinks.files import merge_partitioned, write_partitioned
 from shopstream.sources.catalog import catalog_tables, drop_catalog_entry, register_parquet_table
 from shopstream.sources.change_feed import read_changes, valid_changes
 from shopstream.sources.config import (CONFIG_FIELDS, clean_config_changes, config_as_typed_rows,
@@ -30,12 +31,16 @@ def config_change_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_config_changes(read_config_changes(spark, data_dir))
 
 
-def routing_periods(spark: SparkSession, data_dir: str, as_of_ms: int | None = None) -> DataFrame:
-    """Validity periods of the routing configuration, optionally only from changes up to a moment."""
+def routing_periods(spark: SparkSession, data_dir: str, as_of_ms: int | None = None,
+                    config: DataFrame | None = None) -> DataFrame:
+    """Validity periods of the routing configuration, optionally only from changes up to a moment.
+
+    ``config`` replaces the stored starting configuration, for example by one read from a database.
+    """
     changes = read_config_changes(spark, data_dir)
     if as_of_ms is not None:
         changes = changes.where(F.col("ts_ms") <= as_of_ms)
-    return config_periods(read_config(spark, data_dir), changes)
+    return config_periods(config if config is not None else read_config(spark, data_dir), changes)
 
 
 def config_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +75,13 @@ def dim_table_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_actions(read_config_changes(spark, data_dir))
 
 
+def initial_actions(config: DataFrame) -> DataFrame:
+    """Create actions for the sink tables of the starting configuration, before any change."""
+    return config.select(F.lit(0).cast("long").alias("msg_id"), F.lit(0).alias("step"),
+                         F.lit("create").alias("action"), F.col("sink_table").alias("table_name"),
+                         F.lit(None).cast("long").alias("ts_ms")).distinct()
+
+
 def routed_changes(changes: DataFrame, periods: DataFrame) -> DataFrame:
     """Valid data changes whose table is configured at their event time, tagged with
     the sink table and the MD5 row key of the configured key field."""
@@ -86,12 +98,13 @@ def routed_changes(changes: DataFrame, periods: DataFrame) -> DataFrame:
 ROUTED_COLUMNS = ["msg_id", "source_table", "op", "ts_ms", "sink_table", "sink_row_key", "rk"]
 
 
-def routed_feed(spark: SparkSession, data_dir: str, as_of_ms: int | None = None) -> DataFrame:
+def routed_feed(spark: SparkSession, data_dir: str, as_of_ms: int | None = None,
+                config: DataFrame | None = None) -> DataFrame:
     """Routed valid data changes, optionally only those up to ``as_of_ms``."""
     changes = read_changes(spark, data_dir)
     if as_of_ms is not None:
         changes = changes.where(F.col("ts_ms") <= as_of_ms)
-    return routed_changes(changes, routing_periods(spark, data_dir, as_of_ms))
+    return routed_changes(changes, routing_periods(spark, data_dir, as_of_ms, config))
 
 
 def dim_routed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,18 +146,66 @@ def dim_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimension_rows(dimension_cells(routed_feed(spark, data_dir)))
 
 
-def without_deleted(dims: DataFrame, routed: DataFrame) -> DataFrame:
-    """Drop dimension rows whose latest routed change is a delete."""
-    last = latest_by(routed.where(F.col("rk").isNotNull()), ["sink_table", "rk"], "seq", ["op"])
-    gone = last.where(F.col("op") == "d").select("sink_table", "rk")
-    return dims.join(gone, ["sink_table", "rk"], "left_anti")
+def deleted_keys(routed: DataFrame) -> DataFrame:
+    """``(sink_table, rk, deleted_ms)`` of keys whose latest routed change is a delete."""
+    last = latest_by(routed.where(F.col("rk").isNotNull()), ["sink_table", "rk"], "seq", ["op", "ts_ms"])
+    return last.where(F.col("op") == "d").select("sink_table", "rk", F.col("ts_ms").alias("deleted_ms"))
+
+
+# Folders of a dimension store: one per sink table with its rows, and the deletes recorded so far.
+STORED_ROWS = "dims"
+STORED_DELETES = "deleted"
+DIMENSION_SCHEMA = "sink_table string, rk string, info map<string,string>, table string"
+DELETES_SCHEMA = "rk string, deleted_ms long, sink_table string"
 
 
-def dim_apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dimension rows without keys whose latest routed change is a delete."""
+def write_dimensions(rows: DataFrame, store: str) -> None:
+    """Write each dimension to its own folder ``dims/table=<sink table>`` of the store."""
+    write_partitioned(rows.withColumn("table", F.col("sink_table")), f"{store}/{STORED_ROWS}", ["table"])
+
+
+def read_dimension_store(spark: SparkSession, store: str) -> DataFrame:
+    """``(sink_table, rk, info)`` of every dimension in the store."""
+    return spark.read.schema(DIMENSION_SCHEMA).parquet(f"{store}/{STORED_ROWS}").drop("table")
+
+
+def delete_stored_keys(spark: SparkSession, keys: DataFrame, store: str) -> None:
+    """Delete ``(sink_table, rk, deleted_ms)`` keys from the store and record them.
+
+    The record is written first, so a run that stops in between is completed by
+    repeating it.  Only dimensions named in ``keys`` are rewritten, one after another;
+    one that loses its last row keeps no rows.
+    """
+    ensure_checkpoint_dir(spark)
+    keys = keys.select("rk", "deleted_ms", "sink_table").checkpoint()
+    merge_partitioned(keys, f"{store}/{STORED_DELETES}", ["sink_table"], ["rk"])
+    # As many names as the configuration has sink tables.
+    for name in sorted(row.sink_table for row in keys.select("sink_table").distinct().collect()):
+        rows = read_dimension_store(spark, store).where(F.col("sink_table") == name)
+        path = f"{store}/{STORED_ROWS}/table={name}"
+        drop_keys(rows, keys).checkpoint().write.mode("overwrite").parquet(path)
+
+
+def without_recorded_deletes(cells: DataFrame, store: str) -> DataFrame:
+    """Cells newer than the recorded delete of their key: a rebuild from them restores
+    no deleted row, and a key created again starts afresh."""
+    spark = cells.sparkSession
+    if not path_exists(spark, f"{store}/{STORED_DELETES}"):
+        return cells
+    gone = spark.read.schema(DELETES_SCHEMA).parquet(f"{store}/{STORED_DELETES}").alias("gone")
+    c = cells.alias("c")
+    return c.join(gone, (F.col("c.sink_table") == F.col("gone.sink_table")) & (F.col("c.rk") == F.col("gone.rk"))
+                  & (F.col("c.ts_ms") <= F.col("gone.deleted_ms")), "left_anti")
+
+
+def dim_apply_deletes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the stored dimensions, delete keys whose latest routed change is a delete, and read them back."""
     use_job_settings(spark)
+    store = out_dir or new_run_dir(spark, "dim_apply_deletes")
     routed = routed_feed(spark, data_dir)
-    return without_deleted(dimension_rows(dimension_cells(routed)), routed)
+    write_dimensions(dimension_rows(dimension_cells(routed)), store)
+    delete_stored_keys(spark, deleted_keys(routed), store)
+    return read_dimension_store(spark, store)
 
 
 def dim_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,8 +309,8 @@ def apply_table_actions(spark: SparkSession, actions: DataFrame, location_root:
                         namespace: str | None = None, allow_drop: bool = False) -> list[str]:
     """Run the catalog statements implied by table actions, in change order.
 
-    Creates register ``<sink_table>`` over ``<location_root>/<sink_table>`` if
-    absent.  Drops remove only the catalog entry, never stored files, and only
+    Creates register ``<sink_table>`` over its folder ``<location_root>/table=<sink_table>``
+    if absent.  Drops remove only the catalog entry, never stored files, and only
     with ``allow_drop``; otherwise they are returned as skipped.  The action list
     is as long as the configuration's change history, so it is read on the driver.
     """
@@ -259,7 +320,7 @@ def apply_table_actions(spark: SparkSession, actions: DataFrame, location_root:
         name = f"{prefix}{a.table_name}"
         if a.action == "create":
             stmt = (f"CREATE TABLE IF NOT EXISTS {name} (rk STRING, info MAP<STRING, STRING>) "
-                    f"USING parquet LOCATION '{location_root}/{a.table_name}'")
+                    f"USING parquet LOCATION '{location_root}/table={a.table_name}'")
         elif allow_drop:
             drop_catalog_entry(spark, name)
             done.append(f"DROP TABLE {name}")
@@ -268,6 +329,8 @@ def apply_table_actions(spark: SparkSession, actions: DataFrame, location_root:
             done.append(f"-- skipped: DROP TABLE {name}")
             continue
         spark.sql(stmt)
+        # An entry that was there before may have listed files that have since been replaced.
+        spark.catalog.refreshTable(name)
         done.append(stmt)
     return done
 

@@ -9,19 +9,20 @@ forms are in ``shopstream.streaming``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopstream.plans.carts import cart_changes, insert_cart_state_sql, merged_with_stored
 from shopstream.plans.comments import build_comment_fact, dictionary_names
-from shopstream.plans.dims import (apply_table_actions, dim_table_actions, dimension_cells,
-                                   dimension_rows, routed_feed)
+from shopstream.plans.dims import (STORED_ROWS, apply_table_actions, dim_table_actions, dimension_cells,
+                                   dimension_rows, initial_actions, read_dimension_store, routed_feed,
+                                   without_recorded_deletes, write_dimensions)
 from shopstream.plans.feed import relayed_messages
 from shopstream.plans.logs import split_logs
 from shopstream.plans.users import label_rows, measure_rows, user_rows
 from shopstream.session import use_job_settings
-from shopstream.sinks.files import rebalanced, write_json_lines, write_partitioned, write_topic
+from shopstream.sinks.files import rebalanced, write_json_lines, write_topic
 from shopstream.sources.app_logs import read_logs
 from shopstream.sources.change_feed import quarantined, read_changes
+from shopstream.sources.config import read_config
 
 
 def run_comment_fact_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -58,14 +59,21 @@ def run_user_labels_job(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
 
 
 def run_dim_sync_job(spark: SparkSession, data_dir: str, out_dir: str, allow_drop: bool = False,
-                     namespace: str | None = None) -> DataFrame:
-    """Relay the feed, apply table actions, and write each dimension keyed by row key."""
+                     namespace: str | None = None, config: DataFrame | None = None) -> DataFrame:
+    """Relay the feed, write each dimension keyed by row key, and register the sink tables over them.
+
+    Keys deleted from the store before (``delete_stored_keys``) are not restored.
+    ``config`` is the starting configuration when it doesn't come from the data folder,
+    for example from ``read_config_jdbc``.
+    """
     use_job_settings(spark)
+    config = config if config is not None else read_config(spark, data_dir)
     write_topic(relayed_messages(read_changes(spark, data_dir)), f"{out_dir}/relay", mode="overwrite")
-    apply_table_actions(spark, dim_table_actions(spark, data_dir), f"{out_dir}/dims", namespace, allow_drop)
-    dims = dimension_rows(dimension_cells(routed_feed(spark, data_dir)))
-    write_partitioned(dims.withColumn("table", F.col("sink_table")), f"{out_dir}/dims", ["table"])
-    return dims
+    cells = dimension_cells(routed_feed(spark, data_dir, config=config))
+    write_dimensions(dimension_rows(without_recorded_deletes(cells, out_dir)), out_dir)
+    actions = initial_actions(config).unionByName(dim_table_actions(spark, data_dir))
+    apply_table_actions(spark, actions, f"{out_dir}/{STORED_ROWS}", namespace, allow_drop)
+    return read_dimension_store(spark, out_dir)
 
 
 def run_cart_table_job(spark: SparkSession, data_dir: str, table: str, location: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from shopstream.operators.config_fold import config_periods, latest_config
 from shopstream.plans.carts import cart_changes, cart_rows, merge_cart_changes, merge_changelog
 from shopstream.plans.comments import build_comment_fact, comment_rows, nearest_order_gap
-from shopstream.plans.dims import dimension_cells, dimension_rows, routed_changes, without_deleted
+from shopstream.plans.dims import deleted_keys, dimension_cells, dimension_rows, routed_changes
 from shopstream.plans.orders import order_mirror, order_rows, status_transitions
 from shopstream.sources.change_feed import parse_changes, quarantined
 from tests.feeds import change, feed
@@ -125,7 +125,7 @@ def test_dimension_cells_keep_latest_value_and_ignore_deletes(spark):
     dims = dimension_rows(dimension_cells(routed))
     rows = dims.collect()
     assert len(rows) == 1 and rows[0].sink_table == "dim_t" and rows[0].info == {"id": "1", "a": "3", "b": "2"}
-    assert without_deleted(dims, routed).count() == 0
+    assert dims.join(deleted_keys(routed), ["sink_table", "rk"], "left_anti").count() == 0
 
 
 def test_config_create_update_delete_leaves_no_entry(spark):

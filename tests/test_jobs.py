@@ -46,6 +46,24 @@ def test_dim_sync_job_relays_creates_tables_and_writes_dimensions(spark, data_ro
     assert {"dim_spu_info", "dim_trademark", "dim_sku_info"} <= names
     back = spark.read.parquet(f"{out}/dims").select("sink_table", "rk", "info")
     assert back.count() == written.count() == dims.dim_sync(spark, d).count()
+    counts = {r.sink_table: r["count"] for r in back.groupBy("sink_table").count().collect()}
+    assert counts and all(spark.table(f"default.{name}").count() == n for name, n in counts.items())
+
+
+def test_deleted_dimension_keys_stay_deleted_after_a_rebuild(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    out = tempfile.mkdtemp(prefix="dim-deletes-")
+    config = dims.read_config(spark, d)
+    before = jobs.run_dim_sync_job(spark, d, out, namespace="default", config=config)
+    whole = before.groupBy("sink_table").count().orderBy("count").first()
+    one = before.where(F.col("sink_table") != whole.sink_table).orderBy("sink_table", "rk").first()
+    left = before.count() - whole["count"] - 1
+    keys = before.where((F.col("sink_table") == whole.sink_table)
+                        | ((F.col("sink_table") == one.sink_table) & (F.col("rk") == one.rk)))
+    dims.delete_stored_keys(spark, keys.select("sink_table", "rk", F.lit(2**60).alias("deleted_ms")), out)
+    assert dims.read_dimension_store(spark, out).count() == left
+    assert jobs.run_dim_sync_job(spark, d, out, namespace="default").count() == left
+    spark.catalog.refreshTable(f"default.{whole.sink_table}")
 
 
 def test_table_actions_skip_drops_unless_allowed(spark):
