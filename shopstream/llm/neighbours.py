@@ -3,8 +3,10 @@
 Equal vectors are indexed once.  Every shard holds a hierarchy of graphs as flat
 neighbour arrays: each layer keeps about one in ``LINKS`` vectors of the layer
 below, and a search walks down from the top.  Because shards are small, links are
-picked from exact neighbours.  Query blocks meet every shard, and the best rows of
-all shards are merged.
+picked from exact neighbours.  Query blocks meet every shard, in rounds that double
+the shards searched.  A query takes the score of its k-th best row so far into the next
+round, where only rows that reach it are returned and merged: about k a round, however
+many shards there are.
 """
 
 from __future__ import annotations
@@ -166,11 +168,8 @@ def nearest_vectors(vectors: DataFrame, queries, id_col: str = "vec_id", vector_
                          "graph": pa.array([store.getvalue()], pa.binary())})
 
     graphs = classes.groupBy("shard").applyInArrow(build, "shard int, graph binary").checkpoint()
-    asked = rows.where(queries)
+    asked = rows.where(queries).checkpoint()
     blocks = max(1, math.ceil(asked.count() / QUERY_BLOCK))
-    asked = asked.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")).agg(
-        F.collect_list(F.struct("id", "vector")).alias("queries"))
-    pairs = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).join(graphs, "shard")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,14 +187,29 @@ def nearest_vectors(vectors: DataFrame, queries, id_col: str = "vec_id", vector_
                 inner = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
                 vec = ids[np.repeat(ends[hit] - sizes, sizes) + inner]
                 query = np.repeat(query_ids[row], sizes)
-                other = vec != query
+                row, scores = np.repeat(row, sizes), np.repeat(scores, sizes)
+                able = np.flatnonzero((vec != query) & (scores >= wanted.values.field("bound").to_numpy()[row]))
+                able = able[np.lexsort((vec[able], -scores[able], row[able]))]
+                # Of one shard, too, only the k best can count.
+                able = able[np.arange(len(able)) - np.searchsorted(row[able], row[able]) < k]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(query[other]), pa.array(vec[other]), pa.array(np.repeat(scores, sizes)[other])],
+                    [pa.array(query[able]), pa.array(vec[able]), pa.array(scores[able])],
                     ["query_id", "found_id", "score"])
 
-    hits = pairs.select("queries", "graph").mapInArrow(search, "query_id long, found_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "found_id")
-    best = hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    best = spark.createDataFrame([], "query_id long, found_id long, score double, rank int")
+    first = 0
+    while first < shards:
+        last = min(shards, max(1, 2 * first)) - 1
+        bounds = best.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("bound"))
+        bounded = asked.join(bounds, "id", "left").withColumn("bound", F.coalesce("bound", F.lit(float("-inf"))))
+        grouped = bounded.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")).agg(
+            F.collect_list(F.struct("id", "vector", "bound")).alias("queries"))
+        pairs = grouped.withColumn("shard", F.explode(F.sequence(F.lit(first), F.lit(last)))).join(graphs, "shard")
+        hits = pairs.select("queries", "graph").mapInArrow(search, "query_id long, found_id long, score double")
+        best = best.drop("rank").unionByName(hits).withColumn("rank", F.row_number().over(order)).where(
+            F.col("rank") <= k).checkpoint()
+        first = last + 1
     return best.select("query_id", "rank", F.col("found_id").alias(id_col), "score")
 
 

@@ -16,7 +16,7 @@ def test_shards_are_even_and_gapless(spark):
     assert sharding.assign_shards(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
-def test_neighbours_reach_the_exact_ones(spark):
+def test_neighbours_reach_the_exact_ones(spark, monkeypatch):
     draw = np.random.default_rng(6)
     vectors = draw.normal(size=(1500, 16)).astype(np.float32).round(3)
     vectors[::3] = vectors[0]
@@ -30,6 +30,11 @@ def test_neighbours_reach_the_exact_ones(spark):
         hits += len(set(order) & set(rows.vec_id))
         assert np.allclose(rows.sort_values("rank").score, scores[query][rows.sort_values("rank").vec_id])
     assert hits >= 0.9 * 300
+    # More shards than one: rounds with bounds find as much.
+    monkeypatch.setattr(neighbours, "SHARD_VECTORS", 150)
+    split = neighbours.nearest_vectors(table, F.col("id") % 50 == 0, k=10).toPandas()
+    both = found.merge(split, on=["query_id", "vec_id"])
+    assert split.groupby("query_id").size().eq(10).all() and len(both) >= 0.9 * 300
     assert neighbours.nearest_vectors(table.limit(0), F.lit(True)).count() == 0
 
 
