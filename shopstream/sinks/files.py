@@ -33,6 +33,16 @@ def write_topic(df: DataFrame, target: str, value_col: str = "value", kafka_opti
     df.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(target)
 
 
+def route_messages(routed: DataFrame, topic_prefix: str) -> DataFrame:
+    """``(topic, value)`` rows that send each route to its own topic ``<topic_prefix><route>``."""
+    return routed.select(F.concat(F.lit(topic_prefix), "route").alias("topic"), "value")
+
+
+def publish_routes(routed: DataFrame, kafka_options: dict, topic_prefix: str = "") -> None:
+    """Publish routed rows to Kafka, one topic per route."""
+    route_messages(routed, topic_prefix).write.format("kafka").options(**kafka_options).save()
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Overwrite only the partitions present in ``df`` (dynamic partition overwrite).
 

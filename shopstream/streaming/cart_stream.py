@@ -24,7 +24,7 @@ from shopstream.session import ensure_checkpoint_dir, new_run_dir, use_job_setti
 from shopstream.sinks.files import write_partitioned
 from shopstream.sources.change_feed import parse_changes
 from shopstream.sources.tables import spread_small_input, table_path
-from shopstream.streaming.runner import FEED_SCHEMA, StreamRun, await_run, file_stream, path_exists
+from shopstream.streaming.runner import FEED_SCHEMA, StreamRun, await_run, open_feed, path_exists
 
 
 def upsert_cart_batch(batch: DataFrame, batch_id: int, table_dir: str, changes_dir: str) -> None:
@@ -44,12 +44,12 @@ def upsert_cart_batch(batch: DataFrame, batch_id: int, table_dir: str, changes_d
         changes.unpersist()
 
 
-def start_cart_table_stream(spark: SparkSession, feed_path: str, table_dir: str, changes_dir: str,
+def start_cart_table_stream(spark: SparkSession, source: str | DataFrame, table_dir: str, changes_dir: str,
                             checkpoint_dir: str, max_files_per_trigger: int | None = None,
                             available_now: bool = True):
     """Start the cart table stream from a landed feed folder."""
     use_job_settings(spark)
-    feed = file_stream(spark, feed_path, FEED_SCHEMA, max_files_per_trigger)
+    feed = open_feed(spark, source, FEED_SCHEMA, max_files_per_trigger)
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
     return (feed.writeStream.option("checkpointLocation", checkpoint_dir).trigger(**trigger)
             .foreachBatch(lambda df, n: upsert_cart_batch(df, n, table_dir, changes_dir)).start())

@@ -20,7 +20,7 @@ from shopstream.session import new_run_dir, use_job_settings
 from shopstream.sinks.files import write_partitioned
 from shopstream.sources.change_feed import parse_changes, quarantined
 from shopstream.sources.tables import read_table, table_path
-from shopstream.streaming.runner import FEED_SCHEMA, StreamRun, await_run, file_stream
+from shopstream.streaming.runner import FEED_SCHEMA, StreamRun, await_run, open_feed
 
 # Tolerated disorder of change events.
 CHANGE_DELAY = "3 seconds"
@@ -32,12 +32,12 @@ FACT_SCHEMA = T.StructType([
         else T.StringType()) for c in FACT_COLUMNS])
 
 
-def start_comment_fact_stream(spark: SparkSession, feed_path: str, dic_names: DataFrame,
+def start_comment_fact_stream(spark: SparkSession, source: str | DataFrame, dic_names: DataFrame,
                               out_dir: str, checkpoint_dir: str, delay: str = CHANGE_DELAY,
                               max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the streaming fact job; returns the running queries (fact, quarantine)."""
     use_job_settings(spark)
-    parsed = parse_changes(file_stream(spark, feed_path, FEED_SCHEMA, max_files_per_trigger))
+    parsed = parse_changes(open_feed(spark, source, FEED_SCHEMA, max_files_per_trigger))
     fact = build_comment_fact(parsed, dic_names, watermark=delay)
     text = fact.select(F.to_json(F.struct(*FACT_COLUMNS)).alias("value"))
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
@@ -84,7 +84,7 @@ def name_batch(batch: DataFrame, batch_id: int, dictionary_path: str, out_dir: s
     write_partitioned(text, f"{out_dir}/fact", ["batch_id"])
 
 
-def start_comment_fact_stream_fresh_names(spark: SparkSession, feed_path: str, dictionary_path: str,
+def start_comment_fact_stream_fresh_names(spark: SparkSession, source: str | DataFrame, dictionary_path: str,
                                           out_dir: str, checkpoint_dir: str, delay: str = CHANGE_DELAY,
                                           max_files_per_trigger: int | None = None,
                                           available_now: bool = True):
@@ -94,7 +94,7 @@ def start_comment_fact_stream_fresh_names(spark: SparkSession, feed_path: str, d
     dictionary, so a name added or changed later applies from the next batch on.
     """
     use_job_settings(spark)
-    parsed = parse_changes(file_stream(spark, feed_path, FEED_SCHEMA, max_files_per_trigger))
+    parsed = parse_changes(open_feed(spark, source, FEED_SCHEMA, max_files_per_trigger))
     fact = review_fact(comment_rows(parsed, None), order_versions(parsed), watermark=delay)
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
     return (fact.writeStream.option("checkpointLocation", checkpoint_dir).trigger(**trigger)

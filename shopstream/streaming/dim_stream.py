@@ -26,7 +26,7 @@ from shopstream.sinks.files import write_partitioned
 from shopstream.sources.change_feed import IMAGE, SEQ_TYPE, parse_changes
 from shopstream.sources.config import read_config
 from shopstream.sources.tables import spread_small_input, table_path
-from shopstream.streaming.runner import FEED_SCHEMA, StreamRun, await_run, file_stream, path_exists
+from shopstream.streaming.runner import FEED_SCHEMA, StreamRun, await_run, open_feed, path_exists
 
 FEED_DATA = "data"
 FEED_CONFIG = "config"
@@ -91,14 +91,21 @@ def read_dimensions(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_dim_sync_stream(spark: SparkSession, data_dir: str, out_dir: str, checkpoint_dir: str,
-                          max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start the dimension sync over the data and config feeds of a data folder."""
+                          max_files_per_trigger: int | None = None, available_now: bool = True,
+                          changes: DataFrame | None = None, config_changes: DataFrame | None = None,
+                          config: DataFrame | None = None):
+    """Start the dimension sync over the data and config feeds of a data folder.
+
+    ``changes`` and ``config_changes`` are streams that replace the stored feeds (see
+    ``topic_stream``), ``config`` a starting configuration read elsewhere (``read_config_jdbc``).
+    """
     use_job_settings(spark)
     ensure_checkpoint_dir(spark)
-    data = file_stream(spark, table_path(data_dir, "db_changes"), FEED_SCHEMA, max_files_per_trigger)
-    cfg = file_stream(spark, table_path(data_dir, "config_changes"), FEED_SCHEMA, max_files_per_trigger)
+    data = open_feed(spark, table_path(data_dir, "db_changes") if changes is None else changes, FEED_SCHEMA, max_files_per_trigger)
+    cfg = open_feed(spark, table_path(data_dir, "config_changes") if config_changes is None else config_changes,
+                    FEED_SCHEMA, max_files_per_trigger)
     feed = data.withColumn("feed", F.lit(FEED_DATA)).unionByName(cfg.withColumn("feed", F.lit(FEED_CONFIG)))
-    bootstrap = read_config(spark, data_dir)
+    bootstrap = read_config(spark, data_dir) if config is None else config
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
     return (feed.writeStream.option("checkpointLocation", checkpoint_dir).trigger(**trigger)
             .foreachBatch(lambda df, n: sync_batch(df, n, bootstrap, out_dir)).start())

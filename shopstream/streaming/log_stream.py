@@ -24,10 +24,10 @@ from shopstream.operators.latest import latest_by
 from shopstream.operators.visitor import final_states, first_visits, repair_new_flags_ttl
 from shopstream.plans.logs import route_repaired, split_logs
 from shopstream.session import ensure_checkpoint_dir, new_run_dir, use_job_settings
-from shopstream.sinks.files import write_partitioned
+from shopstream.sinks.files import publish_routes, write_partitioned
 from shopstream.sources.app_logs import parse_logs, valid_logs
 from shopstream.sources.tables import spread_small_input, table_path
-from shopstream.streaming.runner import LOG_FEED_SCHEMA, StreamRun, await_run, file_stream, path_exists
+from shopstream.streaming.runner import LOG_FEED_SCHEMA, StreamRun, await_run, open_feed, path_exists
 
 # Device-hash buckets of the state table; a batch reads only the buckets of its devices.
 DEVICE_BUCKETS = 64
@@ -112,16 +112,28 @@ def _process_expiring(spark: SparkSession, parsed: DataFrame, batch_id: int, out
     write_partitioned(routed, out_dir, ["route", "batch_id"])
 
 
-def start_app_log_split_stream(spark: SparkSession, feed_path: str, out_dir: str, state_dir: str,
+def start_app_log_split_stream(spark: SparkSession, source: str | DataFrame, out_dir: str, state_dir: str,
                                checkpoint_dir: str, max_files_per_trigger: int | None = None,
-                               available_now: bool = True, ttl_ms: int | None = None):
-    """Start the log job.  ``ttl_ms`` (event time) makes the first-visit memory expire."""
+                               available_now: bool = True, ttl_ms: int | None = None,
+                               kafka_options: dict | None = None, topic_prefix: str = ""):
+    """Start the log job.  ``ttl_ms`` (event time) makes the first-visit memory expire.
+
+    With ``kafka_options`` each stored batch is also published, every route to topic
+    ``<topic_prefix><route>``; a batch replayed after a failure is published again.
+    """
     use_job_settings(spark)
     ensure_checkpoint_dir(spark)
-    feed = file_stream(spark, feed_path, LOG_FEED_SCHEMA, max_files_per_trigger)
+    feed = open_feed(spark, source, LOG_FEED_SCHEMA, max_files_per_trigger)
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        process_log_batch(batch, batch_id, out_dir, state_dir, ttl_ms)
+        if kafka_options:
+            stored = batch.sparkSession.read.schema(ROUTED_SCHEMA).parquet(out_dir)
+            publish_routes(stored.where(F.col("batch_id") == batch_id), kafka_options, topic_prefix)
+
     return (feed.writeStream.option("checkpointLocation", checkpoint_dir).trigger(**trigger)
-            .foreachBatch(lambda df, n: process_log_batch(df, n, out_dir, state_dir, ttl_ms)).start())
+            .foreachBatch(run_batch).start())
 
 
 def read_routed(spark: SparkSession, out_dir: str) -> DataFrame:
