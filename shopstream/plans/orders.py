@@ -55,7 +55,7 @@ def order_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_mirror(order_rows(read_changes(spark, data_dir)))
 
 
-_ORDER_IMAGE_CTE = CHANGE_ENVELOPE_CTE + """,
+ORDER_IMAGE_CTE = CHANGE_ENVELOPE_CTE + """,
 order_msgs AS (
   SELECT msg_id, op, ts_ms, file, pos, rw,
          CASE WHEN json_type(value, '$.after') = 'OBJECT' AND json_extract_string(value, '$.after') <> '{}'
@@ -65,7 +65,7 @@ order_msgs AS (
 
 # Reference SQL (DuckDB): one typed row per order change.
 ORDER_ROWS_SQL = f"""
-WITH {_ORDER_IMAGE_CTE}
+WITH {ORDER_IMAGE_CTE}
 SELECT msg_id, op, ts_ms AS tm_ms,
        {', '.join(int_field('im', f) + ' AS ' + f for f in ORDER_INT_FIELDS)},
        {', '.join(text_field('im', f) + ' AS ' + f for f in ORDER_TEXT_FIELDS)},
@@ -75,7 +75,7 @@ FROM order_msgs
 
 # Reference SQL (DuckDB): the latest image per order id, deletes removed.
 ORDER_MIRROR_SQL = f"""
-WITH {_ORDER_IMAGE_CTE},
+WITH {ORDER_IMAGE_CTE},
 typed AS (
   SELECT {int_field('im', 'id')} AS id, op AS last_op, ts_ms AS tm_ms,
          {int_field('im', 'user_id')} AS user_id, {int_field('im', 'province_id')} AS province_id,
