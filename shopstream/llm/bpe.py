@@ -60,10 +60,10 @@ class MergeAutomaton:
         self.sizes = {number: len(token) for token, number in self.numbers.items()}
         # The next shorter token that begins a token's spelling (none for single symbols).
         self.shorter = {number: self._prefix(token) for token, number in self.numbers.items()}
-        # Length of the longest token that begins with the same three symbols.
+        # Length of the longest token that begins with the same five symbols.
         self.reach: dict[str, int] = {}
         for token in self.numbers:
-            self.reach[token[:3]] = max(self.reach.get(token[:3], 0), len(token))
+            self.reach[token[:5]] = max(self.reach.get(token[:5], 0), len(token))
         self.span = max(self.labels, default=0) + 1
         self.table: dict[int, bool] = {}
 
@@ -120,7 +120,7 @@ class MergeAutomaton:
         token = None
         while True:
             if token is None:
-                for end in range(min(length, at + reach(word[at:at + 3], 2)), at, -1):
+                for end in range(min(length, at + reach(word[at:at + 5], 4)), at, -1):
                     token = numbers(word[at:end])
                     if token is not None:
                         break
@@ -190,14 +190,16 @@ class Encoder:
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a whole text; null and empty texts have none."""
-        parts = self.marks.split(text or "") if self.marks else [text or ""]
+        text = text or ""
+        # Plain substring searches are far faster than the pattern, and few texts hold a special token.
+        parts = self.marks.split(text) if any(mark in text for mark in self.special) else [text]
         ids: list = []
         for part in parts:
             if part in self.special:
                 ids.append((self.special[part],))
                 continue
             # Python also splits at four control characters that the pattern keeps in words.
-            pieces = part.split() if CONTROLS.isdisjoint(part) else regex.split(r"\s+", part)
+            pieces = regex.split(r"\s+", part) if any(mark in part for mark in CONTROLS) else part.split()
             for piece in filter(None, pieces):
                 ids.append(self.recent.get(piece) or self._piece(piece))
         return np.fromiter(chain.from_iterable(ids), np.int32)

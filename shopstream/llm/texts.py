@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -34,6 +35,14 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     return [value or b"" for value in column.cast(pa.large_binary()).to_pylist()]
 
 
+def python_values(column: pa.Array) -> list:
+    """Python values of a column; lists of numbers are converted in bulk, a null list to an empty one."""
+    if not pa.types.is_list(column.type) or not pa.types.is_integer(column.type.value_type) or column.values.null_count:
+        return column.to_pylist()
+    numbers, bounds = column.values.to_numpy(), column.offsets.to_pylist()
+    return [numbers[first:end].tolist() for first, end in pairwise(bounds)]
+
+
 def output_schema(df: DataFrame, outputs: str, drop: tuple[str, ...] = ()) -> T.StructType:
     """Columns of ``df`` followed by ``outputs`` (a DDL list).
 
@@ -61,7 +70,7 @@ def map_texts(df: DataFrame, text_col: str, outputs: str,
         for batch in batches:
             if not batch.num_rows:
                 continue
-            texts = batch.column(batch.schema.names.index(text_col)).to_pylist()
+            texts = python_values(batch.column(batch.schema.names.index(text_col)))
             values = [v if isinstance(v, pa.Array) else pa.array(v) for v in function(texts)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(batch.schema.names.index(name)) for name in kept] + values, kept + added)

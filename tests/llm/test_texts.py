@@ -3,10 +3,12 @@
 import math
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shopstream.llm import bpe, decontaminate, language, quality, toxicity
+from shopstream.llm.texts import python_values
 
 SCHEMA = "doc_id long, text string, score string"
 # Made-up sentences in four languages.
@@ -108,3 +110,11 @@ def test_rules_learn_quality_and_survive_odd_texts(spark):
     assert all((rows[i] < 0.7) == (i % 4 == 0) for i in range(240)) and len(rows) == 242
     assert all(0 <= score <= 1 and not math.isnan(score) for score in rows.values())
     assert quality.fit_quality(docs, labels.limit(0), F.lit(True), label_col="bad").rules == ()
+
+
+def test_number_lists_convert_in_bulk_like_one_by_one():
+    rows = pa.array([[9], [1, 2], None, [], [3]], pa.list_(pa.int32()))
+    assert python_values(rows) == [[9], [1, 2], [], [], [3]]
+    assert python_values(rows[1:4]) == [[1, 2], [], []]
+    assert python_values(pa.array([[1, None]])) == [[1, None]]
+    assert python_values(pa.array(["a", None])) == ["a", None]
