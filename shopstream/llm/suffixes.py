@@ -116,7 +116,8 @@ class Windows:
         self.data, self.text_starts = joined_texts(docs, text_col)
         self.sums = prefix_sums(self.data)
         n, gram = len(self.data), min(GRAM, length)
-        self.first = self.last = self.keys = self.contents = np.zeros(0, np.int64)
+        self.first = self.last = np.zeros(0, np.int64)
+        self.keys = self.contents = np.zeros(0, np.uint64)
         self.looped = np.zeros(0, bool)
         if n < length:
             return
@@ -149,7 +150,9 @@ class Windows:
         """Distinct keys, what surrounds them here (one number), and each piece's place among them."""
         distinct, inverse = np.unique(self.keys, return_inverse=True)
         order = np.lexsort((self.contents, inverse))
-        fresh = np.concatenate(([True], (np.diff(inverse[order]) != 0) | (np.diff(self.contents[order]) != 0)))
+        # Empty when no text of the block reaches the length.
+        fresh = np.ones(len(order), bool)
+        fresh[1:] = (np.diff(inverse[order]) != 0) | (np.diff(self.contents[order]) != 0)
         owners = np.zeros(len(distinct), np.uint64)
         np.add.at(owners, inverse[order][fresh], self.contents[order][fresh])
         self.mixed_here = np.bincount(inverse[order][fresh], minlength=len(distinct)) > 1

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from shopstream.llm import simhash, substring, suffixes
+from shopstream.llm.blocks import BLOCK_BYTES
 
 SCHEMA = "doc_id long, text string, n_words string, lang string"
 
@@ -45,6 +46,18 @@ def test_strings_that_occur_twice_are_cut(docs, texts):
         assert rows[i].n_removed == gone.sum() and rows[i].n_bytes == len(value) and rows[i].n_words == "own"
 
 
+def test_blocks_without_a_long_text_are_kept_whole(spark):
+    short = [(1, "too short"), (2, ""), (3, None), (4, "too short")]
+    rows = suffixes.remove_repeated_strings(spark.createDataFrame(short, "doc_id long, text string").coalesce(1)).collect()
+    assert {row.doc_id: bytes(row.kept) for row in rows} == {i: (text or "").encode() for i, text in short}
+    # Made-up letters: a text longer than a block, which ends as it begins.
+    long = np.random.default_rng(5).integers(97, 123, BLOCK_BYTES + 1).astype(np.uint8).tobytes().decode()
+    docs = spark.createDataFrame([(1, "too short"), (2, long + long[:500])], "doc_id long, text string").coalesce(1)
+    rows = {row.doc_id: row for row in suffixes.remove_repeated_strings(docs).collect()}
+    assert bytes(rows[1].kept) == b"too short" and rows[1].n_removed == 0
+    assert bytes(rows[2].kept).decode() == long[500:] and (rows[2].n_removed, rows[2].n_spans) == (1000, 2)
+
+
 def test_passages_of_earlier_documents_are_cut(docs, texts):
     words = {i: (text or "").split() for i, text in texts.items()}
     first = {}
