@@ -21,17 +21,19 @@ from shopstream.llm.texts import held_out, map_texts, prepare_workers
 from shopstream.session import ensure_checkpoint_dir
 from shopstream.sources.tables import read_table
 
-# Bytes with a symbol of their own; rarer ones share the last symbol.
-SYMBOLS = 64
-# Training documents (about), four-byte sequences and three-byte contexts kept, at most.
+# Different training texts of each language (about), and four-byte sequences kept of all languages, at most.
 TRAINING_DOCS = 20_000
 SEQUENCES = 1_500_000
-CONTEXTS = 16_000
 # Positions scored at once.
 SLICE = 1 << 19
 
 # Letters keep their (lower-case) bytes; every other ASCII character counts as a space.
 LETTERS = bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
+# Every byte that UTF-8 letters and spaces can hold has a symbol of its own.
+USED_BYTES = [32, *range(97, 123), *range(0x80, 0xC0), *range(0xC2, 0xF5)]
+SYMBOLS = len(USED_BYTES)
+SYMBOL_OF = np.zeros(256, np.uint8)
+SYMBOL_OF[USED_BYTES] = np.arange(SYMBOLS)
 
 
 def letter_bytes(texts: list) -> tuple[np.ndarray, np.ndarray]:
@@ -49,21 +51,44 @@ def sequences(symbols: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ContextTrees:
-    """Frozen statistics of all languages."""
+    """Frozen statistics of all languages, one column each.
+
+    Sequences of three symbols that occur have rows from 1 on.  ``four``, ``three`` and
+    ``two`` are the code lengths of the last symbol of a sequence; ``leave_three`` and
+    ``leave_two`` are those of the escape from a context.
+    """
 
     languages: list[str]
-    symbol_of: np.ndarray
     row_of: np.ndarray
-    bits: np.ndarray
+    entry: np.ndarray
+    four: np.ndarray
+    three: np.ndarray
+    two: np.ndarray
+    leave_three: np.ndarray
+    leave_two: np.ndarray
+
+    def costs(self, numbers: np.ndarray) -> np.ndarray:
+        """Bits that each language needs for the last symbol of each sequence."""
+        rows = self.row_of[numbers // SYMBOLS]
+        entries = self.entry[rows * SYMBOLS + numbers % SYMBOLS]
+        costs = self.four[entries]
+        new = np.flatnonzero(entries < 0)
+        if len(new):
+            # No language has seen these sequences, so all escape to shorter contexts.
+            ends = numbers[new] % SYMBOLS ** 3
+            shorter = self.row_of[ends]
+            costs[new] = self.leave_three[rows[new]] + np.where(
+                shorter[:, None] > 0, self.three[shorter],
+                self.leave_two[ends // SYMBOLS] + self.two[ends % SYMBOLS ** 2])
+        return costs
 
     def code_lengths(self, texts: list) -> np.ndarray:
         """Bits that each language needs for each text."""
         data, starts = letter_bytes(texts)
-        symbols, total = self.symbol_of[data], np.zeros((len(texts), len(self.languages)))
+        symbols, total = SYMBOL_OF[data], np.zeros((len(texts), len(self.languages)))
         for begin in range(3, len(symbols), SLICE):
             end = min(begin + SLICE, len(symbols))
-            numbers = sequences(symbols[begin - 3:end])
-            costs = self.bits[self.row_of[numbers // SYMBOLS] * SYMBOLS + numbers % SYMBOLS]
+            costs = self.costs(sequences(symbols[begin - 3:end]))
             cuts = np.unique(np.concatenate(([begin], starts[(starts > begin) & (starts < end)])))
             np.add.at(total, np.searchsorted(starts, cuts, "right") - 1,
                       np.add.reduceat(costs, cuts - begin, axis=0, dtype=np.float64))
@@ -80,67 +105,85 @@ class ContextTrees:
         return ([self.languages[i] if ok else "und" for i, ok in zip(best, lettered)], np.where(lettered, share, 0.0))
 
 
-def _escaped(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Code lengths in contexts with these counts, escaping to those of the shorter contexts.
+def _level(counts: np.ndarray, context: np.ndarray, size: int, shorter) -> tuple[np.ndarray, np.ndarray]:
+    """Code lengths of symbols with these counts in their contexts, and of the escape from each context.
 
-    A context seen ``n`` times with ``d`` different successors escapes with
-    probability ``d / (n + d)``; one never seen costs nothing to leave.
+    A context seen ``n`` times with ``d`` different successors escapes with probability
+    ``d / (n + d)`` to the code lengths ``shorter``; one never seen costs nothing to leave.
     """
-    total, kinds = counts.sum(-1, keepdims=True), (counts > 0).sum(-1, keepdims=True)
+    total, kinds = np.bincount(context, counts, size), np.bincount(context, counts > 0, size)
     with np.errstate(divide="ignore", invalid="ignore"):
-        own, escape = -np.log2(counts / (total + kinds)), -np.log2(kinds / (total + kinds))
-    return np.where(counts > 0, own, shorter + np.where(total > 0, escape, 0.0))
-
-
-def build_trees(languages: list[str], symbol_of: np.ndarray, language: np.ndarray, sequence: np.ndarray,
-                count: np.ndarray) -> ContextTrees:
-    """Turn counts of four-symbol sequences per language into one table of code lengths."""
-    context_total = np.bincount(sequence // SYMBOLS, count, SYMBOLS ** 3)
-    kept = np.argsort(-context_total, kind="stable")[:CONTEXTS]
-    kept = np.sort(kept[context_total[kept] > 1])
-    # Contexts of two symbols have the first rows, the kept ones of three symbols the rest.
-    row_of = np.arange(SYMBOLS ** 3, dtype=np.int32) % SYMBOLS ** 2
-    row_of[kept] = SYMBOLS ** 2 + np.arange(len(kept))
-    bits = np.empty(((SYMBOLS ** 2 + len(kept)) * SYMBOLS, len(languages)), np.float32)
-    place = np.full(SYMBOLS ** 3, -1)
-    place[kept] = np.arange(len(kept))
+        leave = np.where(total > 0, -np.log2(kinds / (total + kinds)), 0.0)
+        own = -np.log2(counts / (total + kinds)[context])
+    return np.where(counts > 0, own, leave[context] + shorter), leave
+
+
+def build_trees(languages: list[str], language: np.ndarray, sequence: np.ndarray, count: np.ndarray) -> ContextTrees:
+    """Turn counts of four-symbol sequences per language into tables of code lengths."""
+    known, place = np.unique(sequence, return_inverse=True)
+    # Row 0 stands for all sequences of three symbols that never occur.
+    triples = np.concatenate(([0], np.unique(np.concatenate([known // SYMBOLS, known % SYMBOLS ** 3])))).astype(np.int64)
+    row_of = np.zeros(SYMBOLS ** 3, np.int32)
+    row_of[triples[1:]] = np.arange(1, len(triples))
+    context, end = row_of[known // SYMBOLS], row_of[known % SYMBOLS ** 3]
+    entry = np.full(len(triples) * SYMBOLS, -1, np.int32)
+    entry[context * SYMBOLS + known % SYMBOLS] = np.arange(len(known))
+    pairs = np.arange(SYMBOLS ** 2)
+    sizes = (len(known), len(triples), len(pairs), len(triples), len(pairs))
+    tables = [np.empty((size, len(languages)), np.float32) for size in sizes]
     for number in range(len(languages)):
         ours = language == number
-        seq, n = sequence[ours], count[ours].astype(np.float64)
-        two = np.bincount(seq % SYMBOLS ** 3, n, SYMBOLS ** 3).reshape(SYMBOLS, SYMBOLS, SYMBOLS)
-        level = _escaped(two.sum((0, 1)), np.full(SYMBOLS, np.log2(SYMBOLS)))
-        level = _escaped(two, _escaped(two.sum(0), level)).reshape(-1, SYMBOLS)
-        held = place[seq // SYMBOLS] >= 0
-        three = np.bincount(place[seq[held] // SYMBOLS] * SYMBOLS + seq[held] % SYMBOLS, n[held], len(kept) * SYMBOLS)
-        deep = _escaped(three.reshape(-1, SYMBOLS), level[kept % SYMBOLS ** 2])
-        bits[:, number] = np.concatenate([level, deep]).ravel()
-    return ContextTrees(languages, symbol_of, row_of, bits)
+        n = np.bincount(place[ours], count[ours], len(known))
+        one, _ = _level(np.bincount(known % SYMBOLS, n, SYMBOLS), np.zeros(SYMBOLS, np.int64), 1, np.log2(SYMBOLS))
+        two, _ = _level(np.bincount(known % SYMBOLS ** 2, n, len(pairs)), pairs // SYMBOLS, SYMBOLS, one[pairs % SYMBOLS])
+        three, leave_two = _level(np.bincount(end, n, len(triples)), triples // SYMBOLS, len(pairs),
+                                  two[triples % SYMBOLS ** 2])
+        four, leave_three = _level(n, context, len(triples), three[end])
+        for table, values in zip(tables, (four, three, two, leave_three, leave_two)):
+            table[:, number] = values
+    return ContextTrees(languages, row_of, entry, *tables)
+
+
+def most_frequent(counted: DataFrame, languages: int, limit: int) -> DataFrame:
+    """About ``limit`` sequences, the most frequent of each language.
+
+    Languages with few sequences keep them all; the others share the rest evenly.
+    """
+    sizes = counted.groupBy("language", "n").count().orderBy("language", F.desc("n")).toArrow()
+    language, n, kinds = (sizes[name].to_numpy() for name in ("language", "n", "count"))
+    totals = np.bincount(language, kinds, languages)
+    if totals.sum() <= limit:
+        return counted
+    least, part = np.zeros(languages, np.int64), np.ones(languages)
+    for place, number in enumerate(np.argsort(totals, kind="stable")):
+        share = min(totals[number], limit / (languages - place))
+        limit -= share
+        own, sums = n[language == number], np.cumsum(kinds[language == number])
+        if len(own):
+            # Of the sequences as frequent as the last ones that fit, a part is picked by hash.
+            last = min(int(np.searchsorted(sums, share)), len(own) - 1)
+            size = kinds[language == number][last]
+            least[number], part[number] = own[last], (share - sums[last] + size) / size
+    bounds = [F.array(*map(F.lit, values.tolist()))[F.col("language")] for values in (least, part)]
+    picked = F.pmod(F.xxhash64("sequence"), F.lit(1 << 20)) < bounds[1] * (1 << 20)
+    return counted.where((F.col("n") > bounds[0]) | (F.col("n") == bounds[0]) & picked)
 
 
 def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
                   limit: int = TRAINING_DOCS) -> ContextTrees:
-    """Learn from about ``limit`` documents with a text and a language, picked by a hash of the text.
+    """Learn from about ``limit`` different texts of each language, picked by a hash of the text.
 
-    Sequences are counted where the texts are; only the counts come to the driver.
+    Every language has its own sample, so one that is rare in a large table is learned
+    as well.  Sequences are counted where the texts are; only the counts come to the driver.
     """
     prepare_workers(docs)
     ensure_checkpoint_dir(docs.sparkSession)
     known = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     known = known.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
-    share = min(1.0, limit / max(known.count(), 1))
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).checkpoint()
-    languages = [row.lang for row in sample.select("lang").distinct().orderBy("lang").collect()]
-
-    def count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(256, np.int64)
-        for batch in batches:
-            counts += np.bincount(letter_bytes(batch.column("text").to_pylist())[0], minlength=256)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(256), pa.int32()), pa.array(counts)], ["byte", "n"])
-
-    common = sample.mapInArrow(count_bytes, "byte int, n long").groupBy("byte").agg(F.sum("n").alias("n"))
-    common = common.where("n > 0").orderBy(F.desc("n"), "byte").limit(SYMBOLS - 1).collect()
-    symbol_of = np.full(256, SYMBOLS - 1, np.uint8)
-    symbol_of[[row.byte for row in common]] = np.arange(len(common))
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("text").alias("size")).checkpoint()
+    languages = [row.lang for row in sizes.orderBy("lang").collect()]
+    picked = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < F.lit(float(limit << 40)) / F.col("size")
+    sample = known.join(F.broadcast(sizes), "lang").where(picked).select("text", "lang").distinct()
 
     def count_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,15 +192,15 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
             for number, lang in enumerate(languages):
                 data, _ = letter_bytes(texts[langs == lang].tolist())
                 if len(data) > 3:
-                    found, counts = np.unique(sequences(symbol_of[data]), return_counts=True)
+                    found, counts = np.unique(sequences(SYMBOL_OF[data]), return_counts=True)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(found), number), pa.int32()), pa.array(found), pa.array(counts)],
                         ["language", "sequence", "n"])
 
     counted = sample.mapInArrow(count_sequences, "language int, sequence int, n long")
-    counted = counted.groupBy("language", "sequence").agg(F.sum("n").alias("n"))
-    table = counted.orderBy(F.desc("n"), "language", "sequence").limit(SEQUENCES).toArrow()
-    return build_trees(languages, symbol_of, *(table[name].to_numpy() for name in ("language", "sequence", "n")))
+    counted = counted.groupBy("language", "sequence").agg(F.sum("n").alias("n")).checkpoint()
+    table = most_frequent(counted, len(languages), SEQUENCES).toArrow()
+    return build_trees(languages, *(table[name].to_numpy() for name in ("language", "sequence", "n")))
 
 
 def identify_languages(docs: DataFrame, model: ContextTrees, text_col: str = "text") -> DataFrame:

@@ -70,6 +70,18 @@ def test_languages_of_unseen_sentences(spark):
     assert empty.predict(["the river"])[0] == ["und"]
 
 
+def test_rare_languages_are_learned_beside_a_dominant_one(spark, monkeypatch):
+    # Made-up rows: thousands of different English texts and one each in Greek and Georgian.
+    rare = {"el": "ο καιρός στον βορρά ήταν κρύος και το ποτάμι είχε παγώσει",
+            "ka": "ჩრდილოეთში ცივი ამინდი იყო და მდინარე გაიყინა"}
+    rows = [(f"{SENTENCES['en']} {i}", "en") for i in range(3000)] + [(text, lang) for lang, text in rare.items()]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    asked = ["το ποτάμι ήταν κρύο", "მდინარე ცივი იყო", "the river was cold"]
+    assert language.fit_languages(docs, limit=20).predict(asked)[0] == ["el", "ka", "en"]
+    monkeypatch.setattr(language, "SEQUENCES", 150)
+    assert language.fit_languages(docs, limit=20).predict(asked)[0] == ["el", "ka", "en"]
+
+
 def test_segments_equal_their_definition():
     def slow(scores, begin, end):
         best = max(((sum(scores[a:b]), a - b, -a, a, b) for a in range(begin, end) for b in range(a + 1, end + 1)),
