@@ -103,20 +103,27 @@ def dividing_line(values: np.ndarray, toxic: np.ndarray) -> float:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, keep: Column, id_col: str = "doc_id", text_col: str = "text",
                  label_col: str = "toxic", limit: int = TRAINING_ROWS) -> ToxicWords:
-    """Learn from at most ``limit`` labelled documents whose label rows satisfy ``keep``."""
+    """Learn from at most ``limit`` labelled documents whose label rows satisfy ``keep``.
+
+    The prior's word shares come from all of ``docs``, labelled or not.
+    """
     ensure_checkpoint_dir(docs.sparkSession)
     picked = label_sample(labels, id_col, label_col, keep, limit)
     sample = docs.select(F.col(id_col).alias("_label_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     sample = sample.join(picked, "_label_id").select("text", "_label").checkpoint()
     # A word counts once per text, so that one text's pet word doesn't pass for a toxic one.
-    words = sample.dropDuplicates(["text"]).select(
-        "_label", F.explode(F.array_distinct(F.split(F.lower("text"), WORD_BREAK))).alias("word")).where("word <> ''")
+    word = F.explode(F.array_distinct(F.split(F.lower("text"), WORD_BREAK))).alias("word")
+    words = sample.dropDuplicates(["text"]).select("_label", word).where("word <> ''")
     counts = words.groupBy("word").agg(F.sum("_label").alias("toxic"), F.sum(1 - F.col("_label")).alias("clean"))
     sums = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     toxic, clean = float(sums[0] or 0), float(sums[1] or 0)
     if not toxic or not clean:
         return ToxicWords({})
-    prior = PRIOR_WEIGHT * (F.col("toxic") + F.col("clean"))
+    corpus = docs.select(F.col(text_col).alias("text")).select(word).where("word <> ''")
+    corpus = corpus.groupBy("word").agg(F.count("*").alias("everywhere")).checkpoint()
+    everywhere = corpus.agg(F.sum("everywhere")).first()[0]
+    counts = counts.join(corpus, "word")
+    prior = PRIOR_WEIGHT * (toxic + clean) * F.col("everywhere") / float(everywhere)
 
     def odds(n: str, total: float) -> Column:
         return F.log((F.col(n) + prior) / (total + PRIOR_WEIGHT * (toxic + clean) - F.col(n) - prior))

@@ -115,6 +115,16 @@ def test_toxic_texts_score_high(spark):
     assert toxicity.fit_toxicity(docs, labels.limit(0), F.lit(True), label_col="bad").scores == {}
 
 
+def test_words_of_unlabelled_texts_count_in_the_prior(spark):
+    # Made-up insults stand for toxic words.
+    docs, labels = labelled(spark, lambda i: f"you {i} are a grumblefoot", lambda i: f"you {i} are kind")
+    others = spark.createDataFrame([(1000 + i, f"grumblefoot {i}", "x") for i in range(2000)], SCHEMA)
+    alone, among = (toxicity.fit_toxicity(texts, labels, F.lit(True), label_col="bad").scores[b"grumblefoot"]
+                    for texts in (docs, docs.union(others)))
+    # A word that is common in the whole corpus is weaker evidence.
+    assert among < alone - 0.5
+
+
 def test_rules_learn_quality_and_survive_odd_texts(spark):
     docs, labels = labelled(spark, lambda i: "BUY!! NOW!! " * (3 + i % 7), lambda i: f"a calm text number {i} on quiet rivers.")
     model = quality.fit_quality(docs, labels.withColumn("good", 1 - F.col("bad")), F.lit(True), label_col="good")
