@@ -33,12 +33,20 @@ def normalised(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass").translate(WORD_BYTES)
 
 
+def joined_words(words: list[bytes]) -> str:
+    """Words between single spaces, with one character for each of their bytes.
+
+    Texts are split before this: as characters, bytes 0x85 and 0xA0 of a letter would pass for white space.
+    """
+    return b" ".join([b"", *words, b""]).decode("latin-1")
+
+
 def item_windows(text: str | None, size: int = 10) -> list[str]:
     """Windows of ``size`` words of a benchmark text; a shorter text is one window."""
-    words = normalised(text).decode("latin-1").split()
+    words = normalised(text).split()
     if not words:
         return []
-    return [" " + " ".join(words[i:i + size]) + " " for i in range(max(1, len(words) - size + 1))]
+    return [joined_words(words[i:i + size]) for i in range(max(1, len(words) - size + 1))]
 
 
 @lru_cache(maxsize=2)
@@ -58,11 +66,10 @@ def build_automaton(items: tuple[str | None, ...], size: int) -> ahocorasick.Aut
 
 def scan(text: str | None, automaton: ahocorasick.Automaton) -> tuple[int, list[tuple[int, int]], set[int]]:
     """Word count, matched ranges of word numbers, and numbers of the items found."""
-    words = normalised(text).decode("latin-1").split()
+    words = normalised(text).split()
     if not words or not len(automaton):
         return len(words), [], set()
-    line = " " + " ".join(words) + " "
-    matches = list(automaton.iter(line))
+    matches = list(automaton.iter(joined_words(words)))
     if not matches:
         return len(words), [], set()
     starts = np.cumsum([0, *map(len, words)]) + np.arange(len(words) + 1)

@@ -50,6 +50,19 @@ def test_benchmark_windows_are_found_and_mapped_back(spark):
     assert decontaminate.find_benchmark(docs, items.limit(0)).where("size(items) > 0").count() == 0
 
 
+def test_letters_with_space_like_bytes_stay_in_their_words(spark):
+    # The UTF-8 forms of Å, à, Р and 酅 hold byte 0x85 or 0xA0.
+    question = "Åland à Рим 酅 один два три четыре пять шесть"
+    items = spark.createDataFrame([(1, question), (2, "à")], "item_id long, text string")
+    texts = ["Vi såg " + question + ", Рим", question.rsplit(" ", 1)[0], "Å"]
+    docs = spark.createDataFrame([(i, text, "x") for i, text in enumerate(texts)], SCHEMA)
+    rows = {row.doc_id: row for row in decontaminate.find_benchmark(docs, items).collect()}
+    assert [rows[i].n_words for i in range(3)] == [13, 9, 1]
+    assert [rows[i]["items"] for i in range(3)] == [["1", "2"], ["2"], []]
+    spans = decontaminate.byte_spans(texts[0], [tuple(span) for span in rows[0].word_spans])
+    assert [texts[0].encode()[a:b].decode() for a, b in spans] == [question]
+
+
 def test_benchmark_split_over_automata_gives_the_same(spark, monkeypatch):
     items = spark.createDataFrame([(i, text) for i, text in enumerate(SENTENCES.values())], "item_id long, text string")
     docs = spark.createDataFrame([(1, " ".join(SENTENCES.values()), "x")], SCHEMA)
