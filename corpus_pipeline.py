@@ -2,8 +2,8 @@
 
 Stages: drop low-quality documents, keep one document of each near-duplicate
 group, cut passages that earlier documents hold, drop documents with benchmark
-text, encode the rest.  Each stage takes ``(spark, docs, data_dir)``, where ``docs``
-is what the stage before it kept and ``data_dir`` holds the ``labels`` and
+text, encode the rest and decode it again.  Each stage takes ``(spark, docs, data_dir)``,
+where ``docs`` is what the stage before it kept and ``data_dir`` holds the ``labels`` and
 ``benchmark`` tables.
 """
 

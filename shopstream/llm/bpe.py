@@ -257,5 +257,6 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenize_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents with ``token_ids`` in place of the text, and their number."""
-    return encode_texts(docs, read_tokenizer()).withColumn("n_tokens", F.size("token_ids"))
+    """The documents with ``token_ids`` in place of the text, the text ``decoded`` from them, and their number."""
+    tokenizer = read_tokenizer()
+    return decode_tokens(encode_texts(docs, tokenizer), tokenizer).withColumn("n_tokens", F.size("token_ids"))

@@ -35,6 +35,16 @@ def test_tokens_equal_the_tokenizers_library(spark):
         assert row.token_ids == ids and row.decoded == known.decode(ids, skip_special_tokens=False)
 
 
+def test_tokenized_documents_keep_the_decoded_text(spark):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR names the folder of tokenizer files")
+    docs = spark.createDataFrame([(1, "The river was cold", "x"), (2, None, "x")], SCHEMA)
+    rows = {row.doc_id: row for row in bpe.tokenize_documents(spark, docs, "").collect()}
+    encoder = bpe.load_encoder(bpe.read_tokenizer())
+    assert rows[1].decoded == encoder.decode(rows[1].token_ids) != "" and rows[1].n_tokens == len(rows[1].token_ids)
+    assert (rows[2].decoded, rows[2].n_tokens) == ("", 0)
+
+
 def test_benchmark_windows_are_found_and_mapped_back(spark):
     question = "What is the Capital of France, and which river runs through it? Answer: Paris; the Seine."
     items = spark.createDataFrame([(1, question), (12, "short one"), (3, None), (4, "?!"), (1, question)],
