@@ -14,33 +14,23 @@ decoding emits the labels.
 from __future__ import annotations
 
 import json
-import os
-import unicodedata
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstream.llm.pretokens import WORD_END, WordSplitter, read_tokenizer
 from shopstream.llm.texts import map_texts
 from shopstream.sources.tables import read_table
 
-WORD_END = "</w>"
 # A symbol that ends a word is the same symbol moved up by this much.
 ENDING = 0x1000
-CONTROLS = frozenset("\x1c\x1d\x1e\x1f")
-# Words and arcs remembered per worker; the memory is emptied when full.
-REMEMBERED = 200_000
-
-
-def byte_symbols() -> list[str]:
-    """The printable character that stands for each byte in a byte-level vocabulary."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [byte for byte in range(256) if byte not in plain]
-    return [chr(byte if byte in plain else 256 + others.index(byte)) for byte in range(256)]
+# Arcs remembered per worker, and about how many bytes of pieces with their tokens (twice); both are emptied when full.
+REMEMBERED_ARCS = 300_000
+REMEMBERED_BYTES = 40 << 20
 
 
 class MergeAutomaton:
@@ -82,7 +72,7 @@ class MergeAutomaton:
         key = state * self.span + token
         known = self.table.get(key)
         if known is None:
-            if len(self.table) > 5 * REMEMBERED:
+            if len(self.table) > REMEMBERED_ARCS:
                 self.table.clear()
             known = self.table[key] = self._resolve(state, token)
         return known
@@ -157,50 +147,36 @@ class Encoder:
     def __init__(self, spec: str) -> None:
         loaded = json.loads(spec)
         model = loaded["model"]
-        self.special = {token["content"]: token["id"] for token in loaded["added_tokens"]}
+        self.splitter = WordSplitter(loaded)
         merges = [tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in model["merges"]]
         self.automaton = MergeAutomaton(model["vocab"], merges)
-        self.labels = self.automaton.labels | {number: token for token, number in self.special.items()}
-        self.words = regex.compile(loaded["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.symbols = byte_symbols()
-        self.endings = [chr(ord(symbol) + ENDING) for symbol in self.symbols]
+        self.labels = self.automaton.labels | {number: token for token, number in self.splitter.special.items()}
         self.recent: dict[str, tuple[int, ...]] = {}
         self.older: dict[str, tuple[int, ...]] = {}
+        self.room = REMEMBERED_BYTES
 
     def _piece(self, piece: str) -> tuple[int, ...]:
         """Tokens of text without white space; frequent pieces stay remembered."""
         found = self.older.get(piece)
         if found is None:
-            if not piece.isascii():
-                # Each character is lower-cased by itself, so a final sigma isn't special.
-                found = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
-            else:
-                found = piece.lower()
-            found = tuple(chain.from_iterable(map(self._word, self.words.findall(found))))
-        if len(self.recent) >= REMEMBERED:
-            self.older, self.recent = self.recent, {}
+            encode = self.automaton.encode_word
+            found = tuple(chain.from_iterable(
+                encode(word[:-1] + chr(ord(word[-1]) + ENDING)) for word in self.splitter.words(piece)))
+        # What an entry of a dictionary, a string and a tuple take.
+        self.room -= 200 + 4 * len(piece) + 8 * len(found)
+        if self.room < 0:
+            self.older, self.recent, self.room = self.recent, {}, REMEMBERED_BYTES
         self.recent[piece] = found
         return found
 
-    def _word(self, word: str) -> tuple[int, ...]:
-        data = word.encode("utf-8", "replace")
-        symbols = "".join(map(self.symbols.__getitem__, data[:-1])) + self.endings[data[-1]]
-        return self.automaton.encode_word(symbols)
-
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a whole text; null and empty texts have none."""
-        text = text or ""
-        # Plain substring searches are far faster than the pattern, and few texts hold a special token.
-        parts = self.marks.split(text) if any(mark in text for mark in self.special) else [text]
         ids: list = []
-        for part in parts:
-            if part in self.special:
-                ids.append((self.special[part],))
+        for part in self.splitter.parts(text):
+            if part in self.splitter.special:
+                ids.append((self.splitter.special[part],))
                 continue
-            # Python also splits at four control characters that the pattern keeps in words.
-            pieces = regex.split(r"\s+", part) if any(mark in part for mark in CONTROLS) else part.split()
-            for piece in filter(None, pieces):
+            for piece in self.splitter.pieces(part):
                 ids.append(self.recent.get(piece) or self._piece(piece))
         return np.fromiter(chain.from_iterable(ids), np.int32)
 
@@ -215,10 +191,9 @@ def load_encoder(spec: str) -> Encoder:
     return Encoder(spec)
 
 
-def read_tokenizer(path: str | None = None) -> str:
-    """Text of a tokenizer file; by default ``word_bpe_49k.json`` in the folder TOKENIZER_DIR names."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
-        return file.read()
+def _id_lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.cumsum([0, *map(len, arrays)])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(arrays)))
 
 
 def encode_texts(docs: DataFrame, tokenizer: str, text_col: str = "text") -> DataFrame:
@@ -227,9 +202,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, text_col: str = "text") -> Dat
 
     def run(texts: list) -> list:
         encoder = load_encoder(shared.value)
-        arrays = [encoder.encode(text) for text in texts]
-        offsets = np.cumsum([0, *map(len, arrays)])
-        return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(arrays)))]
+        return [_id_lists([encoder.encode(text) for text in texts])]
 
     return map_texts(docs, text_col, "token_ids array<int>", run, drop_text=True)
 
@@ -245,12 +218,26 @@ def decode_tokens(docs: DataFrame, tokenizer: str, ids_col: str = "token_ids") -
     return map_texts(docs, ids_col, "decoded string", run)
 
 
+def encode_and_decode(docs: DataFrame, tokenizer: str, text_col: str = "text") -> DataFrame:
+    """Replace each text by its ``token_ids`` and the text ``decoded`` from them, in one step.
+
+    A null or empty text gives an empty list and an empty text.  Input columns with these names
+    give way; repeated rows are encoded each.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def run(texts: list) -> list:
+        encoder = load_encoder(shared.value)
+        arrays = [encoder.encode(text) for text in texts]
+        return [_id_lists(arrays), [encoder.decode(ids.tolist()) for ids in arrays]]
+
+    return map_texts(docs, text_col, "token_ids array<int>, decoded string", run, drop_text=True)
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every stored document."""
-    tokenizer = read_tokenizer()
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    decoded = decode_tokens(encode_texts(docs, tokenizer), tokenizer)
-    return decoded.select(
+    return encode_and_decode(docs, read_tokenizer()).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
@@ -258,5 +245,4 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents with ``token_ids`` in place of the text, the text ``decoded`` from them, and their number."""
-    tokenizer = read_tokenizer()
-    return decode_tokens(encode_texts(docs, tokenizer), tokenizer).withColumn("n_tokens", F.size("token_ids"))
+    return encode_and_decode(docs, read_tokenizer()).withColumn("n_tokens", F.size("token_ids"))

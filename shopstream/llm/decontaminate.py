@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm.texts import output_schema, prepare_workers
+from shopstream.llm.texts import brought_back, output_schema, prepare_workers, set_aside
 from shopstream.sources.tables import read_table
 
 # Words hold digits, letters and all bytes of non-ASCII characters; A-Z count as a-z.
@@ -163,6 +163,6 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents in which no benchmark window occurs."""
-    found = find_benchmark(docs.withColumn("_names", F.lit(None).cast("string")), read_table(spark, data_dir, "benchmark"))
-    return found.where(F.size("word_spans") == 0).select(*docs.columns)
+    """The documents in which no benchmark window occurs, unchanged."""
+    found = find_benchmark(set_aside(docs), read_table(spark, data_dir, "benchmark"))
+    return brought_back(found.where(F.size("word_spans") == 0), docs.columns)

@@ -52,5 +52,10 @@ class WordSplitter:
     def words(self, piece: str) -> list[str]:
         """Words of a piece, each as the symbols of its bytes."""
         if piece.isascii():
-            return [word.translate(self.ascii) for word in self.pattern.findall(piece.lower())]
+            piece = piece.lower()
+            if piece.isalpha():
+                return [piece]
+            # Printable characters stand for themselves.
+            return self.pattern.findall(piece) if piece.isprintable() else [
+                word.translate(self.ascii) for word in self.pattern.findall(piece)]
         return [word for word, _ in self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(piece))]

@@ -99,7 +99,9 @@ def fit_rules(sample: DataFrame, label_col: str = "_label", trees: int = 20, dep
     (one half for an empty sample).
     """
     ensure_checkpoint_dir(sample.sparkSession)
-    sample = sample.select(F.col(label_col).alias("label"), *STATISTICS).coalesce(4).checkpoint()
+    sample = sample.select(F.col(label_col).alias("label"), *STATISTICS)
+    # Stored first: fewer partitions must not mean that few tasks read the documents.
+    sample = sample.checkpoint().coalesce(4)
     counts = {row["label"]: row["count"] for row in sample.groupBy("label").count().collect()}
     good, bad = counts.get(1.0, 0), counts.get(0.0, 0)
     if not good or not bad:

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstream.llm.components import connected_components
@@ -155,22 +155,32 @@ def fingerprint_links(prints: DataFrame, radius: int = 4) -> DataFrame:
     return rows.mapInArrow(compare, "a long, b long")
 
 
+def marked_groups(docs: DataFrame, id_col: str, text_col: str, shingle: int, radius: int) -> DataFrame:
+    """``doc``, ``digest`` (a hash of the text), ``simhash`` and ``group`` of every document.
+
+    The group is one fingerprint out of all that are linked; ids play no part in it.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    rows = docs.select(F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("digest"), F.col(text_col).alias("text"))
+    marked = with_fingerprints(rows, "text", shingle).checkpoint()
+    prints = marked.select("simhash").distinct().withColumn("node", F.col("simhash"))
+    moved = connected_components(fingerprint_links(prints, radius)).withColumnRenamed("node", "simhash")
+    return marked.join(moved, "simhash", "left").select(
+        "doc", "digest", "simhash", F.coalesce("root", "simhash").alias("group"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4,
                     radius: int = 4) -> DataFrame:
     """``id_col``, ``fingerprint`` (16 hex digits) and ``component_id`` of every document.
 
     Documents whose fingerprints differ in at most ``radius`` bits are linked; the
     component id is the smallest id reachable over links.  Texts without words
-    share fingerprint 0.  A row without an id keeps its fingerprint and takes the
-    component of the documents with that fingerprint (null if all lack an id).
+    share fingerprint 0.  A row without an id takes part with its fingerprint (its
+    component is null if all rows in it lack an id); rows that repeat an id count each.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    marked = with_fingerprints(docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")), "text", shingle)
-    marked = marked.checkpoint()
-    prints = marked.groupBy("simhash").agg(F.min("doc").alias("node"))
-    moved = connected_components(fingerprint_links(prints.where("node is not null"), radius))
-    roots = prints.join(moved, "node", "left").select("simhash", F.coalesce("root", "node").alias("component_id"))
-    return marked.join(roots, "simhash").select(
+    marked = marked_groups(docs, id_col, text_col, shingle, radius)
+    lowest = marked.groupBy("group").agg(F.min("doc").alias("component_id"))
+    return marked.join(lowest, "group").select(
         F.col("doc").alias(id_col), F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -180,6 +190,20 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop every document that has a near-duplicate group with a smaller id in it."""
-    extra = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each near-duplicate group: that with the smallest id (rows without one come last).
+
+    Rows are told apart by id and text, so an id may occur on several rows; of equal rows one stays.
+    """
+    key = ["_id", "_unnamed", "_digest"]
+
+    def keyed(id_col: str) -> list:
+        return [F.coalesce(id_col, F.lit(0)).alias("_id"), F.col(id_col).isNull().alias("_unnamed")]
+
+    marked = marked_groups(docs, "doc_id", "text", 4, 4)
+    first = marked.groupBy("group").agg(F.min(F.struct(F.col("doc").isNull(), "doc", "digest")).alias("first"))
+    kept = first.select("first.*").select(*keyed("doc"), F.col("digest").alias("_digest"))
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), *keyed("doc_id"), F.xxhash64("text").alias("_digest"))
+    rows = rows.join(kept, key, "left_semi")
+    # The join has placed and sorted the rows by key, so numbering equal ones moves nothing.
+    number = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
+    return rows.withColumn("_number", number).where("_number = 1").select("_row.*")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shopstream.llm.blocks import (DIGEST_SCHEMA, LAST, digest_table, flag_digests, joined_texts, map_blocks,
                                    map_blocks_with, read_flags, write_blocks)
 from shopstream.llm.hashing import covered, prefix_sums, span_digests, window_digests, words_of
-from shopstream.llm.texts import output_schema
+from shopstream.llm.texts import brought_back, output_schema, set_aside
 from shopstream.session import ensure_checkpoint_dir
 from shopstream.sources.tables import read_table
 
@@ -125,6 +125,6 @@ def passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents without passages that an earlier one holds; ``n_chars`` follows the new text."""
-    cleaned = remove_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
-    return cleaned.select(*docs.columns)
+    """The documents without passages that an earlier one holds; ``n_chars``, if there, follows the new text."""
+    cleaned = brought_back(remove_repeated_passages(set_aside(docs)), docs.columns)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned

@@ -53,6 +53,19 @@ def output_schema(df: DataFrame, outputs: str, drop: tuple[str, ...] = ()) -> T.
     return T.StructType([field for field in df.schema if field.name.lower() not in names] + list(added))
 
 
+def set_aside(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+    """Only id and text as columns of their own, and all columns but the text in ``_aside``.
+
+    Operators can then add columns without replacing any of the caller's.
+    """
+    return docs.select(id_col, text_col, F.struct(*[c for c in docs.columns if c != text_col]).alias("_aside"))
+
+
+def brought_back(docs: DataFrame, columns: list[str], text_col: str = "text") -> DataFrame:
+    """The columns that ``set_aside`` put away, in their order, with the text as it is now."""
+    return docs.select(*[F.col(text_col) if c == text_col else F.col("_aside")[c].alias(c) for c in columns])
+
+
 def map_texts(df: DataFrame, text_col: str, outputs: str,
               function: Callable[[list], list], drop_text: bool = False) -> DataFrame:
     """Add columns that ``function`` computes from batches of texts.

@@ -9,6 +9,7 @@ from __future__ import annotations
 import heapq
 import json
 from functools import lru_cache
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,46 +18,66 @@ from shopstream.llm.pretokens import WORD_END, WordSplitter, read_tokenizer
 from shopstream.llm.texts import map_texts
 from shopstream.sources.tables import read_table
 
-# Pieces of text whose count a worker remembers, and the longest one worth it.
+# Pieces of text whose count a worker remembers (twice), and the longest one worth it.
 REMEMBERED = 200_000
 LONGEST_REMEMBERED = 32
+# Longer words are merged with a heap.
+SHORT_WORD = 64
 
 
 class Merges:
-    """The merges of a tokenizer file by the pair they join."""
+    """The merges of a tokenizer file, each as one number that holds its rank and its token."""
 
     def __init__(self, model: dict) -> None:
         self.vocabulary = model["vocab"]
         self.span = max(self.vocabulary.values(), default=0) + 1
-        self.found: dict[int, tuple[int, int]] = {}
+        self.none = len(model["merges"]) * self.span
+        self.found: dict[int, int] = {}
         for rank, merge in enumerate(model["merges"]):
             a, b = merge.split(" ") if isinstance(merge, str) else merge
             pair = self.vocabulary[a] * self.span + self.vocabulary[b]
-            self.found[pair] = (rank, self.vocabulary[a + b])
+            self.found[pair] = rank * self.span + self.vocabulary[a + b]
 
     def count(self, word: str) -> int:
-        """Tokens left after merging a word's symbols, in time that grows little faster than its length."""
-        tokens = [self.vocabulary[symbol] for symbol in word[:-1]] + [self.vocabulary[word[-1] + WORD_END]]
+        """Tokens left after merging a word's symbols: always the first of the pairs with the lowest rank."""
+        tokens = [*map(self.vocabulary.__getitem__, word[:-1]), self.vocabulary[word[-1] + WORD_END]]
+        if len(tokens) > SHORT_WORD:
+            return self._count_long(tokens)
+        found, span, none = self.found.get, self.span, self.none
+        merges = [found(a * span + b, none) for a, b in pairwise(tokens)]
+        while merges and (best := min(merges)) < none:
+            at = merges.index(best)
+            tokens[at] = best % span
+            del tokens[at + 1], merges[at]
+            if at < len(merges):
+                merges[at] = found(tokens[at] * span + tokens[at + 1], none)
+            if at:
+                merges[at - 1] = found(tokens[at - 1] * span + tokens[at], none)
+        return len(tokens)
+
+    def _count_long(self, tokens: list[int]) -> int:
+        """The same in time that grows little faster than the length."""
         found, span, size = self.found.get, self.span, len(tokens)
         following, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        waiting = [(*merge, at) for at in range(size - 1) if (merge := found(tokens[at] * span + tokens[at + 1]))]
+        waiting = [(merge, at) for at in range(size - 1) if (merge := found(tokens[at] * span + tokens[at + 1])) is not None]
         heapq.heapify(waiting)
         left = size
         while waiting:
-            rank, whole, at = heapq.heappop(waiting)
+            merge, at = heapq.heappop(waiting)
             after = following[at]
             # The pair that was to merge here may have gone meanwhile.
-            if tokens[at] < 0 or after >= size or found(tokens[at] * span + tokens[after]) != (rank, whole):
+            if tokens[at] < 0 or after >= size or found(tokens[at] * span + tokens[after]) != merge:
                 continue
-            tokens[at], tokens[after] = whole, -1
+            whole = tokens[at] = merge % span
+            tokens[after] = -1
             after = following[at] = following[after]
             left -= 1
             if after < size:
                 before[after] = at
-                if merge := found(whole * span + tokens[after]):
-                    heapq.heappush(waiting, (*merge, at))
-            if before[at] >= 0 and (merge := found(tokens[before[at]] * span + whole)):
-                heapq.heappush(waiting, (*merge, before[at]))
+                if (merge := found(whole * span + tokens[after])) is not None:
+                    heapq.heappush(waiting, (merge, at))
+            if before[at] >= 0 and (merge := found(tokens[before[at]] * span + whole)) is not None:
+                heapq.heappush(waiting, (merge, before[at]))
         return left
 
 
@@ -77,12 +98,17 @@ class PieceCounts(dict):
     def __init__(self, tokenizer: str, whole: list[str]) -> None:
         loaded = json.loads(tokenizer)
         self.splitter, self.merges, self.whole = WordSplitter(loaded), Merges(loaded["model"]), frozenset(whole)
+        self.older: dict[str, int] = {}
 
     def __missing__(self, piece: str) -> int:
-        whole, count = self.whole, self.merges.count
-        n = sum(1 if word in whole else count(word) for word in self.splitter.words(piece))
+        n = self.older.get(piece)
+        if n is None:
+            whole, count = self.whole, self.merges.count
+            n = sum(1 if word in whole else count(word) for word in self.splitter.words(piece))
         if len(piece) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED:
+                # Pieces that are met again move back into the fresh memory.
+                self.older = dict(self)
                 self.clear()
             self[piece] = n
         return n
