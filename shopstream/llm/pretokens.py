@@ -10,6 +10,8 @@ from tokenizers import Tokenizer
 
 WORD_END = "</w>"
 CONTROLS = frozenset("\x1c\x1d\x1e\x1f")
+# Below this character, letters and composed forms are the same in all Unicode versions.
+LATIN_END = "\u0180"
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -32,7 +34,8 @@ class WordSplitter:
         self.special = {token["content"]: token["id"] for token in loaded["added_tokens"]}
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.pattern = regex.compile(loaded["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.ascii = dict(enumerate(byte_symbols()[:128]))
+        symbols = byte_symbols()
+        self.latin = {code: "".join(symbols[byte] for byte in chr(code).encode()) for code in range(ord(LATIN_END))}
         # Which characters are letters depends on the Unicode version, so other text is split by the library's own rules.
         rules = loaded | {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
         self.rules = Tokenizer.from_str(json.dumps(rules))
@@ -51,11 +54,10 @@ class WordSplitter:
 
     def words(self, piece: str) -> list[str]:
         """Words of a piece, each as the symbols of its bytes."""
-        if piece.isascii():
-            piece = piece.lower()
-            if piece.isalpha():
-                return [piece]
-            # Printable characters stand for themselves.
-            return self.pattern.findall(piece) if piece.isprintable() else [
-                word.translate(self.ascii) for word in self.pattern.findall(piece)]
-        return [word for word, _ in self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(piece))]
+        low = piece.lower()
+        if max(low) >= LATIN_END:
+            return [word for word, _ in self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(piece))]
+        if low.isascii() and low.isprintable():
+            # Printable ASCII characters stand for themselves.
+            return [low] if low.isalpha() else self.pattern.findall(low)
+        return [low.translate(self.latin)] if low.isalpha() else [word.translate(self.latin) for word in self.pattern.findall(low)]

@@ -18,7 +18,7 @@ from shopstream.llm.pretokens import WORD_END, WordSplitter, read_tokenizer
 from shopstream.llm.texts import map_texts
 from shopstream.sources.tables import read_table
 
-# Pieces of text whose count a worker remembers (twice), and the longest one worth it.
+# Pieces (twice) and words whose count a worker remembers, and the longest one worth it.
 REMEMBERED = 200_000
 LONGEST_REMEMBERED = 32
 # Longer words are merged with a heap.
@@ -99,12 +99,12 @@ class PieceCounts(dict):
         loaded = json.loads(tokenizer)
         self.splitter, self.merges, self.whole = WordSplitter(loaded), Merges(loaded["model"]), frozenset(whole)
         self.older: dict[str, int] = {}
+        self.words: dict[str, int] = {}
 
     def __missing__(self, piece: str) -> int:
         n = self.older.get(piece)
         if n is None:
-            whole, count = self.whole, self.merges.count
-            n = sum(1 if word in whole else count(word) for word in self.splitter.words(piece))
+            n = sum(1 if word in self.whole else self._merged(word) for word in self.splitter.words(piece))
         if len(piece) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED:
                 # Pieces that are met again move back into the fresh memory.
@@ -113,6 +113,17 @@ class PieceCounts(dict):
             self[piece] = n
         return n
 
+    def _merged(self, word: str) -> int:
+        """Tokens of a word that isn't one; the same word comes with other marks and in capitals."""
+        n = self.words.get(word)
+        if n is None:
+            n = self.merges.count(word)
+            if len(word) <= LONGEST_REMEMBERED:
+                if len(self.words) >= REMEMBERED:
+                    self.words.clear()
+                self.words[word] = n
+        return n
+
     def of_text(self, text: str | None) -> int:
         """Tokens of a whole text; a special token inside it counts as one."""
         splitter, known = self.splitter, self.__getitem__
