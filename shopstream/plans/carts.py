@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -101,7 +101,12 @@ def store_cart_state(state: DataFrame, path: str) -> None:
 
 
 def touched_state(spark: SparkSession, path: str, changes: DataFrame) -> DataFrame:
-    """Stored state of the (day, bucket) partitions that ``changes`` touch.
+    """Stored state of the (day, bucket) partitions that ``changes`` touch."""
+    return touched_rows(read_cart_state(spark, path), changes)
+
+
+def touched_rows(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Rows of a stored state in the (day, bucket) partitions that ``changes`` touch.
 
     The touched days and buckets (a handful of days times ``CART_BUCKETS``)
     become partition filters, so other partitions are never read; the
@@ -114,7 +119,7 @@ def touched_state(spark: SparkSession, path: str, changes: DataFrame) -> DataFra
     in_days = F.col("ds").isin(*days)
     if any(r.ds is None for r in touched):
         in_days = in_days | F.col("ds").isNull()
-    stored = read_cart_state(spark, path).where(in_days & F.col("bucket").isin(*buckets))
+    stored = stored.where(in_days & F.col("bucket").isin(*buckets))
     keys = keys.select(F.col("ds").alias("_ds"), F.col("bucket").alias("_bucket"))
     same = F.col("ds").eqNullSafe(F.col("_ds")) & (F.col("bucket") == F.col("_bucket"))
     return stored.join(keys, same, "left_semi").drop("bucket")
@@ -173,6 +178,30 @@ def cart_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("user_id").alias("users"))
 
 
+def running_cart_changes(changes: DataFrame, state: DataFrame) -> DataFrame:
+    """What each change did to its row, taking changes one by one in the order of ``msg_id``.
+
+    A change that starts a row gives ``+I`` with the new row, any other ``-U`` with the row before and
+    ``+U`` with the row after, even when they are equal.  ``state`` holds the rows that were there before.
+    """
+    rows = column_sequences(changes.select("msg_id", *CART_COLUMNS, "seq"), "seq", MERGED_COLUMNS).drop("seq")
+    merged = partial_update_merge(state, CART_KEY, MERGED_COLUMNS)
+    rows = rows.unionByName(merged.withColumn("msg_id", F.lit(None).cast("long")))
+    by_arrival = Window.partitionBy(*CART_KEY).orderBy(F.col("msg_id").asc_nulls_first())
+    so_far = by_arrival.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = [F.max(F.when(F.col(c).isNotNull(), F.struct(f"{c}__seq", c))).over(so_far)[c].alias(c) for c in MERGED_COLUMNS]
+    rows = rows.select("msg_id", *CART_KEY, F.struct(*latest).alias("_new"))
+    rows = rows.withColumn("_old", F.lag("_new").over(by_arrival)).where(F.col("msg_id").isNotNull())
+    rows = rows.select("msg_id", *CART_KEY, F.explode(_change_entries(F.col("_old"), F.col("_new"))).alias("_e"))
+    return rows.select("msg_id", "_e.kind", *CART_KEY, *[F.col("_e.r")[c].alias(c) for c in MERGED_COLUMNS])
+
+
+def _change_entries(old, new):
+    """``+I`` for a new row, else the pair ``-U`` and ``+U``."""
+    return F.when(old.isNull(), F.array(F.struct(F.lit("+I").alias("kind"), new.alias("r")))).otherwise(
+        F.array(F.struct(F.lit("-U").alias("kind"), old.alias("r")), F.struct(F.lit("+U").alias("kind"), new.alias("r"))))
+
+
 # Messages arriving at or after this instant are the "later" changes of the changelog.
 DEFAULT_CHANGELOG_CUTOFF = "2025-11-06T16:00:00Z"
 
@@ -195,10 +224,7 @@ def merge_changelog(changes: DataFrame, cutoff) -> DataFrame:
     n = new.select(*CART_KEY, F.struct(*values).alias("_new"))
     o = old.select(*CART_KEY, F.struct(*values).alias("_old"))
     j = n.join(o, CART_KEY, "left")
-    entries = F.when(
-        F.col("_old").isNull(), F.array(F.struct(F.lit("+I").alias("kind"), F.col("_new").alias("r")))
-    ).otherwise(F.array(F.struct(F.lit("-U").alias("kind"), F.col("_old").alias("r")),
-                        F.struct(F.lit("+U").alias("kind"), F.col("_new").alias("r"))))
+    entries = _change_entries(F.col("_old"), F.col("_new"))
     e = j.select(*CART_KEY, F.explode(entries).alias("_e"))
     return e.select(F.col("_e.kind").alias("kind"), *CART_KEY,
                     *[F.col("_e.r")[c].alias(c) for c in values]).select(*CHANGELOG_COLUMNS)
@@ -282,3 +308,16 @@ CART_TABLE_DAYS_SQL = f"""
 WITH t AS ({CART_TABLE_SQL})
 SELECT * FROM t WHERE ds IN ({', '.join(repr(d) for d in DEFAULT_CART_DAYS)})
 """
+
+_RUNNING_SQL = ", ".join(f"arg_max({c}, seq) FILTER (WHERE {c} IS NOT NULL) OVER w AS {c}" for c in MERGED_COLUMNS)
+
+# Reference SQL (DuckDB): what each cart change did to its row, one by one.
+RUNNING_CART_CHANGES_SQL = f"""
+WITH {_CART_CHANGES_CTE},
+states AS (SELECT msg_id, id, ds, {_RUNNING_SQL} FROM changes WINDOW w AS (PARTITION BY id, ds ORDER BY msg_id)),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY id, ds ORDER BY msg_id) AS n FROM states)
+SELECT msg_id, CASE WHEN n = 1 THEN '+I' ELSE '+U' END AS kind, id, ds, {', '.join(MERGED_COLUMNS)} FROM numbered
+UNION ALL
+SELECT b.msg_id, '-U', a.id, a.ds, {', '.join('a.' + c for c in MERGED_COLUMNS)}
+FROM numbered a JOIN numbered b ON a.id = b.id AND a.ds IS NOT DISTINCT FROM b.ds AND b.n = a.n + 1
+"""

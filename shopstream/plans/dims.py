@@ -5,16 +5,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopstream.functions.keys import row_key
 from shopstream.operators.config_fold import config_periods, in_force, latest_config
 from shopstream.operators.latest import latest_by
 from shopstream.operators.lookup import broadcast_if_small
 from shopstream.plans.sql_fragments import CHANGE_ENVELOPE_CTE, VALID_OPS_SQL
-from shopstream.session import ensure_checkpoint_dir, new_run_dir, path_exists, use_job_settings
-from shopstream.sinks.files import merge_partitioned, write_partitioned
+from shopstream.session import new_run_dir, use_job_settings
+from shopstream.sinks.files import rebalanced
+from shopstream.sinks.versions import VersionedTables
 from shopstream.sources.catalog import catalog_tables, drop_catalog_entry, register_parquet_table
-from shopstream.sources.change_feed import read_changes, valid_changes
+from shopstream.sources.change_feed import SEQ_TYPE, read_changes, valid_changes
 from shopstream.sources.config import (CONFIG_FIELDS, clean_config_changes, config_as_typed_rows,
                                        read_config, read_config_changes)
 from shopstream.sources.tables import read_table, table_path
@@ -152,62 +154,82 @@ def deleted_keys(routed: DataFrame) -> DataFrame:
     return last.where(F.col("op") == "d").select("sink_table", "rk", F.col("ts_ms").alias("deleted_ms"))
 
 
-# Folders of a dimension store: one per sink table with its rows, and the deletes recorded so far.
-STORED_ROWS = "dims"
-STORED_DELETES = "deleted"
-DIMENSION_SCHEMA = "sink_table string, rk string, info map<string,string>, table string"
-DELETES_SCHEMA = "rk string, deleted_ms long, sink_table string"
+# Tables of a dimension store: one row per cell of a load, deleted keys, and dropped sink tables.
+CELLS, DELETES, DROPS = "cells", "deletes", "drops"
+CELLS_SCHEMA = T.StructType([
+    T.StructField("rk", T.StringType()), T.StructField("column", T.StringType()), T.StructField("value", T.StringType()),
+    T.StructField("seq", SEQ_TYPE), T.StructField("sink_table", T.StringType())])
+DELETES_SCHEMA = T.StructType([
+    T.StructField("sink_table", T.StringType()), T.StructField("rk", T.StringType()), T.StructField("deleted_ms", T.LongType())])
+DROPS_SCHEMA = T.StructType([T.StructField("sink_table", T.StringType()), T.StructField("dropped_ms", T.LongType())])
 
 
-def write_dimensions(rows: DataFrame, store: str) -> None:
-    """Write each dimension to its own folder ``dims/table=<sink table>`` of the store."""
-    write_partitioned(rows.withColumn("table", F.col("sink_table")), f"{store}/{STORED_ROWS}", ["table"])
+def latest_cells(cells: DataFrame) -> DataFrame:
+    """The latest value of every cell with its change order.  Drops and deletes that
+    spare any change of a cell spare its latest, so older ones are never needed again."""
+    return cells.where(F.col("rk").isNotNull()).groupBy("sink_table", "rk", "column").agg(
+        F.max_by("value", "seq").alias("value"), F.max("seq").alias("seq")).select(*CELLS_SCHEMA.fieldNames())
 
 
-def read_dimension_store(spark: SparkSession, store: str) -> DataFrame:
-    """``(sink_table, rk, info)`` of every dimension in the store."""
-    return spark.read.schema(DIMENSION_SCHEMA).parquet(f"{store}/{STORED_ROWS}").drop("table")
+def add_dimension_changes(spark: SparkSession, store: str, routed: DataFrame, actions: DataFrame) -> None:
+    """Add one load of routed changes and table actions to the store, beside what earlier loads left.
+
+    Only the load's own cells are written.  Loading a change again, or in another order, changes nothing.
+    """
+    drops = actions.where((F.col("action") == "drop") & F.col("table_name").isNotNull() & F.col("ts_ms").isNotNull())
+    drops = drops.select(F.col("table_name").alias("sink_table"), F.col("ts_ms").alias("dropped_ms"))
+    tables = VersionedTables(spark, store)
+    tables.add({CELLS: (latest_cells(dimension_cells(routed)), ["sink_table"]), DROPS: (drops, [])})
+    tables.merge(CELLS, CELLS_SCHEMA, ["sink_table"], latest_cells)
 
 
 def delete_stored_keys(spark: SparkSession, keys: DataFrame, store: str) -> None:
-    """Delete ``(sink_table, rk, deleted_ms)`` keys from the store and record them.
+    """Delete ``(sink_table, rk, deleted_ms)`` keys: their cells up to that moment no longer count,
+    also when they are loaded again.  A key created later starts afresh."""
+    VersionedTables(spark, store).add({DELETES: (keys.select(*DELETES_SCHEMA.fieldNames()), [])})
+
 
-    The record is written first, so a run that stops in between is completed by
-    repeating it.  Only dimensions named in ``keys`` are rewritten, one after another;
-    one that loses its last row keeps no rows.
+def read_dimension_store(spark: SparkSession, store: str, apply_drops: bool = False) -> DataFrame:
+    """``(sink_table, rk, info)`` of every dimension in the store.
+
+    With ``apply_drops`` a sink table holds only changes from its latest drop on, so one
+    that was dropped and created again starts empty.
     """
-    ensure_checkpoint_dir(spark)
-    keys = keys.select("rk", "deleted_ms", "sink_table").checkpoint()
-    merge_partitioned(keys, f"{store}/{STORED_DELETES}", ["sink_table"], ["rk"])
-    # As many names as the configuration has sink tables.
-    for name in sorted(row.sink_table for row in keys.select("sink_table").distinct().collect()):
-        rows = read_dimension_store(spark, store).where(F.col("sink_table") == name)
-        path = f"{store}/{STORED_ROWS}/table={name}"
-        drop_keys(rows, keys).checkpoint().write.mode("overwrite").parquet(path)
-
-
-def without_recorded_deletes(cells: DataFrame, store: str) -> DataFrame:
-    """Cells newer than the recorded delete of their key: a rebuild from them restores
-    no deleted row, and a key created again starts afresh."""
-    spark = cells.sparkSession
-    if not path_exists(spark, f"{store}/{STORED_DELETES}"):
-        return cells
-    gone = spark.read.schema(DELETES_SCHEMA).parquet(f"{store}/{STORED_DELETES}").alias("gone")
-    c = cells.alias("c")
-    return c.join(gone, (F.col("c.sink_table") == F.col("gone.sink_table")) & (F.col("c.rk") == F.col("gone.rk"))
-                  & (F.col("c.ts_ms") <= F.col("gone.deleted_ms")), "left_anti")
+    tables = VersionedTables(spark, store)
+    cells, gone = tables.read(CELLS, CELLS_SCHEMA).alias("c"), tables.read(DELETES, DELETES_SCHEMA).alias("g")
+    cells = cells.join(gone, (F.col("c.sink_table") == F.col("g.sink_table")) & (F.col("c.rk") == F.col("g.rk"))
+                       & (F.col("c.seq.ts_ms") <= F.col("g.deleted_ms")), "left_anti")
+    if apply_drops:
+        # As many rows as there are sink tables that were ever dropped.
+        last = tables.read(DROPS, DROPS_SCHEMA).groupBy("sink_table").agg(F.max("dropped_ms").alias("dropped_ms"))
+        cells = cells.join(broadcast_if_small(last), "sink_table", "left")
+        cells = cells.where(F.col("dropped_ms").isNull() | (F.col("seq.ts_ms") >= F.col("dropped_ms")))
+    return dimension_rows(cells)
+
+
+def write_dimensions(rows: DataFrame, folder: str) -> None:
+    """Write each dimension to ``table=<sink table>`` in a new folder, for readers that want plain files."""
+    rebalanced(rows.withColumn("table", F.col("sink_table")), ["table"]).write.partitionBy("table").parquet(folder)
 
 
 def dim_apply_deletes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the stored dimensions, delete keys whose latest routed change is a delete, and read them back."""
+    """Store the dimensions, delete keys whose latest routed change is a delete, and read them back."""
     use_job_settings(spark)
     store = out_dir or new_run_dir(spark, "dim_apply_deletes")
     routed = routed_feed(spark, data_dir)
-    write_dimensions(dimension_rows(dimension_cells(routed)), store)
+    add_dimension_changes(spark, store, routed, dim_table_actions(spark, data_dir))
     delete_stored_keys(spark, deleted_keys(routed), store)
     return read_dimension_store(spark, store)
 
 
+def dim_sync_with_drops(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stored dimensions where config changes really drop sink tables; ``out_dir`` may hold earlier loads."""
+    use_job_settings(spark)
+    store = out_dir or new_run_dir(spark, "dim_sync_with_drops")
+    add_dimension_changes(spark, store, routed_feed(spark, data_dir), dim_table_actions(spark, data_dir))
+    return read_dimension_store(spark, store, apply_drops=True)
+
+
 def dim_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per maintained dimension table."""
     use_job_settings(spark)
@@ -310,17 +332,17 @@ def apply_table_actions(spark: SparkSession, actions: DataFrame, location_root:
     """Run the catalog statements implied by table actions, in change order.
 
     Creates register ``<sink_table>`` over its folder ``<location_root>/table=<sink_table>``
-    if absent.  Drops remove only the catalog entry, never stored files, and only
-    with ``allow_drop``; otherwise they are returned as skipped.  The action list
-    is as long as the configuration's change history, so it is read on the driver.
+    and move an entry that is there already to that folder.  Drops remove only the catalog
+    entry, never stored files, and only with ``allow_drop``; otherwise they are returned as
+    skipped.  The action list is as long as the configuration's change history, so it is read
+    on the driver.
     """
     done = []
     prefix = f"{namespace}." if namespace else ""
     for a in actions.where(F.col("table_name").isNotNull()).orderBy("ts_ms", "msg_id", "step").collect():
-        name = f"{prefix}{a.table_name}"
+        name, location = f"{prefix}{a.table_name}", f"{location_root}/table={a.table_name}"
         if a.action == "create":
-            stmt = (f"CREATE TABLE IF NOT EXISTS {name} (rk STRING, info MAP<STRING, STRING>) "
-                    f"USING parquet LOCATION '{location_root}/table={a.table_name}'")
+            stmt = f"CREATE TABLE IF NOT EXISTS {name} (rk STRING, info MAP<STRING, STRING>) USING parquet LOCATION '{location}'"
         elif allow_drop:
             drop_catalog_entry(spark, name)
             done.append(f"DROP TABLE {name}")
@@ -329,7 +351,7 @@ def apply_table_actions(spark: SparkSession, actions: DataFrame, location_root:
             done.append(f"-- skipped: DROP TABLE {name}")
             continue
         spark.sql(stmt)
-        # An entry that was there before may have listed files that have since been replaced.
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
         spark.catalog.refreshTable(name)
         done.append(stmt)
     return done

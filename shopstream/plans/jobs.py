@@ -8,13 +8,14 @@ forms are in ``shopstream.streaming``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.plans.carts import cart_changes, insert_cart_state_sql, merged_with_stored
 from shopstream.plans.comments import build_comment_fact, dictionary_names
-from shopstream.plans.dims import (STORED_ROWS, apply_table_actions, dim_table_actions, dimension_cells,
-                                   dimension_rows, initial_actions, read_dimension_store, routed_feed,
-                                   without_recorded_deletes, write_dimensions)
+from shopstream.plans.dims import (add_dimension_changes, apply_table_actions, dim_table_actions, initial_actions,
+                                   read_dimension_store, routed_feed, write_dimensions)
 from shopstream.plans.feed import relayed_messages
 from shopstream.plans.logs import split_logs
 from shopstream.plans.users import label_rows, measure_rows, user_rows
@@ -60,20 +61,24 @@ def run_user_labels_job(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
 
 def run_dim_sync_job(spark: SparkSession, data_dir: str, out_dir: str, allow_drop: bool = False,
                      namespace: str | None = None, config: DataFrame | None = None) -> DataFrame:
-    """Relay the feed, write each dimension keyed by row key, and register the sink tables over them.
+    """Relay the feed, add its changes to the dimension store, and register the sink tables over their rows.
 
-    Keys deleted from the store before (``delete_stored_keys``) are not restored.
-    ``config`` is the starting configuration when it doesn't come from the data folder,
-    for example from ``read_config_jdbc``.
+    Earlier loads stay: the store in ``<out_dir>/store`` merges them on reading, and keys deleted from
+    it (``delete_stored_keys``) are not restored.  Every run writes the rows to a folder of its own
+    and then moves the catalog entries there.  With ``allow_drop``, dropped sink tables lose their
+    earlier rows.  ``config`` is the starting configuration when it doesn't come from the data
+    folder, for example from ``read_config_jdbc``.
     """
     use_job_settings(spark)
     config = config if config is not None else read_config(spark, data_dir)
     write_topic(relayed_messages(read_changes(spark, data_dir)), f"{out_dir}/relay", mode="overwrite")
-    cells = dimension_cells(routed_feed(spark, data_dir, config=config))
-    write_dimensions(dimension_rows(without_recorded_deletes(cells, out_dir)), out_dir)
-    actions = initial_actions(config).unionByName(dim_table_actions(spark, data_dir))
-    apply_table_actions(spark, actions, f"{out_dir}/{STORED_ROWS}", namespace, allow_drop)
-    return read_dimension_store(spark, out_dir)
+    actions = dim_table_actions(spark, data_dir)
+    add_dimension_changes(spark, f"{out_dir}/store", routed_feed(spark, data_dir, config=config), actions)
+    rows = read_dimension_store(spark, f"{out_dir}/store", apply_drops=allow_drop)
+    folder = f"{out_dir}/dims/run={uuid.uuid4().hex[:12]}"
+    write_dimensions(rows, folder)
+    apply_table_actions(spark, initial_actions(config).unionByName(actions), folder, namespace, allow_drop)
+    return rows
 
 
 def run_cart_table_job(spark: SparkSession, data_dir: str, table: str, location: str) -> DataFrame:

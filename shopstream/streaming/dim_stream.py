@@ -6,10 +6,9 @@ sees them before the batch's data; then every JSON-object data message is
 relayed unchanged, the implied table actions are recorded, and routed cells are
 merged into the dimension store.
 
-The store holds one row per cell ``(sink_table, rk, column)`` with its value and
-change order, partitioned by sink table and the first two hex digits of the row
-key.  A batch rewrites only the buckets it touches, and the max-by-order merge
-makes replays harmless.  Drops are reported, never applied to stored data.
+A batch adds its own cells to the store and rewrites nothing; reading keeps the latest
+value of each, which makes replays harmless.  Drops are recorded, and take effect for
+readers that ask for it.
 """
 
 from __future__ import annotations
@@ -19,14 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopstream.operators.config_fold import config_periods
-from shopstream.plans.dims import dimension_cells, routed_changes, table_actions
+from shopstream.plans.dims import add_dimension_changes, read_dimension_store, routed_changes, table_actions
 from shopstream.plans.feed import relayed_messages
 from shopstream.session import ensure_checkpoint_dir, new_run_dir, use_job_settings
 from shopstream.sinks.files import write_partitioned
-from shopstream.sources.change_feed import IMAGE, SEQ_TYPE, parse_changes
+from shopstream.sources.change_feed import IMAGE, parse_changes
 from shopstream.sources.config import read_config
 from shopstream.sources.tables import spread_small_input, table_path
-from shopstream.streaming.runner import FEED_SCHEMA, StreamRun, await_run, open_feed, path_exists
+from shopstream.streaming.runner import FEED_SCHEMA, StreamRun, await_run, open_feed
 
 FEED_DATA = "data"
 FEED_CONFIG = "config"
@@ -38,12 +37,6 @@ CONFIG_LOG_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
 ])
 
-CELL_SCHEMA = T.StructType([
-    T.StructField("rk", T.StringType()), T.StructField("column", T.StringType()),
-    T.StructField("value", T.StringType()), T.StructField("seq", SEQ_TYPE),
-    T.StructField("sink_table", T.StringType()), T.StructField("bucket", T.StringType()),
-])
-
 
 def sync_batch(batch: DataFrame, batch_id: int, bootstrap: DataFrame, out_dir: str) -> None:
     """Apply one micro-batch: config first, then relay, table actions and cell merges."""
@@ -63,31 +56,14 @@ def sync_batch(batch: DataFrame, batch_id: int, bootstrap: DataFrame, out_dir: s
         write_partitioned(relayed_messages(data).withColumn("batch_id", n), f"{out_dir}/relay", ["batch_id"])
         log = (spark.read.schema(CONFIG_LOG_SCHEMA).parquet(f"{out_dir}/config_log")
                .where(F.col("batch_id") <= batch_id))
-        cells = dimension_cells(routed_changes(data, config_periods(bootstrap, log)))
-        cells = cells.where(F.col("rk").isNotNull()).select(
-            "rk", "column", "value", "seq", "sink_table", F.substring("rk", 1, 2).alias("bucket"))
-        store = f"{out_dir}/dims"
-        if path_exists(spark, store):
-            # Touched (sink table, key prefix) pairs: at most tables x 256, read as partition filters.
-            touched = cells.select("sink_table", "bucket").distinct()
-            keys = touched.collect()
-            stored = spark.read.schema(CELL_SCHEMA).parquet(store).where(
-                F.col("sink_table").isin(*sorted({k.sink_table for k in keys}))
-                & F.col("bucket").isin(*sorted({k.bucket for k in keys})))
-            cells = cells.unionByName(stored.join(touched, ["sink_table", "bucket"], "left_semi"))
-        merged = cells.groupBy("sink_table", "bucket", "rk", "column").agg(
-            F.max_by("value", "seq").alias("value"), F.max("seq").alias("seq")).checkpoint()
-        write_partitioned(merged.select(*[f.name for f in CELL_SCHEMA.fields]), store,
-                          ["sink_table", "bucket"])
+        add_dimension_changes(spark, f"{out_dir}/dims", routed_changes(data, config_periods(bootstrap, log)), actions)
     finally:
         parsed.unpersist()
 
 
-def read_dimensions(spark: SparkSession, out_dir: str) -> DataFrame:
-    """``(sink_table, rk, info)`` from the stored cells."""
-    cells = spark.read.schema(CELL_SCHEMA).parquet(f"{out_dir}/dims")
-    return cells.groupBy("sink_table", "rk").agg(
-        F.map_from_entries(F.collect_list(F.struct("column", "value"))).alias("info"))
+def read_dimensions(spark: SparkSession, out_dir: str, apply_drops: bool = False) -> DataFrame:
+    """``(sink_table, rk, info)`` as the store has them now."""
+    return read_dimension_store(spark, f"{out_dir}/dims", apply_drops)
 
 
 def start_dim_sync_stream(spark: SparkSession, data_dir: str, out_dir: str, checkpoint_dir: str,

@@ -117,12 +117,15 @@ def config_history_as_of(data_dir, as_of):
     return kept
 
 
-def dimensions(data_dir, as_of=None):
+def dimensions(data_dir, as_of=None, dropped=None):
+    """``dropped`` maps sink tables to the time from which their changes count."""
     cells = {}
     for r in routed(data_dir, as_of):
         o = r["o"]
         if o["op"] == "d" or o.get("after") is None or r["rk"] is None:
             continue
+        if r["sink_table"] in (dropped or {}) and (o.get("ts_ms") or 0) < dropped[r["sink_table"]]:
+            continue
         for col, v in o["after"].items():
             key = (r["sink_table"], r["rk"], col)
             if key not in cells or seq(o) > cells[key][0]:

@@ -60,6 +60,16 @@ def test_deletes_applied(spark, data_dir):
     assert got == want
 
 
+def test_dropped_tables_start_empty(spark, data_dir):
+    dropped = {}
+    for _, o in brute.valid_changes(data_dir, "config_changes", need_table=False):
+        if o["op"] in ("u", "d") and (name := (o.get("before") or {}).get("sink_table")):
+            dropped[name] = max(dropped.get(name, 0), o["ts_ms"])
+    want = brute.dimensions(data_dir, dropped=dropped)
+    assert want != brute.dimensions(data_dir)
+    assert {(r.sink_table, r.rk): r.info for r in dims.dim_sync_with_drops(spark, data_dir).collect()} == want
+
+
 def test_table_actions(spark, data_dir):
     want = []
     for r, o in brute.valid_changes(data_dir, "config_changes", need_table=False):

@@ -60,8 +60,8 @@ def test_deleted_dimension_keys_stay_deleted_after_a_rebuild(spark, data_root):
     left = before.count() - whole["count"] - 1
     keys = before.where((F.col("sink_table") == whole.sink_table)
                         | ((F.col("sink_table") == one.sink_table) & (F.col("rk") == one.rk)))
-    dims.delete_stored_keys(spark, keys.select("sink_table", "rk", F.lit(2**60).alias("deleted_ms")), out)
-    assert dims.read_dimension_store(spark, out).count() == left
+    dims.delete_stored_keys(spark, keys.select("sink_table", "rk", F.lit(2**60).alias("deleted_ms")), f"{out}/store")
+    assert dims.read_dimension_store(spark, f"{out}/store").count() == left
     assert jobs.run_dim_sync_job(spark, d, out, namespace="default").count() == left
     spark.catalog.refreshTable(f"default.{whole.sink_table}")
 

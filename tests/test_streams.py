@@ -9,11 +9,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from shopstream.plans import carts
-from shopstream.plans.carts import cart_changes, cart_rows, merge_cart_changes, read_cart_table
+from shopstream.plans.carts import cart_changes, cart_rows, merge_cart_changes
 from shopstream.plans.logs import split_logs
 from shopstream.sources.app_logs import parse_logs
 from shopstream.sources.change_feed import parse_changes
-from shopstream.streaming.cart_stream import start_cart_table_stream
+from shopstream.streaming.cart_stream import read_cart_changelog, read_streamed_carts, start_cart_table_stream
 from shopstream.streaming.comment_stream import read_fact_output, start_comment_fact_stream
 from shopstream.streaming.log_stream import read_routed, start_app_log_split_stream
 from shopstream.streaming.runner import await_run
@@ -56,20 +56,21 @@ def test_cart_stream_equals_batch_after_restart_and_late_changes(spark):
         _land(src, i, _feed_table(chunk))
 
     def run():
-        q = start_cart_table_stream(spark, src, f"{out}/table", f"{out}/changes", f"{out}/ckpt",
+        q = start_cart_table_stream(spark, src, f"{out}/table", f"{out}/ckpt",
                                     max_files_per_trigger=1)
         return await_run(q)
 
     assert run().batches == 2
     _land(src, 2, _feed_table(rows[5:]))
     assert run().batches == 1
-    stored = spark.read.parquet(f"{out}/table")
     batch = cart_rows(merge_cart_changes(cart_changes(parse_changes(feed(spark, values)))))
     want = _bag(batch.select(*sorted(batch.columns)))
-    got_df = read_cart_table(spark, f"{out}/table")
+    got_df = read_streamed_carts(spark, f"{out}/table")
     assert _bag(got_df.select(*sorted(got_df.columns))) == want
-    assert stored.select("ds").distinct().count() == 2
-    assert spark.read.parquet(f"{out}/changes").select("batch_id").distinct().count() == 3
+    assert read_streamed_carts(spark, f"{out}/table", ["19700101"]).count() == 0
+    log = read_cart_changelog(spark, f"{out}/table")
+    assert _bag(log.select("msg_id", "kind")) == collections.Counter(
+        [(1, "+I"), (2, "+I"), (3, "-U"), (3, "+U"), (4, "+I"), (5, "-U"), (5, "+U"), (6, "-U"), (6, "+U"), (7, "-U"), (7, "+U")])
 
 
 def test_log_stream_keeps_device_state_across_batches_and_restart(spark):
@@ -166,9 +167,9 @@ def test_replayed_micro_batches_change_nothing(spark):
     base = tempfile.mkdtemp(prefix="replay-")
     changes = feed(spark, [_cart(1, 1, T0 + 10, sku_name="x"), _cart(2, 2, T0 + 20, sku_num=4)])
     for _ in range(2):
-        upsert_cart_batch(changes, 0, f"{base}/cart", f"{base}/cart_changes")
-    assert read_cart_table(spark, f"{base}/cart").count() == 2
-    assert spark.read.parquet(f"{base}/cart_changes").count() == 2
+        upsert_cart_batch(changes, 0, f"{base}/cart")
+    assert read_streamed_carts(spark, f"{base}/cart").count() == 2
+    assert read_cart_changelog(spark, f"{base}/cart").count() == 2
     recs = logs(spark, [app_log("m", T0 + 1, "1", page={"page_id": "a"}), "{bad"])
     for _ in range(2):
         process_log_batch(recs, 0, f"{base}/routes", f"{base}/state")
