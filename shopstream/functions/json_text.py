@@ -11,11 +11,13 @@ def is_json_object(text: Column) -> Column:
 
     ``json_object_keys`` is null for malformed text, arrays, ``null``, empty or
     blank text and a leading byte-order mark.  It reads only up to the end of the
-    first object, so the text must also be the one element of an array, and the
+    first object, so the text must also be the one element of an array and the one
+    value of an object (text that closes one of them early doesn't fit the other), and the
     strict variant parser must accept its quotes and control characters.
     """
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    test = F.json_object_keys(text).isNotNull() & alone & F.try_parse_json(text).isNotNull()
+    element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    member = F.size(F.json_object_keys(F.concat(F.lit('{"x":'), text, F.lit("}")))) == 1
+    test = F.json_object_keys(text).isNotNull() & element & member & F.try_parse_json(text).isNotNull()
     return F.coalesce(test, F.lit(False))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopstream.functions.json_text import is_json_object, json_integer, json_is_string, json_text
-from shopstream.functions.times import MAX_MILLIS, day_key
+from shopstream.functions.times import MAX_MILLIS, day_key, event_time
 from shopstream.session import new_run_dir, use_job_settings
 from shopstream.sinks.files import MAX_RECORDS_PER_FILE, rebalanced
 from shopstream.sources.tables import read_table
@@ -61,9 +61,15 @@ def day_buckets(raw: DataFrame, field: str = "block_timestamp") -> DataFrame:
 
 
 def write_day_buckets(buckets: DataFrame, path: str) -> None:
-    """Write lines as UTF-8 text under ``day=<bucket>`` folders, rolling files by size."""
-    (rebalanced(buckets.select(F.col("bucket").alias("day"), "line"), ["day"]).write.mode("overwrite")
-        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy("day").text(path))
+    """Write lines as UTF-8 text under ``day=<bucket>/load=<name>`` folders, rolling files by size.
+
+    Lines written before stay.  A load is named after its line ids, so writing it again leaves it once.
+    """
+    ids = buckets.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("line_id")).alias("ids")).first()
+    name = f"{ids.n}-{(ids.ids or 0) & (1 << 64) - 1:016x}"
+    rows = buckets.select(F.col("bucket").alias("day"), F.lit(name).alias("load"), "line")
+    (rebalanced(rows, ["day"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy("day", "load").text(path))
 
 
 def read_day_buckets(spark: SparkSession, path: str) -> DataFrame:
@@ -87,7 +93,7 @@ def alert_event_times(raw: DataFrame) -> DataFrame:
     obj = is_json_object(F.col("value"))
     t = F.from_json("value", ALERT_TIME_TEXT)
     secs = F.coalesce(_integer_text(t["block_timestamp"]), _integer_text(t["timestamp"]))
-    return raw.where(obj).select("line_id", F.timestamp_seconds(F.when(F.abs(secs) <= MAX_MILLIS // 1000, secs)).alias("event_time"))
+    return raw.where(obj).select("line_id", F.timestamp_seconds(F.when(secs.between(-MAX_MILLIS // 1000, MAX_MILLIS // 1000), secs)).alias("event_time"))
 
 
 def alert_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +110,7 @@ def pool_event_times(pools: DataFrame) -> DataFrame:
     """Event time of each liquidity batch: its first window's start, by list position."""
     w = F.col("windows")
     first_start = F.get(w, 0)["window_start_time"]
-    return pools.select("batch_id", "pool", F.timestamp_millis(first_start).alias("event_time"),
+    return pools.select("batch_id", "pool", event_time(first_start).alias("event_time"),
                         F.when(w.isNotNull(), F.size(w)).cast("int").alias("n_windows"))
 
 

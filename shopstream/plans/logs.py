@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.json_text import json_integer, json_is_object, json_is_string, json_text
 from shopstream.functions.text import strip_unicode_space
-from shopstream.functions.times import epoch_millis
+from shopstream.functions.times import epoch_millis, storable
 from shopstream.operators.log_routes import ROUTE_DIRTY, corrected_common, route_records, route_sizes
 from shopstream.operators.visitor import first_visits, repair_new_flags, repair_new_flags_ttl
 from shopstream.plans.sql_fragments import APP_LOG_CTE
@@ -162,7 +162,7 @@ def log_late_arrivals(spark: SparkSession, data_dir: str, late_ms: int = LATE_LO
     """Per day: valid logs, those reaching the broker late or early, and the worst lag."""
     use_job_settings(spark)
     v = valid_logs(_logs(spark, data_dir, logs))
-    lag = (epoch_millis(F.col("arrival_ts")) - F.col("ts")).alias("lag")
+    lag = (epoch_millis(F.col("arrival_ts")) - storable(F.col("ts"))).alias("lag")
     r = v.select("day", lag)
     return r.groupBy("day").agg(
         F.count(F.lit(1)).alias("rows"),

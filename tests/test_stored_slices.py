@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from shopstream.functions.json_text import is_json_object
 from shopstream.functions.labels import birthday_date, birthday_text
 from shopstream.functions.times import day_key
-from shopstream.plans.alerts import alert_event_times, day_buckets
+from shopstream.plans.alerts import alert_event_times, day_buckets, pool_event_times, read_day_buckets, write_day_buckets
 from shopstream.plans.carts import cart_changes, merged_with_stored, read_cart_table, store_cart_state
-from shopstream.plans.feed import land_change_feed, read_landed
+from shopstream.plans.feed import land_change_feed, read_landed, with_lateness
 from shopstream.sources.app_logs import land_app_logs, parse_logs, read_landed_logs
 from shopstream.sources.change_feed import parse_changes
 
@@ -46,9 +46,10 @@ def test_cart_slices_add_up_without_a_day_too(spark, tmp_path):
 
 
 def test_only_one_whole_json_object_counts(spark):
-    texts = ['{"a":1}', ' {"a":1}\n', '{"a":1,"a":2}', '{"a":1}{"b":2}', '{"a":1} x}', "{'a':1}", '{"a":"x\ty"}', "[1]", "", None]
+    texts = ['{"a":1}', ' {"a":1}\n', '{"a":1,"a":2}', '{"a":1}{"b":2}', '{"a":1} x}', "{'a':1}", '{"a":"x\ty"}', "[1]", "", None,
+             '{"a":1}] junk', '{"a":1}} junk', '{"a":1}]}', '{"a":1},{"b":2}', '{"a":1},"y":2']
     rows = spark.createDataFrame([(text,) for text in texts], "value string").select(is_json_object(F.col("value"))).collect()
-    assert [row[0] for row in rows] == [True, True, True] + [False] * 7
+    assert [row[0] for row in rows] == [True, True, True] + [False] * 12
 
 
 def test_values_out_of_range_become_null(spark):
@@ -61,3 +62,27 @@ def test_values_out_of_range_become_null(spark):
     assert [row.bucket for row in day_buckets(alerts).orderBy("line_id").collect()] == [
         "error_bucket", "19700101", "error_bucket", "19700101"]
     assert alert_event_times(alerts).where("line_id = 2 and event_time is null").count() == 1
+
+
+def test_extreme_times_end_no_job(spark):
+    # Made-up times: the smallest and largest 64-bit numbers, and one that fits.
+    times = [-(1 << 63), (1 << 63) - 1, DAY]
+    alerts = spark.createDataFrame([(i, json.dumps({"block_timestamp": t})) for i, t in enumerate([*times[:2], 5])],
+                                   "line_id long, value string")
+    assert [row.event_time is None for row in alert_event_times(alerts).orderBy("line_id").collect()] == [True, True, False]
+    pools = spark.createDataFrame([(i, "p", [(t,)]) for i, t in enumerate(times)],
+                                  "batch_id long, pool string, windows array<struct<window_start_time: long>>")
+    assert [row.event_time is None for row in pool_event_times(pools).orderBy("batch_id").collect()] == [True, True, False]
+    changes = spark.createDataFrame([(i, t) for i, t in enumerate([DAY + 5, *times])], "msg_id long, ts_ms long")
+    assert [row.lateness for row in with_lateness(changes).orderBy("msg_id").collect()] == [0, 0, 0, 5]
+
+
+def test_alert_and_quarantine_slices_add_up(spark, tmp_path):
+    text, feed = str(tmp_path / "alerts"), str(tmp_path / "feed")
+    for ids in ([1, 2], [3], [3]):
+        lines = spark.createDataFrame([(i, json.dumps({"block_timestamp": 5, "alert_id": i})) for i in ids], "line_id long, value string")
+        write_day_buckets(day_buckets(lines), text)
+        broken = spark.createDataFrame([(i, ARRIVAL, f"{{broken {i}") for i in ids], "msg_id long, arrival_ts timestamp, value string")
+        land_change_feed(parse_changes(broken), f"{feed}/feed", f"{feed}/quarantine")
+    assert sorted(json.loads(row.line)["alert_id"] for row in read_day_buckets(spark, text).collect()) == [1, 2, 3]
+    assert sorted(row.msg_id for row in spark.read.parquet(f"{feed}/quarantine").collect()) == [1, 2, 3]
