@@ -170,3 +170,15 @@ def test_expiring_state_carried_between_parts_equals_one_pass(spark):
     two = part1.select("value", "is_new_out", "state_day").unionByName(
         part2.select("value", "is_new_out", "state_day"))
     assert sorted(map(tuple, one.collect()), key=str) == sorted(map(tuple, two.collect()), key=str)
+
+
+def test_a_year_of_expiries_takes_ten_rounds(spark, caplog):
+    rows = [{"mid": "m", "ts": T0 + i * DAY, "arrival": T0 + i * DAY, "is_new": "1"} for i in range(365)]
+    for r in rows:
+        r["value"] = app_log("m", r["ts"], "1")
+    v = valid_logs(parse_logs(logs(spark, [r["value"] for r in rows], [r["arrival"] for r in rows])))
+    with caplog.at_level("INFO", logger="shopstream.operators.visitor"):
+        days = {(r.ts, r.is_new_out, r.state_day) for r in repair_new_flags_ttl(v, DAY).collect()}
+    want = _fold(rows, DAY)
+    assert days == {(r["ts"], *want[(r["value"], r["arrival"])][0]) for r in rows}
+    assert "in 10 rounds" in caplog.text

@@ -136,6 +136,7 @@ def test_late_order_version_behind_watermark_is_dropped(spark):
 
 
 def test_alert_streams_assign_watermarked_event_time_and_day_folders(spark, data_root):
+    from shopstream.plans.alerts import alert_event_time
     from shopstream.streaming.alert_stream import (start_alert_day_bucket_stream, watermarked_alerts,
                                                    watermarked_pools)
 
@@ -147,7 +148,10 @@ def test_alert_streams_assign_watermarked_event_time_and_day_folders(spark, data
     q = (counts.writeStream.outputMode("append").format("memory").queryName("alert_days")
          .option("checkpointLocation", f"{base}/ckpt1").trigger(availableNow=True).start())
     await_run(q)
-    assert spark.table("alert_days").count() >= 0
+    times = alert_event_time(spark, d).where("event_time is not null")
+    closed = times.groupBy(F.window("event_time", "1 day").alias("w")).count().crossJoin(
+        times.agg((F.max("event_time") - F.expr("interval 1 hour")).alias("mark"))).where("w.end <= mark")
+    assert spark.table("alert_days").count() == closed.count() > 0
     q = (watermarked_pools(spark, f"{d}/pool_windows.parquet").writeStream.format("memory")
          .queryName("pool_times").option("checkpointLocation", f"{base}/ckpt2").trigger(availableNow=True).start())
     await_run(q)
