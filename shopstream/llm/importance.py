@@ -6,7 +6,7 @@ and a document's weight is the mean gain of its features.  Noise derived from th
 turns the best scores into a sample that follows the weights.
 
 The vocabulary has a head and a tail.  Features that make up a noticeable share of
-some batch are counted by name; the most frequent of all documents form the head, and
+some batch are counted by name; those frequent in all documents form the head, and
 every task gets the CRC state of its words and the bucket of its pairs.  All others,
 the tail, are hashed where they occur.  Head and tail counts add up to exact totals.
 """
@@ -29,7 +29,8 @@ from shopstream.llm.texts import map_texts, prepare_workers
 from shopstream.session import ensure_checkpoint_dir
 from shopstream.sources.tables import read_table
 
-# Features in the head at most; a feature below this share of every batch can't be among them.
+# The head holds features that are more than one in this many, so there are fewer of them; one
+# that is rarer in every batch can't be among them.
 HEAD_FEATURES = 50_000
 COUNTS_SCHEMA = "feature binary, bucket int, n long"
 
@@ -138,8 +139,8 @@ def importance_sample(docs: DataFrame, target: DataFrame, id_col: str = "doc_id"
     ensure_checkpoint_dir(docs.sparkSession)
     counts = feature_counts(docs, text_col, longest, buckets).checkpoint()
     top = counts.where("feature is not null").groupBy("feature").agg(F.sum("n").alias("n"))
-    head = [bytes(row.feature) for row in top.orderBy(F.desc("n"), "feature").limit(HEAD_FEATURES).collect()]
     ours = bucket_totals(counts, buckets).astype(float)
+    head = [bytes(row.feature) for row in top.where(F.col("n") > float(ours.sum()) / HEAD_FEATURES).collect()]
     wanted = bucket_totals(feature_counts(target, target_col, longest, buckets), buckets).astype(float)
     gains = np.array([math.floor(1000 * math.log((t + 1) * (ours.sum() + buckets) / ((s + 1) * (wanted.sum() + buckets))))
                       for s, t in zip(ours, wanted)])
