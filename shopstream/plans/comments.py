@@ -12,6 +12,7 @@ from shopstream.functions.text import text_verdict
 from shopstream.functions.times import day_key, event_time
 from shopstream.operators.interval_join import interval_join
 from shopstream.operators.lookup import broadcast_if_small
+from shopstream.operators.numbering import number_rows
 from shopstream.plans.feed import dedup_messages
 from shopstream.plans.orders import order_rows
 from shopstream.plans.sql_fragments import CHANGE_ENVELOPE_CTE, int_field, text_field
@@ -218,9 +219,9 @@ def plant_words(rows: DataFrame, lexicon: DataFrame, seed: int = DEFAULT_PLANT_S
     Row choice and word index both come from ``xxhash64`` of the seed and the
     message position, so the result is repeatable and independent of
     partitioning.  Every lexicon row (as stored) is equally likely; an empty
-    lexicon plants nothing.  The lexicon is numbered once and broadcast when small.
+    lexicon plants nothing.  The lexicon is numbered by ranges and broadcast when small.
     """
-    lex = lexicon.select(F.col("word"), (F.row_number().over(Window.orderBy("word")) - 1).alias("_idx"))
+    lex = number_rows(lexicon.select("word"), "word").withColumnRenamed("_number", "_idx")
     n = lexicon.select(F.count(F.lit(1))).scalar()
     pick = F.pmod(F.xxhash64(F.lit(seed), F.col("msg_id"), F.lit("row")), F.lit(1_000_000)) < share_ppm
     idx = F.when((n > 0) & F.col("commentTxt").isNotNull() & pick,

@@ -20,7 +20,7 @@ from shopstream.session import new_run_dir, use_job_settings
 from shopstream.sinks.files import write_partitioned
 from shopstream.sources.change_feed import parse_changes, quarantined
 from shopstream.sources.tables import read_table, table_path
-from shopstream.streaming.runner import FEED_SCHEMA, StreamRun, await_run, open_feed
+from shopstream.streaming.runner import BACKLOG_FILES, FEED_SCHEMA, StreamRun, await_run, open_feed
 
 # Tolerated disorder of change events.
 CHANGE_DELAY = "3 seconds"
@@ -56,12 +56,13 @@ def read_fact_output(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_comment_fact_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                            delay: str = CHANGE_DELAY) -> tuple[DataFrame, StreamRun]:
+                            delay: str = CHANGE_DELAY, max_files_per_trigger: int = BACKLOG_FILES
+                            ) -> tuple[DataFrame, StreamRun]:
     """Run the streaming fact over a data folder; returns the written rows and progress."""
     out = out_dir or new_run_dir(spark, "comment_fact_stream")
     q_fact, q_bad = start_comment_fact_stream(
         spark, table_path(data_dir, "db_changes"), dictionary_names(spark, data_dir),
-        f"{out}/out", f"{out}/checkpoint", delay)
+        f"{out}/out", f"{out}/checkpoint", delay, max_files_per_trigger)
     run = await_run(q_fact)
     await_run(q_bad)
     return read_fact_output(spark, f"{out}/out"), run

@@ -112,3 +112,12 @@ def test_dimension_slices_add_up_and_dropped_tables_start_empty(spark, tmp_path)
     kept = {("d", "1"): {"a": "new"}, ("d", "3"): {"a": "at the drop"}, ("e", "1"): {"a": None}}
     for store in (whole, sliced):
         assert dims_of(read_dimension_store(spark, store, apply_drops=True)) == kept
+
+
+def test_numbers_follow_the_order_without_gaps(spark):
+    from shopstream.operators.numbering import number_rows
+    rows = spark.createDataFrame([(word,) for word in ["b", "a", None, "c", "b", ""] * 50], "word string").repartition(7)
+    found = number_rows(rows, "word").orderBy("_number").collect()
+    assert [row._number for row in found] == list(range(300))
+    assert [row.word for row in found] == [None] * 50 + [""] * 50 + ["a"] * 50 + ["b"] * 100 + ["c"] * 50
+    assert number_rows(rows.limit(0), "word").count() == 0
