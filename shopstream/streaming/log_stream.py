@@ -8,6 +8,9 @@ under ``route=<r>/batch_id=<n>``.  Both writes replace the batch's own
 partitions, so replaying a batch after a restart emits nothing twice.  There
 is no watermark: no log is dropped for arriving late.
 
+``backfill_app_logs`` does the same for logs that were stored before the stream
+began, and leaves their device state where the stream finds it.
+
 With ``ttl_ms`` the remembered day expires in event time and each batch stores
 the (day, written time) state of the devices it saw.  State grows with the
 number of devices, not with rows, and the first row per device comes from a
@@ -63,29 +66,49 @@ ROUTED_SCHEMA = T.StructType([T.StructField("mid", T.StringType()), T.StructFiel
 def process_log_batch(batch: DataFrame, batch_id: int, out_dir: str, state_dir: str,
                       ttl_ms: int | None = None) -> None:
     """Repair and route one micro-batch of logs, keeping device state in a table."""
-    spark = batch.sparkSession
-    use_job_settings(spark)
+    use_job_settings(batch.sparkSession)
     parsed = parse_logs(spread_small_input(batch)).persist()
     try:
-        if ttl_ms is not None:
-            _process_expiring(spark, parsed, batch_id, out_dir, state_dir, ttl_ms)
-            return
-        seen = first_visits(valid_logs(parsed)).select("mid", "first_day")
-        if path_exists(spark, state_dir):
-            known = _stored_state(spark, state_dir, STATE_SCHEMA, parsed, batch_id).select("mid", "first_day")
-            new = seen.join(known, "mid", "left_anti")
-        else:
-            known, new = None, seen
-        new = new.checkpoint()
-        write_partitioned(new.withColumn("bucket", device_bucket(F.col("mid")))
-                          .withColumn("batch_id", F.lit(batch_id).cast("long")), state_dir, ["bucket", "batch_id"])
-        firsts = new if known is None else known.unionByName(new)
-        routed = split_logs(parsed, firsts).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        write_partitioned(routed, out_dir, ["route", "batch_id"])
+        _process_parsed(parsed, batch_id, out_dir, state_dir, ttl_ms)
     finally:
         parsed.unpersist()
 
 
+# Batch number of the logs that were split before the stream began; the stream counts from 0.
+BACKFILL_BATCH = -1
+
+
+def backfill_app_logs(raw: DataFrame, out_dir: str, state_dir: str, ttl_ms: int | None = None) -> None:
+    """Split stored ``(value, arrival_ts)`` logs at once and hand their device state to a later stream.
+
+    A stream started on the same folders goes on as if it had read these logs itself, so
+    backfill and stream together give what one batch over all logs gives.  The stored logs
+    must have arrived before those of the stream, and ``ttl_ms`` must be the same for both.
+    A backfill that stopped halfway is run again; it replaces its own rows.
+    """
+    use_job_settings(raw.sparkSession)
+    ensure_checkpoint_dir(raw.sparkSession)
+    # Stored logs may exceed the cluster's memory, so they are read again rather than kept.
+    _process_parsed(parse_logs(spread_small_input(raw)), BACKFILL_BATCH, out_dir, state_dir, ttl_ms)
+
+
+def _process_parsed(parsed: DataFrame, batch_id: int, out_dir: str, state_dir: str, ttl_ms: int | None) -> None:
+    spark = parsed.sparkSession
+    if ttl_ms is not None:
+        _process_expiring(spark, parsed, batch_id, out_dir, state_dir, ttl_ms)
+        return
+    seen = first_visits(valid_logs(parsed)).select("mid", "first_day")
+    known = None
+    if batch_id > BACKFILL_BATCH and path_exists(spark, state_dir):
+        known = _stored_state(spark, state_dir, STATE_SCHEMA, parsed, batch_id).select("mid", "first_day")
+    new = (seen if known is None else seen.join(known, "mid", "left_anti")).checkpoint()
+    write_partitioned(new.withColumn("bucket", device_bucket(F.col("mid")))
+                      .withColumn("batch_id", F.lit(batch_id).cast("long")), state_dir, ["bucket", "batch_id"])
+    firsts = new if known is None else known.unionByName(new)
+    routed = split_logs(parsed, firsts).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    write_partitioned(routed, out_dir, ["route", "batch_id"])
+
+
 EXPIRING_STATE_SCHEMA = T.StructType([T.StructField("mid", T.StringType()),
                                       T.StructField("state_day", T.DateType()),
                                       T.StructField("written_ts", T.LongType()),
@@ -101,7 +124,7 @@ def _process_expiring(spark: SparkSession, parsed: DataFrame, batch_id: int, out
     state a device carries in is its entry from the latest earlier batch.
     """
     known = None
-    if path_exists(spark, state_dir):
+    if batch_id > BACKFILL_BATCH and path_exists(spark, state_dir):
         stored = _stored_state(spark, state_dir, EXPIRING_STATE_SCHEMA, parsed, batch_id)
         known = latest_by(stored, ["mid"], "batch_id", ["state_day", "written_ts"])
     fixed = repair_new_flags_ttl(valid_logs(parsed), ttl_ms, known).checkpoint()
