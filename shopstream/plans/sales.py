@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions.json_text import text_to_long
@@ -10,10 +10,11 @@ from shopstream.functions.times import event_time, storable
 from shopstream.operators.as_of import versions_at
 from shopstream.operators.latest import latest_by
 from shopstream.operators.quantiles import exact_quantiles
+from shopstream.operators.scores import rank_score
 from shopstream.plans.orders import ORDER_IMAGE_CTE, ORDER_MIRROR_SQL, order_mirror, order_rows
 from shopstream.plans.sql_fragments import int_field, text_field
 from shopstream.plans.users import USER_ROWS_SQL, user_rows
-from shopstream.session import use_job_settings
+from shopstream.session import ensure_checkpoint_dir, use_job_settings
 from shopstream.sources.change_feed import read_changes, table_changes
 
 # Order status codes.
@@ -29,6 +30,11 @@ WIDE_COLUMNS = ["id", "seen_ms", "order_status", "total_amount", "create_time",
                 "province_id", *PROVINCE_COLUMNS]
 
 
+def exact_amount(text: Column) -> Column:
+    """Exact value of a plain number with at most two decimals; null for any other text."""
+    return F.when(text.rlike(AMOUNT_PATTERN), text.try_cast("decimal(38,2)"))
+
+
 def wall_clock_day(ms):
     """Date of an order's own time columns, which hold local wall-clock time encoded as if UTC."""
     return F.to_date(event_time(ms))
@@ -95,10 +101,9 @@ def province_sales(parsed: DataFrame) -> DataFrame:
 
     An amount that isn't a plain number with at most two decimals adds nothing.
     """
-    amount = F.when(F.col("total_amount").rlike(AMOUNT_PATTERN), F.expr("try_cast(total_amount AS decimal(38,2))"))
     orders = order_mirror(order_rows(parsed)).select(
         wall_clock_day(F.col("create_time")).alias("day"), "province_id", "user_id", "order_status",
-        amount.alias("value"))
+        exact_amount(F.col("total_amount")).alias("value"))
 
     def total(*statuses: str):
         value = F.when(F.col("order_status").isin(*statuses), F.col("value")) if statuses else F.col("value")
@@ -118,6 +123,26 @@ def province_sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return province_sales(read_changes(spark, data_dir))
 
 
+# What each score of a buyer rates.
+VALUE_SCORES = {"recency_score": "last_order_ms", "frequency_score": "orders", "monetary_score": "amount"}
+
+
+def buyer_scores(orders: DataFrame) -> DataFrame:
+    """Latest order, number of orders and amount per buyer of current paid orders, each scored from 1 to 5."""
+    paid = orders.where(F.col("order_status").isin(*PAID_STATUSES) & F.col("user_id").isNotNull())
+    ensure_checkpoint_dir(orders.sparkSession)
+    buyers = paid.groupBy("user_id").agg(
+        F.max("create_time").alias("last_order_ms"), F.count(F.lit(1)).alias("orders"),
+        F.coalesce(F.sum(exact_amount(F.col("total_amount"))), F.lit(0)).cast("decimal(38,2)").alias("amount")).checkpoint()
+    return buyers.select("*", *[rank_score(buyers, value).alias(name) for name, value in VALUE_SCORES.items()])
+
+
+def user_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers scored by how recently, how often and for how much they ordered."""
+    use_job_settings(spark)
+    return buyer_scores(order_mirror(order_rows(read_changes(spark, data_dir))))
+
+
 _PROVINCES_CTE = f"""
 provinces AS (
   SELECT {int_field("json_extract(value, '$.after')", 'id')} AS pid, json_extract_string(value, '$.after.name') AS name,
@@ -181,3 +206,16 @@ SELECT o.id, seen_ms, order_status, total_amount, create_time, user_id, user_lev
        province_id, name AS province_name, region_id
 FROM o LEFT JOIN customer c ON c.id = o.id LEFT JOIN province p ON p.id = o.id
 """
+
+# Reference SQL (DuckDB): buyers scored by rank.
+USER_VALUE_SQL = f"""
+WITH mirror AS ({ORDER_MIRROR_SQL}),
+buyers AS (
+  SELECT user_id, max(create_time) AS last_order_ms, count(*) AS orders,
+         sum(CASE WHEN regexp_full_match(total_amount, '-?[0-9]+(\\.[0-9]{{1,2}})?')
+                  THEN CAST(total_amount AS DECIMAL(38,2)) ELSE 0 END) AS amount
+  FROM mirror WHERE order_status IN ('1002', '1004') AND user_id IS NOT NULL GROUP BY user_id)
+SELECT *, {', '.join(f"1 + 5 * (rank() OVER (ORDER BY {value} NULLS FIRST) - 1) // count(*) OVER () AS {name}"
+                     for name, value in VALUE_SCORES.items())}
+FROM buyers
+"""
