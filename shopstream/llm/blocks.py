@@ -31,6 +31,9 @@ DIGEST_SCHEMA = "bucket int, block long, digests binary, owners binary, size int
 FLAG_SCHEMA = "block long, bucket int, flags binary"
 LAST = np.iinfo(np.int64).max
 
+# Blocks for each group of digests; a worker loads one group at a time.
+BLOCKS_PER_BUCKET = 16
+
 
 def pack(values: np.ndarray, ordered: bool = False) -> bytes:
     """Compress 64-bit integers by byte planes; ``ordered`` ones by their differences."""
@@ -101,6 +104,12 @@ def joined_texts(table: pa.Table, text_col: str) -> tuple[np.ndarray, np.ndarray
     return np.frombuffer(b"\n".join([*texts, b""]), np.uint8), starts
 
 
+def bucket_count(blocks: DataFrame) -> int:
+    """Number of digest groups, growing with the stored blocks so that no group outgrows a worker's memory."""
+    least = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, -(-blocks.count() // BLOCKS_PER_BUCKET))
+
+
 def bucket_of(digests: np.ndarray, buckets: int) -> np.ndarray:
     """Bucket of each digest: equal ranges of the digest space, so sorted digests stay together."""
     return ((digests >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)

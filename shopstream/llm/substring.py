@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm.blocks import (DIGEST_SCHEMA, LAST, digest_table, flag_digests, joined_texts, map_blocks,
-                                   map_blocks_with, read_flags, write_blocks)
+from shopstream.llm.blocks import (DIGEST_SCHEMA, LAST, bucket_count, digest_table, flag_digests, joined_texts,
+                                   map_blocks, map_blocks_with, read_flags, write_blocks)
 from shopstream.llm.hashing import covered, prefix_sums, span_digests, window_digests, words_of
 from shopstream.llm.texts import brought_back, output_schema, set_aside
 from shopstream.session import ensure_checkpoint_dir
@@ -70,10 +70,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     (before) and ``n_removed``.  A null text has no words and stays null; a null id
     counts as larger than any other.
     """
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ensure_checkpoint_dir(docs.sparkSession)
     blocks = write_blocks(docs, id_col, text_col)
+    buckets = bucket_count(blocks)
 
     def send_anchors(block: int, table: pa.Table) -> pa.Table:
         _, digests = Passages(table, id_col, text_col, window).anchors()

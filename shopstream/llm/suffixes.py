@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm.blocks import (DIGEST_SCHEMA, digest_table, flag_digests, joined_texts, map_blocks, map_blocks_with,
-                                   read_flags, write_blocks)
+from shopstream.llm.blocks import (DIGEST_SCHEMA, bucket_count, digest_table, flag_digests, joined_texts, map_blocks,
+                                   map_blocks_with, read_flags, write_blocks)
 from shopstream.llm.hashing import covered, powers, prefix_sums, span_digests
 from shopstream.llm.texts import output_schema
 from shopstream.session import ensure_checkpoint_dir
@@ -202,10 +202,9 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     ``n_bytes``, ``n_removed`` and ``n_spans`` (runs of removed bytes).  A null text is
     empty; repeated rows are repeated texts.
     """
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ensure_checkpoint_dir(docs.sparkSession)
     blocks = write_blocks(docs, id_col, text_col)
+    buckets = bucket_count(blocks)
 
     def send_pieces(block: int, table: pa.Table) -> pa.Table:
         windows = Windows(table, text_col, length)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from shopstream.llm import simhash, substring, suffixes
-from shopstream.llm.blocks import BLOCK_BYTES
+from shopstream.llm.blocks import BLOCK_BYTES, BLOCKS_PER_BUCKET, bucket_count
 
 SCHEMA = "doc_id long, text string, n_words string, lang string"
 
@@ -122,3 +122,9 @@ def test_suffix_array_and_common_prefixes():
                                  simhash.near_duplicates])
 def test_empty_tables_give_empty_results(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_digest_groups_grow_with_the_blocks(spark):
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert bucket_count(spark.range(0)) == bucket_count(spark.range(5)) == least
+    assert bucket_count(spark.range(BLOCKS_PER_BUCKET * least * 3 + 1)) == least * 3 + 1
