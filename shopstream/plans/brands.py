@@ -12,7 +12,7 @@ from shopstream.plans.carts import CART_TABLE_SQL, cart_changes, cart_rows, merg
 from shopstream.plans.sales import exact_amount
 from shopstream.plans.sql_fragments import CHANGE_ENVELOPE_CTE, int_field
 from shopstream.session import use_job_settings
-from shopstream.sources.change_feed import read_changes, table_changes
+from shopstream.sources.change_feed import feed_changes, table_changes
 
 
 def product_versions(parsed: DataFrame) -> DataFrame:
@@ -53,10 +53,10 @@ def brand_cart_value(parsed: DataFrame) -> DataFrame:
         "ds", "tm_id", "brand", "cart_lines", "units", "cart_value", "ordered_value")
 
 
-def brand_cart_value_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_cart_value_daily(spark: SparkSession, data_dir: str, changes: DataFrame | None = None) -> DataFrame:
     """Daily value of carted and ordered products per brand."""
     use_job_settings(spark)
-    return brand_cart_value(read_changes(spark, data_dir))
+    return brand_cart_value(feed_changes(spark, data_dir, changes))
 
 
 # Reference SQL (DuckDB): daily cart value per brand.

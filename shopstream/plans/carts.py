@@ -15,7 +15,7 @@ from shopstream.operators.latest import column_sequences, partial_update_merge
 from shopstream.plans.sql_fragments import CHANGE_ENVELOPE_CTE, int_field, text_field
 from shopstream.session import ensure_checkpoint_dir, new_run_dir, path_exists, use_job_settings
 from shopstream.sinks.files import write_partitioned
-from shopstream.sources.change_feed import SEQ_TYPE, read_changes
+from shopstream.sources.change_feed import SEQ_TYPE, feed_changes
 
 CART_COLUMNS = ["ts_ms", "is_ordered", "sku_num", "create_time", "user_id", "sku_id", "sku_name",
                 "id", "operate_time", "ds"]
@@ -53,10 +53,10 @@ def cart_changes(parsed: DataFrame) -> DataFrame:
         day_key(F.col("ts_ms")).alias("ds"), "seq")
 
 
-def cart_change_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def cart_change_rows(spark: SparkSession, data_dir: str, changes: DataFrame | None = None) -> DataFrame:
     """Typed creates and updates of cart lines, the input of the cart table."""
     use_job_settings(spark)
-    rows = cart_changes(read_changes(spark, data_dir))
+    rows = cart_changes(feed_changes(spark, data_dir, changes))
     return rows.select("msg_id", *[c for c in CART_COLUMNS])
 
 
@@ -78,9 +78,9 @@ def cart_rows(state: DataFrame) -> DataFrame:
     return state.select(*CART_COLUMNS)
 
 
-def build_cart_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_cart_table(spark: SparkSession, data_dir: str, changes: DataFrame | None = None) -> DataFrame:
     """The merged cart table computed from the feed, without storing it."""
-    return cart_rows(merge_cart_changes(cart_changes(read_changes(spark, data_dir))))
+    return cart_rows(merge_cart_changes(cart_changes(feed_changes(spark, data_dir, changes))))
 
 
 # Cart-id hash buckets within each day, so an upsert rewrites only the buckets it
@@ -146,11 +146,12 @@ def read_cart_state(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CART_STORED_SCHEMA).option("basePath", path).parquet(path)
 
 
-def cart_table(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+def cart_table(spark: SparkSession, data_dir: str, table_dir: str | None = None,
+               changes: DataFrame | None = None) -> DataFrame:
     """Daily state of each cart line, stored partitioned by ds and read back."""
     use_job_settings(spark)
     path = table_dir or new_run_dir(spark, "cart_table")
-    store_cart_state(merged_with_stored(spark, cart_changes(read_changes(spark, data_dir)), path), path)
+    store_cart_state(merged_with_stored(spark, cart_changes(feed_changes(spark, data_dir, changes)), path), path)
     return read_cart_table(spark, path)
 
 
@@ -159,11 +160,11 @@ DEFAULT_CART_DAYS = ("20251105", "20251106")
 
 
 def cart_table_days(spark: SparkSession, data_dir: str, days: Sequence[str] = DEFAULT_CART_DAYS,
-                    table_dir: str | None = None) -> DataFrame:
+                    table_dir: str | None = None, changes: DataFrame | None = None) -> DataFrame:
     """Chosen days of the stored cart table, touching only their partitions."""
     use_job_settings(spark)
     path = table_dir or new_run_dir(spark, "cart_table")
-    store_cart_state(merged_with_stored(spark, cart_changes(read_changes(spark, data_dir)), path), path)
+    store_cart_state(merged_with_stored(spark, cart_changes(feed_changes(spark, data_dir, changes)), path), path)
     return read_cart_table(spark, path, days)
 
 
@@ -230,10 +231,11 @@ def merge_changelog(changes: DataFrame, cutoff) -> DataFrame:
                     *[F.col("_e.r")[c].alias(c) for c in values]).select(*CHANGELOG_COLUMNS)
 
 
-def cart_changelog(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CHANGELOG_CUTOFF) -> DataFrame:
+def cart_changelog(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CHANGELOG_CUTOFF,
+                   changes: DataFrame | None = None) -> DataFrame:
     """Insert and update-pair rows caused by merging the changes that arrived after the cut-off."""
     use_job_settings(spark)
-    return merge_changelog(cart_changes(read_changes(spark, data_dir)), cutoff)
+    return merge_changelog(cart_changes(feed_changes(spark, data_dir, changes)), cutoff)
 
 
 _CART_CHANGES_CTE = CHANGE_ENVELOPE_CTE + f""",

@@ -17,7 +17,7 @@ from shopstream.plans.feed import dedup_messages
 from shopstream.plans.orders import order_rows
 from shopstream.plans.sql_fragments import CHANGE_ENVELOPE_CTE, int_field, text_field
 from shopstream.session import use_job_settings
-from shopstream.sources.change_feed import parse_changes, read_changes, read_raw_changes, table_changes
+from shopstream.sources.change_feed import feed_changes, parse_changes, read_raw_changes, table_changes
 from shopstream.sources.tables import read_table
 
 # Comments match order versions within this many milliseconds either side.
@@ -55,14 +55,19 @@ def comment_rows(parsed: DataFrame, dic_names: DataFrame | None) -> DataFrame:
     rows = c.select(*cols)
     if dic_names is None:
         return rows.withColumn("dic_name", F.lit(None).cast("string"))
+    return with_rating_names(rows, dic_names)
+
+
+def with_rating_names(rows: DataFrame, dic_names: DataFrame) -> DataFrame:
+    """Add ``dic_name``, looked up by the MD5 row key of ``appraise``."""
     keyed = rows.withColumn("_rk", row_key(F.col("appraise")))
     return keyed.join(dic_names, keyed["_rk"] == dic_names["rk"], "left").drop("_rk", "rk")
 
 
-def comment_flat_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def comment_flat_changes(spark: SparkSession, data_dir: str, changes: DataFrame | None = None) -> DataFrame:
     """Flat comment rows with rating names, the left side of the review fact."""
     use_job_settings(spark)
-    rows = comment_rows(read_changes(spark, data_dir), dictionary_names(spark, data_dir))
+    rows = comment_rows(feed_changes(spark, data_dir, changes), dictionary_names(spark, data_dir))
     return rows.select("msg_id", *FLAT_COMMENT_COLUMNS)
 
 
@@ -103,10 +108,10 @@ def build_comment_fact(parsed: DataFrame, dic_names: DataFrame | None,
     return review_fact(comment_rows(parsed, dic_names), order_versions(parsed), watermark=watermark)
 
 
-def comment_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def comment_fact(spark: SparkSession, data_dir: str, changes: DataFrame | None = None) -> DataFrame:
     """Wide review fact: comments x order versions within one minute, rating names added."""
     use_job_settings(spark)
-    return build_comment_fact(read_changes(spark, data_dir), dictionary_names(spark, data_dir))
+    return build_comment_fact(feed_changes(spark, data_dir, changes), dictionary_names(spark, data_dir))
 
 
 def comment_fact_once(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,10 +167,11 @@ def nearest_order_gap(comments: DataFrame, orders: DataFrame, bucket_ms: int = G
                     F.coalesce("has_order", F.lit(False)).alias("has_order"), gap.alias("nearest_gap_ms"))
 
 
-def comment_orphans(spark: SparkSession, data_dir: str, window_ms: int = ORDER_WINDOW_MS) -> DataFrame:
+def comment_orphans(spark: SparkSession, data_dir: str, window_ms: int = ORDER_WINDOW_MS,
+                    changes: DataFrame | None = None) -> DataFrame:
     """Comments that matched no order version within the window, and why."""
     use_job_settings(spark)
-    parsed = read_changes(spark, data_dir)
+    parsed = feed_changes(spark, data_dir, changes)
     comments = comment_rows(parsed, None)
     gaps = nearest_order_gap(comments, order_rows(parsed))
     no_key = comments.where(F.col("order_id").isNull()).select(
@@ -181,27 +187,27 @@ def comment_orphans(spark: SparkSession, data_dir: str, window_ms: int = ORDER_W
     return keyed.unionByName(no_key)
 
 
-def comment_daily_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def comment_daily_ratings(spark: SparkSession, data_dir: str, changes: DataFrame | None = None) -> DataFrame:
     """Review messages and distinct comments per local day and rating code."""
     use_job_settings(spark)
-    rows = comment_rows(read_changes(spark, data_dir), dictionary_names(spark, data_dir))
+    rows = comment_rows(feed_changes(spark, data_dir, changes), dictionary_names(spark, data_dir))
     r = rows.select(day_key(F.col("ts_ms")).alias("ds"), "appraise", "dic_name", "id")
     return r.groupBy("ds", "appraise").agg(
         F.first("dic_name", ignorenulls=True).alias("dic_name"),
         F.count(F.lit(1)).alias("messages"), F.count_distinct("id").alias("comments"))
 
 
-def comment_text_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def comment_text_verdicts(spark: SparkSession, data_dir: str, changes: DataFrame | None = None) -> DataFrame:
     """Verdict (empty, blank, not_allowed, valid) of every review text."""
     use_job_settings(spark)
-    rows = comment_rows(read_changes(spark, data_dir), None)
+    rows = comment_rows(feed_changes(spark, data_dir, changes), None)
     return rows.select("msg_id", text_verdict(F.col("commentTxt")).alias("verdict"))
 
 
-def comment_text_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+def comment_text_screen(spark: SparkSession, data_dir: str, changes: DataFrame | None = None) -> DataFrame:
     """Counts of review texts per verdict, with distinct comment ids."""
     use_job_settings(spark)
-    rows = comment_rows(read_changes(spark, data_dir), None)
+    rows = comment_rows(feed_changes(spark, data_dir, changes), None)
     v = rows.select("id", text_verdict(F.col("commentTxt")).alias("verdict"))
     return v.groupBy("verdict").agg(F.count(F.lit(1)).alias("rows"),
                                     F.count_distinct("id").alias("comments"))
@@ -233,10 +239,11 @@ def plant_words(rows: DataFrame, lexicon: DataFrame, seed: int = DEFAULT_PLANT_S
     return j.select("msg_id", "commentTxt", F.col("word").alias("planted"), out.alias("commentTxt_out"))
 
 
-def comment_word_plant(spark: SparkSession, data_dir: str, seed: int = DEFAULT_PLANT_SEED) -> DataFrame:
+def comment_word_plant(spark: SparkSession, data_dir: str, seed: int = DEFAULT_PLANT_SEED,
+                       changes: DataFrame | None = None) -> DataFrame:
     """Seeded augmentation: about a fifth of review texts get a lexicon word appended."""
     use_job_settings(spark)
-    rows = comment_rows(read_changes(spark, data_dir), None)
+    rows = comment_rows(feed_changes(spark, data_dir, changes), None)
     return plant_words(rows, read_table(spark, data_dir, "lexicon_words"), seed)
 
 

@@ -13,7 +13,7 @@ from shopstream.plans.comments import comment_rows
 from shopstream.plans.sql_fragments import CHANGE_ENVELOPE_CTE, int_field
 from shopstream.session import new_run_dir, use_job_settings
 from shopstream.sinks.files import write_topic
-from shopstream.sources.change_feed import read_changes
+from shopstream.sources.change_feed import feed_changes
 from shopstream.sources.tables import read_table
 
 # Characters of a text that are searched as one piece.
@@ -51,14 +51,14 @@ def lexicon_hits(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def comment_sensitive_words(spark: SparkSession, data_dir: str, target: str | None = None,
-                            kafka_options: dict | None = None) -> DataFrame:
+                            kafka_options: dict | None = None, changes: DataFrame | None = None) -> DataFrame:
     """Publish lexicon words found in review texts as JSON messages, for moderators, and return them.
 
     Without ``kafka_options`` the messages go to the folder ``target`` (a new one by default)
     and are read back from it.
     """
     use_job_settings(spark)
-    hits = lexicon_hits(comment_rows(read_changes(spark, data_dir), None), read_table(spark, data_dir, "lexicon_words"))
+    hits = lexicon_hits(comment_rows(feed_changes(spark, data_dir, changes), None), read_table(spark, data_dir, "lexicon_words"))
     messages = hits.select(F.to_json(F.struct(*hits.columns)).alias("value"))
     if kafka_options:
         write_topic(messages, target or "sensitive_words", kafka_options=kafka_options)

@@ -10,7 +10,7 @@ from shopstream.functions.times import day_key
 from shopstream.operators.latest import latest_by
 from shopstream.plans.sql_fragments import CHANGE_ENVELOPE_CTE, int_field, text_field
 from shopstream.session import use_job_settings
-from shopstream.sources.change_feed import image, read_changes, table_changes
+from shopstream.sources.change_feed import feed_changes, image, table_changes
 
 ORDER_INT_FIELDS = ("id", "user_id", "province_id")
 ORDER_TEXT_FIELDS = ("order_status", "payment_way", "consignee", "consignee_tel", "out_trade_no",
@@ -32,10 +32,10 @@ def order_rows(parsed: DataFrame) -> DataFrame:
     return o.select(*cols)
 
 
-def order_flat_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_flat_changes(spark: SparkSession, data_dir: str, changes: DataFrame | None = None) -> DataFrame:
     """One typed row per order change, deletes keeping their last image."""
     use_job_settings(spark)
-    return order_rows(read_changes(spark, data_dir)).drop("seq")
+    return order_rows(feed_changes(spark, data_dir, changes)).drop("seq")
 
 
 LATEST_COLUMNS = ["id", "last_op", "tm_ms", "user_id", "province_id", "order_status",
@@ -49,10 +49,10 @@ def order_mirror(orders: DataFrame) -> DataFrame:
     return latest.where(F.col("last_op") != "d").select(*LATEST_COLUMNS)
 
 
-def order_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_latest_state(spark: SparkSession, data_dir: str, changes: DataFrame | None = None) -> DataFrame:
     """Mirror of orders: the latest image of each order, deleted orders removed."""
     use_job_settings(spark)
-    return order_mirror(order_rows(read_changes(spark, data_dir)))
+    return order_mirror(order_rows(feed_changes(spark, data_dir, changes)))
 
 
 ORDER_IMAGE_CTE = CHANGE_ENVELOPE_CTE + """,
@@ -104,10 +104,10 @@ def status_transitions(parsed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("changes"), F.count_distinct("id").alias("orders"))
 
 
-def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_status_transitions(spark: SparkSession, data_dir: str, changes: DataFrame | None = None) -> DataFrame:
     """Daily order status transitions (for example paid to shipped), with order counts."""
     use_job_settings(spark)
-    return status_transitions(read_changes(spark, data_dir))
+    return status_transitions(feed_changes(spark, data_dir, changes))
 
 
 # Reference SQL (DuckDB): order status transitions per day.

@@ -15,7 +15,7 @@ from shopstream.plans.orders import ORDER_IMAGE_CTE, ORDER_MIRROR_SQL, order_mir
 from shopstream.plans.sql_fragments import int_field, text_field
 from shopstream.plans.users import USER_ROWS_SQL, user_rows
 from shopstream.session import ensure_checkpoint_dir, use_job_settings
-from shopstream.sources.change_feed import read_changes, table_changes
+from shopstream.sources.change_feed import feed_changes, table_changes
 
 # Order status codes.
 UNPAID = "1001"
@@ -64,10 +64,10 @@ def wide_orders(parsed: DataFrame) -> DataFrame:
     return orders.select(*WIDE_COLUMNS)
 
 
-def order_wide_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_wide_fact(spark: SparkSession, data_dir: str, changes: DataFrame | None = None) -> DataFrame:
     """Each current order with its customer's and province's attributes when the order appeared."""
     use_job_settings(spark)
-    return wide_orders(read_changes(spark, data_dir))
+    return wide_orders(feed_changes(spark, data_dir, changes))
 
 
 def fulfilment_latency(orders: DataFrame) -> DataFrame:
@@ -90,10 +90,10 @@ def fulfilment_latency(orders: DataFrame) -> DataFrame:
                         "p50_ms", "p90_ms")
 
 
-def order_fulfilment_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_fulfilment_latency(spark: SparkSession, data_dir: str, changes: DataFrame | None = None) -> DataFrame:
     """Mean, median and 90th percentile of the time orders take to reach each status, per day."""
     use_job_settings(spark)
-    return fulfilment_latency(order_rows(read_changes(spark, data_dir)))
+    return fulfilment_latency(order_rows(feed_changes(spark, data_dir, changes)))
 
 
 def province_sales(parsed: DataFrame) -> DataFrame:
@@ -117,10 +117,10 @@ def province_sales(parsed: DataFrame) -> DataFrame:
         "day", "province_id", "province_name", "orders", "buyers", "amount", "paid_amount", "refund_amount")
 
 
-def province_sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def province_sales_daily(spark: SparkSession, data_dir: str, changes: DataFrame | None = None) -> DataFrame:
     """Daily orders, buyers, order value, paid value and refunded value per province."""
     use_job_settings(spark)
-    return province_sales(read_changes(spark, data_dir))
+    return province_sales(feed_changes(spark, data_dir, changes))
 
 
 # What each score of a buyer rates.
@@ -137,10 +137,10 @@ def buyer_scores(orders: DataFrame) -> DataFrame:
     return buyers.select("*", *[rank_score(buyers, value).alias(name) for name, value in VALUE_SCORES.items()])
 
 
-def user_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_value_scores(spark: SparkSession, data_dir: str, changes: DataFrame | None = None) -> DataFrame:
     """Buyers scored by how recently, how often and for how much they ordered."""
     use_job_settings(spark)
-    return buyer_scores(order_mirror(order_rows(read_changes(spark, data_dir))))
+    return buyer_scores(order_mirror(order_rows(feed_changes(spark, data_dir, changes))))
 
 
 _PROVINCES_CTE = f"""

@@ -20,8 +20,8 @@ SCALE_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # JSON objects with a repeated key still parse; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Progress of every micro-batch stays available for the counts at the end of a run.
-    "spark.sql.streaming.numRecentProgressUpdates": "1000000",
+    # Progress updates kept between two looks of a run that counts them.
+    "spark.sql.streaming.numRecentProgressUpdates": "1000",
 }
 
 

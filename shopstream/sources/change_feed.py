@@ -8,11 +8,15 @@ one schema and each job casts the fields it needs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopstream.functions.json_text import is_json_object, parse_once
+from shopstream.functions.times import day_key
+from shopstream.sinks.files import merge_partitioned
 from shopstream.sources.tables import read_table, spread_small_input
 
 VALID_OPS = ("c", "u", "d", "r")
@@ -40,6 +44,8 @@ ENVELOPE_SCHEMA = T.StructType([
     T.StructField("databaseName", T.StringType()),
 ])
 
+RAW_SCHEMA = "msg_id long, arrival_ts timestamp, value string"
+
 # Type of ``seq``, the total order of changes.
 SEQ_TYPE = T.StructType([
     T.StructField("ts_ms", T.LongType()), T.StructField("file", T.StringType()),
@@ -115,6 +121,40 @@ def read_changes(spark: SparkSession, data_dir: str, table: str = "db_changes")
     return parse_changes(read_raw_changes(spark, data_dir, table))
 
 
+# What ``store_changes`` keeps of a valid change, apart from its table and day.
+STORED_COLUMNS = ["msg_id", "arrival_ts", "op", "before", "after", "db", "server_id", "file", "pos", "row",
+                  "src_ts_ms", "ts_ms"]
+
+
+def store_changes(parsed: DataFrame, path: str) -> None:
+    """Add valid changes with their parsed row images to the store at ``path``, by table and local day.
+
+    Jobs that take ``changes`` then read typed images of their own tables instead of parsing
+    the whole feed.  Changes stored before stay; storing a message again leaves it once.
+    """
+    rows = valid_changes(parsed).select(*STORED_COLUMNS, "table", day_key(F.col("ts_ms")).alias("ds"))
+    merge_partitioned(rows, path, ["table", "ds"], ["msg_id"])
+
+
+def read_stored_changes(spark: SparkSession, path: str, days: Sequence[str] | None = None) -> DataFrame:
+    """Stored changes in the shape of ``parse_changes``, without message texts.
+
+    A job's own filter on ``table`` prunes folders, and so does a list of days (``yyyyMMdd``).
+    """
+    schema = parse_changes(spark.createDataFrame([], RAW_SCHEMA)).select(*STORED_COLUMNS, "table").schema
+    rows = spark.read.schema(T.StructType([*schema, T.StructField("ds", T.StringType())])).option(
+        "basePath", path).parquet(path)
+    if days is not None:
+        rows = rows.where(F.col("ds").isin(*days))
+    return rows.select(*STORED_COLUMNS, "table", F.lit(None).cast("string").alias("reason"),
+                       change_order(F.col("ts_ms"), F.col("file"), F.col("pos"), F.col("row")).alias("seq"))
+
+
+def feed_changes(spark: SparkSession, data_dir: str, changes: DataFrame | None) -> DataFrame:
+    """``changes`` when given (for example stored changes), else the raw feed, parsed."""
+    return changes if changes is not None else read_changes(spark, data_dir)
+
+
 def image(after: Column, before: Column) -> Column:
     """``after`` when present and non-empty, else ``before`` (deletes keep their image)."""
     return F.when(after.isNotNull() & (F.size(after) > 0), after).otherwise(before)
