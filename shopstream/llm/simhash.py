@@ -4,13 +4,14 @@ Fingerprints are compared with exclusive-or and bit counts, tile against tile.
 Tiles hold fingerprints of similar population count, and two tiles whose counts
 differ by more than the radius are skipped, since every differing bit changes
 the count by at most one.  So that the work does not grow with the square of
-the corpus, only fingerprints that agree in one of ``radius + 1`` bit ranges
-meet: two fingerprints within the radius must agree in at least one.
+the corpus, only fingerprints that agree in some bit ranges meet; those within the
+radius always do (see ``agreeing_bits``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,9 @@ from shopstream.sources.tables import read_table
 TILE = 256
 CHUNK = 20_000
 
+# Fingerprints that may share the bits of a mask on average before masks get longer.
+SHARED = 2_000
+
 UPPER = bytes(range(65, 91))
 FOLD = bytes.maketrans(UPPER, UPPER.lower())
 
@@ -102,22 +106,34 @@ def tile_sets(keys: np.ndarray, prints: np.ndarray, radius: int, tile: int = TIL
     return _find(parent, np.arange(n))
 
 
+def agreeing_bits(count: int, radius: int) -> list[int]:
+    """Bit masks such that fingerprints within ``radius`` bits agree under at least one.
+
+    Of ``radius + k`` bit ranges, at least ``k`` hold no differing bit, so each choice of ``k``
+    ranges gives a mask.  ``k`` grows with the number of fingerprints, so that about as many
+    share the bits of a mask in a large corpus as in a small one.
+    """
+    for k in (1, 2, 3):
+        edges = [64 * i // (radius + k) for i in range(radius + k + 1)]
+        parts = [(1 << end) - (1 << start) for start, end in pairwise(edges)]
+        masks = [sum(chosen) for chosen in combinations(parts, k)]
+        if count >> min(mask.bit_count() for mask in masks) < SHARED:
+            break
+    return masks
+
+
 def fingerprint_links(prints: DataFrame, radius: int = 4) -> DataFrame:
     """Links ``a``, ``b`` that connect all fingerprints within ``radius`` bits of each other.
 
     ``prints`` holds distinct ``simhash`` values with a representative ``node``.
     Within a task linked fingerprints come back as a star, never as all pairs.
-    A bit range shared by more than ``CHUNK`` fingerprints is split into chunks,
+    Bits shared by more than ``CHUNK`` fingerprints are split into chunks,
     and every pair of chunks is compared in a task of its own.
     """
-    bands = radius + 1
-    edges = [64 * i // bands for i in range(bands + 1)]
-    ranges = F.array(*[
-        F.struct(F.lit(i).alias("band"),
-                 F.shiftrightunsigned("simhash", edges[i]).bitwiseAND(
-                     F.lit((1 << (edges[i + 1] - edges[i])) - 1)).alias("bits"))
-        for i in range(bands)])
-    rows = prints.select("simhash", "node", F.explode(ranges).alias("r")).select("simhash", "node", "r.*")
+    masks = np.array(agreeing_bits(prints.count(), radius), np.uint64).view(np.int64).tolist()
+    keys = F.array(*[F.struct(F.lit(i).alias("band"), F.col("simhash").bitwiseAND(F.lit(mask)).alias("bits"))
+                     for i, mask in enumerate(masks)])
+    rows = prints.select("simhash", "node", F.explode(keys).alias("r")).select("simhash", "node", "r.*")
     crowded = rows.groupBy("band", "bits").count().where(F.col("count") > CHUNK).select(
         "band", "bits", F.ceil(F.col("count") / CHUNK).cast("int").alias("chunks"))
     rows = rows.join(crowded, ["band", "bits"], "left").withColumn("chunks", F.coalesce("chunks", F.lit(1)))

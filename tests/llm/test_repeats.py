@@ -1,5 +1,7 @@
 """Repeated strings, passages and near copies against brute force on small made-up texts."""
 
+import math
+
 import numpy as np
 import pytest
 
@@ -93,6 +95,23 @@ def test_near_copies_share_a_group(docs, texts):
     assert all(prints[i] == 0 for i, text in texts.items() if not (text or "").split())
 
 
+@pytest.mark.parametrize("radius", [3, 4])
+def test_near_fingerprints_agree_under_a_mask(radius):
+    draw = np.random.default_rng(3)
+    for count, k in ((0, 1), (10**9, 2), (10**11, 3)):
+        masks = simhash.agreeing_bits(count, radius)
+        assert len(masks) == math.comb(radius + k, k)
+        for _ in range(300):
+            apart = sum(1 << int(bit) for bit in draw.choice(64, radius, replace=False))
+            assert any(not apart & mask for mask in masks)
+
+
+def test_longer_masks_find_the_same_groups(docs, monkeypatch):
+    want = sorted(simhash.near_duplicates(docs).collect())
+    monkeypatch.setattr(simhash, "SHARED", 0)
+    assert sorted(simhash.near_duplicates(docs).collect()) == want
+
+
 def test_tiles_find_the_same_sets_as_all_pairs():
     draw = np.random.default_rng(1)
     centres = draw.integers(0, 1 << 63, 40, dtype=np.uint64)
