@@ -1,7 +1,7 @@
 """Benchmark questions and answers found inside training texts.
 
-All word windows of the benchmark form one Aho-Corasick automaton, and each text
-is scanned once, whatever the number of items.  Matches are mapped back to the
+All word windows of the benchmark form one Aho-Corasick automaton over numbered words,
+and each text is scanned once, whatever the number of items.  Matches are mapped back to the
 words of the text, and from there to its bytes.
 """
 
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from math import isqrt
 
 import ahocorasick
 import numpy as np
@@ -17,15 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm.texts import brought_back, output_schema, prepare_workers, set_aside
+from shopstream.session import ensure_checkpoint_dir
 from shopstream.sources.tables import read_table
 
 # Words hold digits, letters and all bytes of non-ASCII characters; A-Z count as a-z.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
                    for b in range(256))
 
-# Benchmark text that one automaton holds, in bytes.  A larger benchmark is split
-# over several automata, each scanning the texts.
-AUTOMATON_BYTES = 8 << 20
+# Benchmark text that one automaton holds, in characters.  A larger benchmark is split
+# over several automata, which scan the texts one after another.
+AUTOMATON_TEXT = 1 << 20
+
+# Stands for every word that the benchmark lacks.
+UNKNOWN = "\0\0"
 
 
 def normalised(text: str | None) -> bytes:
@@ -33,49 +38,56 @@ def normalised(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass").translate(WORD_BYTES)
 
 
-def joined_words(words: list[bytes]) -> str:
-    """Words between single spaces, with one character for each of their bytes.
-
-    Texts are split before this: as characters, bytes 0x85 and 0xA0 of a letter would pass for white space.
-    """
-    return b" ".join([b"", *words, b""]).decode("latin-1")
-
-
-def item_windows(text: str | None, size: int = 10) -> list[str]:
+def item_windows(text: str | None, size: int = 10) -> list[list[bytes]]:
     """Windows of ``size`` words of a benchmark text; a shorter text is one window."""
     words = normalised(text).split()
     if not words:
         return []
-    return [joined_words(words[i:i + size]) for i in range(max(1, len(words) - size + 1))]
+    return [words[i:i + size] for i in range(max(1, len(words) - size + 1))]
+
 
+def word_codes(words: set[bytes]) -> dict[bytes, str]:
+    """Two characters for each word: one out of a first alphabet and one out of a second.
 
-@lru_cache(maxsize=2)
-def build_automaton(items: tuple[str | None, ...], size: int) -> ahocorasick.Automaton:
-    """Automaton over all windows; each leads to its word count and the items that hold it."""
+    A match can therefore only start where a word starts, and few branches leave any node.
+    """
+    base = isqrt(len(words)) + 1
+    return {word: chr(1 + number // base) + chr(1 + base + number % base) for number, word in enumerate(sorted(words))}
+
+
+@lru_cache(maxsize=1)
+def build_automaton(items: tuple[str | None, ...], size: int) -> tuple[ahocorasick.Automaton, dict[bytes, str]]:
+    """Automaton over the codes of all windows, and the codes.
+
+    Each window leads to its word count and the numbers of the items that hold it.
+    """
+    codes = word_codes({word for text in items for word in normalised(text).split()})
     found: dict[str, set[int]] = {}
     for number, text in enumerate(items):
         for window in item_windows(text, size):
-            found.setdefault(window, set()).add(number)
+            found.setdefault("".join([codes[word] for word in window]), set()).add(number)
     automaton = ahocorasick.Automaton()
-    for window, numbers in found.items():
-        automaton.add_word(window, (window.count(" ") - 1, len(window), tuple(numbers)))
-    if found:
+    while found:
+        window, numbers = found.popitem()
+        automaton.add_word(window, (len(window) // 2, tuple(numbers)))
+    if len(automaton):
         automaton.make_automaton()
-    return automaton
+    return automaton, codes
 
 
-def scan(text: str | None, automaton: ahocorasick.Automaton) -> tuple[int, list[tuple[int, int]], set[int]]:
+def scan(text: str | None, automaton: ahocorasick.Automaton,
+         codes: dict[bytes, str]) -> tuple[int, list[tuple[int, int]], set[int]]:
     """Word count, matched ranges of word numbers, and numbers of the items found."""
     words = normalised(text).split()
-    if not words or not len(automaton):
-        return len(words), [], set()
-    matches = list(automaton.iter(joined_words(words)))
-    if not matches:
+    if not words or not codes:
         return len(words), [], set()
-    starts = np.cumsum([0, *map(len, words)]) + np.arange(len(words) + 1)
-    first = np.searchsorted(starts, [end - length + 1 for end, (_, length, _) in matches])
-    spans = [(int(at), int(at) + count) for at, (_, (count, _, _)) in zip(first, matches)]
-    return len(words), spans, set().union(*(numbers for _, (_, _, numbers) in matches))
+    coded = "".join([codes.get(word, UNKNOWN) for word in words])
+    spans, found = [], set()
+    for at, (count, numbers) in automaton.iter(coded):
+        end = at // 2 + 1
+        spans.append((end - count, end))
+        found.update(numbers)
+    return len(words), spans, found
 
 
 def byte_spans(text: str, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -97,7 +109,7 @@ def _parts(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[tuple
     ids, texts, size = [], [], 0
     rows = benchmark.select(F.col(item_col).cast("string"), F.col(text_col)).orderBy(item_col, text_col)
     for item, text in rows.toLocalIterator():
-        if texts and size + len(text or "") > AUTOMATON_BYTES:
+        if texts and size + len(text or "") > AUTOMATON_TEXT:
             yield ids, tuple(texts)
             ids, texts, size = [], [], 0
         ids.append(item)
@@ -119,15 +131,19 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text"
     outputs = "n_words long, word_spans array<array<int>>, items array<string>"
     result = docs
     for number, (ids, texts) in enumerate(_parts(benchmark, item_col, item_text_col)):
+        if number:
+            # Cut here, so that no task holds more than one automaton.
+            ensure_checkpoint_dir(docs.sparkSession)
+            result = result.checkpoint()
         schema = output_schema(result, outputs)
         kept = [field.name for field in schema][:-3]
 
         def run(batches: Iterator[pa.RecordBatch], ids=ids, texts=texts, kept=kept,
                 merge=number > 0) -> Iterator[pa.RecordBatch]:
-            automaton = build_automaton(texts, window)
+            automaton, codes = build_automaton(texts, window)
             for batch in batches:
                 names = batch.schema.names
-                found = [scan(text, automaton) for text in batch.column(names.index(text_col)).to_pylist()]
+                found = [scan(text, automaton, codes) for text in batch.column(names.index(text_col)).to_pylist()]
                 spans = [[list(span) for span in row[1]] for row in found]
                 items = [{ids[i] for i in row[2]} - {None} for row in found]
                 if merge:

@@ -1,5 +1,6 @@
 """Encoding, decontamination, scores and languages on small made-up texts."""
 
+import random
 import math
 import os
 
@@ -60,6 +61,26 @@ def test_benchmark_windows_are_found_and_mapped_back(spark):
     assert decontaminate.find_benchmark(docs, items.limit(0)).where("size(items) > 0").count() == 0
 
 
+def test_benchmark_words_match_a_plain_search(spark):
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices("a b c dd É".split(), k=draw.randrange(30))) for _ in range(60)]
+    docs = spark.createDataFrame([(i, text, "x") for i, text in enumerate(texts[:40])], SCHEMA)
+    items = spark.createDataFrame([(i, text) for i, text in enumerate(texts[30:])], "item_id long, text string")
+    rows = decontaminate.find_benchmark(docs, items, window=4).collect()
+    assert len(rows) == 40
+    for row in rows:
+        words, hit, found = texts[row.doc_id].split(), set(), set()
+        for item, text in enumerate(texts[30:]):
+            asked = text.split()
+            for size, at in ((min(4, len(asked)), at) for at in range(max(1, len(asked) - 3)) if asked):
+                for start in range(len(words) - size + 1):
+                    if words[start:start + size] == asked[at:at + size]:
+                        hit.update(range(start, start + size))
+                        found.add(str(item))
+        assert {word for first, end in row.word_spans for word in range(first, end)} == hit
+        assert row["items"] == sorted(found)
+
+
 def test_letters_with_space_like_bytes_stay_in_their_words(spark):
     # The UTF-8 forms of Å, à, Р and 酅 hold byte 0x85 or 0xA0.
     question = "Åland à Рим 酅 один два три четыре пять шесть"
@@ -77,7 +98,7 @@ def test_benchmark_split_over_automata_gives_the_same(spark, monkeypatch):
     items = spark.createDataFrame([(i, text) for i, text in enumerate(SENTENCES.values())], "item_id long, text string")
     docs = spark.createDataFrame([(1, " ".join(SENTENCES.values()), "x")], SCHEMA)
     whole = decontaminate.find_benchmark(docs, items).first()
-    monkeypatch.setattr(decontaminate, "AUTOMATON_BYTES", 50)
+    monkeypatch.setattr(decontaminate, "AUTOMATON_TEXT", 50)
     parts = decontaminate.find_benchmark(docs, items).first()
     assert sorted(whole.word_spans) == sorted(parts.word_spans) and whole["items"] == parts["items"] == list("0123")
 
