@@ -1,8 +1,8 @@
 """Encoding, decontamination, scores and languages on small made-up texts."""
 
-import random
 import math
 import os
+import random
 
 import pyarrow as pa
 import pytest
