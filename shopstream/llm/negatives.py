@@ -119,6 +119,12 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return np.array(column.to_pylist(), np.int64).reshape(len(column), -1)
 
 
+def _narrow(vectors: np.ndarray) -> np.ndarray:
+    """The same whole numbers in the smallest type that holds them all."""
+    kind = next((kind for kind in (np.int16, np.int32) if np.abs(vectors).max(initial=0) <= np.iinfo(kind).max), np.int64)
+    return vectors.astype(kind)
+
+
 def _stored(**parts: np.ndarray) -> bytes:
     store = io.BytesIO()
     np.savez(store, **parts)
@@ -142,9 +148,7 @@ def best_in_windows(anchors: DataFrame, rows: DataFrame, k: int) -> DataFrame:
 
     def pack(table: pa.Table) -> pa.Table:
         table = table.sort_by("id")
-        vectors = _matrix(table["vector"])
-        kind = next((kind for kind in (np.int16, np.int32) if np.abs(vectors).max(initial=0) <= np.iinfo(kind).max), np.int64)
-        data = _stored(ids=table["id"].to_numpy(), labels=table["label"].to_numpy(), vectors=vectors.astype(kind))
+        data = _stored(ids=table["id"].to_numpy(), labels=table["label"].to_numpy(), vectors=_narrow(_matrix(table["vector"])))
         return pa.table({"size": table["size"][:1], "shard": table["shard"][:1], "rows": pa.array([data], pa.binary())})
 
     def plant(table: pa.Table) -> pa.Table:
@@ -153,7 +157,7 @@ def best_in_windows(anchors: DataFrame, rows: DataFrame, k: int) -> DataFrame:
         width = max(map(len, windows))
         # A range that ends before it starts fills up the shorter lists.
         windows = [[*map(tuple, row), *[(1.0, 0.0)] * (width - len(row))] for row in windows]
-        data = _stored(ids=table["id"].to_numpy(), labels=table["label"].to_numpy(), vectors=vectors, mining=np.array(mining),
+        data = _stored(ids=table["id"].to_numpy(), labels=table["label"].to_numpy(), vectors=_narrow(vectors), mining=np.array(mining),
                        order=np.array(spanning_tree(vectors)), windows=np.array(windows, float).reshape(len(vectors), width, 2))
         return pa.table({"size": table["size"][:1], "anchors": pa.array([data], pa.binary())})
 
@@ -173,7 +177,11 @@ def best_in_windows(anchors: DataFrame, rows: DataFrame, k: int) -> DataFrame:
     stored = placed.groupBy("size", "shard").applyInArrow(pack, "size int, shard int, rows binary")
     asked = anchors.withColumn("size", F.size("vector")).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
     planted = asked.groupBy("size", "block").applyInArrow(plant, "size int, anchors binary")
-    pairs = planted.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).join(stored, ["size", "shard"])
+    placed_anchors = planted.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    # Every block comes once for each shard, which size estimates don't see: without the hint, all these
+    # copies could be broadcast through the driver.  Searching takes long for its bytes, so tasks follow shards.
+    place = (shards, "size", "shard")
+    pairs = placed_anchors.repartition(*place).join(stored.repartition(*place).hint("merge"), ["size", "shard"])
     return pairs.select("anchors", "rows").mapInArrow(search, HITS_SCHEMA)
 
 

@@ -62,3 +62,11 @@ def test_bounds_settle_equal_anchors_and_spare_far_rows():
 
 def test_empty_tables_give_no_negatives(spark):
     assert negatives.hard_negatives(spark.createDataFrame([], SCHEMA), F.col("id") % 10 == 0).count() == 0
+
+
+def test_anchor_copies_are_not_broadcast(spark):
+    rows = spark.range(40).selectExpr("id", "id % 2 as label", "array(cast(id as double), 1D) as vector")
+    found = negatives.best_in_windows(rows.where("id % 10 == 0"), rows, 3)
+    plan = found._jdf.queryExecution().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert found.count() == 12
