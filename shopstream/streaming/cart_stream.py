@@ -20,7 +20,7 @@ from shopstream.plans.carts import (CART_KEY, CART_SCHEMA, CART_STORED_SCHEMA, M
 from shopstream.session import ensure_checkpoint_dir, new_run_dir, use_job_settings
 from shopstream.sinks.versions import VersionedTables, stream_name
 from shopstream.sources.change_feed import parse_changes
-from shopstream.sources.tables import spread_small_input, table_path
+from shopstream.sources.tables import spread_text, table_path
 from shopstream.streaming.runner import FEED_SCHEMA, StreamRun, await_run, open_feed
 
 STATE, CHANGELOG = "state", "changelog"
@@ -45,7 +45,7 @@ def upsert_cart_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
     tables, stream = VersionedTables(spark, table_dir), stream_name(batch)
     if tables.has(stream, batch_id):
         return
-    changes = cart_changes(parse_changes(spread_small_input(batch))).persist()
+    changes = cart_changes(parse_changes(spread_text(batch))).persist()
     try:
         before = touched_rows(tables.read(STATE, CART_STORED_SCHEMA), changes)
         keys = changes.select(*[F.col(name).alias(f"_{name}") for name in CART_KEY]).distinct()

@@ -29,7 +29,7 @@ from shopstream.plans.logs import route_repaired, split_logs
 from shopstream.session import ensure_checkpoint_dir, new_run_dir, use_job_settings
 from shopstream.sinks.files import publish_routes, write_partitioned
 from shopstream.sources.app_logs import parse_logs, valid_logs
-from shopstream.sources.tables import spread_small_input, table_path
+from shopstream.sources.tables import spread_small_input, spread_text, table_path
 from shopstream.streaming.runner import LOG_FEED_SCHEMA, StreamRun, await_run, open_feed, path_exists
 
 # Device-hash buckets of the state table; a batch reads only the buckets of its devices.
@@ -67,7 +67,7 @@ def process_log_batch(batch: DataFrame, batch_id: int, out_dir: str, state_dir:
                       ttl_ms: int | None = None) -> None:
     """Repair and route one micro-batch of logs, keeping device state in a table."""
     use_job_settings(batch.sparkSession)
-    parsed = parse_logs(spread_small_input(batch)).persist()
+    parsed = parse_logs(spread_text(batch)).persist()
     try:
         _process_parsed(parsed, batch_id, out_dir, state_dir, ttl_ms)
     finally:
