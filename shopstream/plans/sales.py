@@ -15,7 +15,7 @@ from shopstream.plans.orders import ORDER_IMAGE_CTE, ORDER_MIRROR_SQL, order_mir
 from shopstream.plans.sql_fragments import int_field, text_field
 from shopstream.plans.users import USER_ROWS_SQL, user_rows
 from shopstream.session import ensure_checkpoint_dir, use_job_settings
-from shopstream.sources.change_feed import feed_changes, table_changes
+from shopstream.sources.change_feed import feed_changes, table_changes, valid_changes
 
 # Order status codes.
 UNPAID = "1001"
@@ -49,14 +49,20 @@ def province_versions(parsed: DataFrame) -> DataFrame:
 
 
 def wide_orders(parsed: DataFrame) -> DataFrame:
-    """Current orders with customer and province as they stood at each order's first change."""
+    """Current orders with customer and province as they stood at each order's first change.
+
+    The changes of the three tables are stored once, as every part of the job reads them again.
+    """
+    ensure_checkpoint_dir(parsed.sparkSession)
+    parsed = valid_changes(parsed).where(F.col("table").isin("order_info", "user_info", "base_province")).select(
+        "msg_id", "op", "before", "after", "table", "reason", "ts_ms", "seq").checkpoint()
     changes = order_rows(parsed)
     seen = changes.where(F.col("id").isNotNull()).groupBy("id").agg(F.min("tm_ms").alias("seen_ms"))
     orders = order_mirror(changes).join(seen, "id")
     customers = user_rows(parsed).select(F.col("uid").alias("key"), F.col("ts_ms").alias("at"), "seq", *CUSTOMER_COLUMNS)
     provinces = province_versions(parsed).select(
         F.col("province_id").alias("key"), F.col("ts_ms").alias("at"), "seq", *PROVINCE_COLUMNS)
-    orders = orders.withColumn("_uid", F.col("user_id").cast("string"))
+    orders = orders.withColumn("_uid", F.col("user_id").cast("string")).checkpoint()
     for key, versions, columns in (("_uid", customers, CUSTOMER_COLUMNS), ("province_id", provinces, PROVINCE_COLUMNS)):
         found = versions_at(orders.select(F.col(key).alias("key"), F.col("seen_ms").alias("at")), versions, "seq", columns)
         orders = orders.join(found, (orders[key] == found["key"]) & orders["seen_ms"].eqNullSafe(found["at"]), "left")
