@@ -73,11 +73,11 @@ def with_highest_time(valid: DataFrame, block_ms: int = ARRIVAL_BLOCK_MS) -> Dat
     The running maximum is taken within blocks of arrival time and over the maxima of earlier
     blocks, so a busy device is spread over its blocks.
     """
-    rows = _with_order(valid).withColumn("_block", F.floor(F.unix_millis("arrival_ts") / block_ms))
+    rows = valid.withColumn("_block", F.floor(F.unix_millis("arrival_ts") / block_ms))
     tops = rows.groupBy("mid", "_block").agg(F.max("ts").alias("_top"))
     earlier = Window.partitionBy("mid").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     tops = tops.select("mid", "_block", F.max("_top").over(earlier).alias("_prior"))
-    inside = Window.partitionBy("mid", "_block").orderBy(_ORD).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("mid", "_block").orderBy("arrival_ts", "ts", "value").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_before", F.max("ts").over(inside)).join(tops, ["mid", "_block"])
     before = F.greatest("_before", "_prior")
     return rows.withColumn("_high", F.greatest(before, "ts")).withColumn(

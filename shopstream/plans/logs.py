@@ -11,7 +11,7 @@ from shopstream.functions.times import epoch_millis, storable
 from shopstream.operators.log_routes import ROUTE_DIRTY, corrected_common, route_records, route_sizes
 from shopstream.operators.visitor import first_visits, repair_new_flags, repair_new_flags_ttl
 from shopstream.plans.sql_fragments import APP_LOG_CTE
-from shopstream.session import new_run_dir, use_job_settings
+from shopstream.session import ensure_checkpoint_dir, new_run_dir, use_job_settings
 from shopstream.sources.app_logs import land_app_logs, read_landed_logs, read_logs, valid_logs
 
 
@@ -49,7 +49,10 @@ def visitor_flag_repair_ttl(spark: SparkSession, data_dir: str, ttl_ms: int = DE
                             logs: DataFrame | None = None) -> DataFrame:
     """Flag correction with a first-visit memory that expires ``ttl_ms`` after it was written."""
     use_job_settings(spark)
-    fixed = repair_new_flags_ttl(valid_logs(_logs(spark, data_dir, logs)), ttl_ms)
+    ensure_checkpoint_dir(spark)
+    # Stored once without the parsed records, as the repair reads its rows several times.
+    rows = valid_logs(_logs(spark, data_dir, logs)).select("mid", "ts", "arrival_ts", "value", "is_new_in", "day").checkpoint()
+    fixed = repair_new_flags_ttl(rows, ttl_ms)
     return fixed.select("mid", "ts", "arrival_ts", "is_new_in", "is_new_out", "state_day")
 
 
