@@ -24,7 +24,7 @@ from shopstream.session import ensure_checkpoint_dir, new_run_dir, use_job_setti
 from shopstream.sinks.files import write_partitioned
 from shopstream.sources.change_feed import IMAGE, parse_changes
 from shopstream.sources.config import read_config
-from shopstream.sources.tables import spread_small_input, table_path
+from shopstream.sources.tables import spread_text, table_path
 from shopstream.streaming.runner import FEED_SCHEMA, StreamRun, await_run, open_feed
 
 FEED_DATA = "data"
@@ -42,7 +42,7 @@ def sync_batch(batch: DataFrame, batch_id: int, bootstrap: DataFrame, out_dir: s
     """Apply one micro-batch: config first, then relay, table actions and cell merges."""
     spark = batch.sparkSession
     use_job_settings(spark)
-    parsed = parse_changes(spread_small_input(batch), keep=("feed",))
+    parsed = parse_changes(spread_text(batch), keep=("feed",))
     parsed = parsed.persist()
     try:
         n = F.lit(batch_id).cast("long")
